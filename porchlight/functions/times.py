@@ -34,3 +34,13 @@ def day_diff(later: str | Column, earlier: str | Column) -> Column:
     kept; NULL when either side is NULL.
     """
     return F.datediff(_col(later).cast("date"), _col(earlier).cast("date")).cast("bigint")
+
+
+# Export timestamps may add up to six fractional digits to the seconds.
+INSTANT_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}(\.\d{1,6})?)?\z"
+
+
+def parse_instant(text: str | Column) -> Column:
+    """Like ``parse_time`` but also accepting fractional seconds."""
+    c = _col(text)
+    return F.when(c.rlike(INSTANT_TEXT_PATTERN), c.try_cast("timestamp_ntz"))

@@ -1,0 +1,89 @@
+"""A current-state table maintained by idempotent batch upserts.
+
+The table is a folder holding a compacted base and committed change batches:
+
+    <path>/changes/batch=<n>/     one committed batch, reduced to its latest row per key
+    <path>/base/v=<k>/rows/       latest row per key over the batches listed beside it
+    <path>/base/v=<k>/batches/    the batch numbers folded into that base (written last)
+
+Each batch is committed by an all-or-nothing table write under its batch
+number, so re-running a batch that already committed changes nothing, and
+a run stopped part-way leaves either the whole batch or none of it. Reading
+merges the newest base with later batches, keeping per key the row with the
+greatest version; because that merge is order-independent, batches may
+arrive in any order and late rows never replace newer ones.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+
+from porchlight.operators.orders import latest_per_key
+from porchlight.sources.sink import list_children, write_table
+
+_WIDTH = 12
+
+
+class SnapshotTable:
+    def __init__(self, spark: SparkSession, path: str, key: str = "order_id", version: str = "exported_at"):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = key
+        self.version = version
+
+    def _numbers(self, sub: str, prefix: str) -> list[int]:
+        return sorted(
+            int(name.split("=", 1)[1])
+            for name in list_children(self.spark, f"{self.path}/{sub}")
+            if name.startswith(prefix + "=")
+        )
+
+    def committed_batches(self) -> list[int]:
+        return self._numbers("changes", "batch")
+
+    def upsert(self, batch: DataFrame, batch_id: int) -> bool:
+        """Commit one batch; returns False when this batch number was already committed."""
+        if batch_id in self.committed_batches():
+            return False
+        write_table(latest_per_key(batch, self.key, self.version), f"{self.path}/changes/batch={batch_id:0{_WIDTH}d}")
+        return True
+
+    def _bases(self) -> list[int]:
+        """Complete base versions (their batch list is written after their rows)."""
+        return [
+            v for v in self._numbers("base", "v") if "batches" in list_children(self.spark, f"{self.path}/base/v={v:0{_WIDTH}d}")
+        ]
+
+    def read(self) -> DataFrame:
+        """The current table: one row per key, its latest version."""
+        bases = self._bases()
+        parts, folded = [], set()
+        if bases:
+            base = f"{self.path}/base/v={bases[-1]:0{_WIDTH}d}"
+            parts.append(self.spark.read.parquet(f"{base}/rows"))
+            # The batch list is metadata: one small row per committed batch.
+            folded = {r[0] for r in self.spark.read.parquet(f"{base}/batches").collect()}
+        parts += [
+            self.spark.read.parquet(f"{self.path}/changes/batch={b:0{_WIDTH}d}")
+            for b in self.committed_batches()
+            if b not in folded
+        ]
+        if not parts:
+            raise FileNotFoundError(f"no committed batches in {self.path}")
+        return latest_per_key(reduce(DataFrame.unionByName, parts), self.key, self.version)
+
+    def compact(self) -> int | None:
+        """Fold every committed batch into a new base; returns the new base version."""
+        batches = self.committed_batches()
+        if not batches:
+            return None
+        versions = self._numbers("base", "v")
+        version = versions[-1] + 1 if versions else 0
+        target = f"{self.path}/base/v={version:0{_WIDTH}d}"
+        current = self.read()
+        write_table(current, f"{target}/rows")
+        ids = self.spark.createDataFrame([(b,) for b in batches], "batch bigint")
+        write_table(ids, f"{target}/batches")
+        return version

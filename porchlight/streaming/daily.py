@@ -1,0 +1,125 @@
+"""Daily delivered and late order counts kept current from the order export stream.
+
+A later export of an order replaces its earlier one, so an order first seen
+as shipped and later as delivered must move from "not delivered" to
+"delivered". A stateful operator keyed by order_id holds each order's
+current contribution (purchase day, delivered, late) in Spark's
+checkpointed state store. For every newer export it emits the retraction of
+the old contribution and the new one; older, late-arriving exports emit
+nothing. The per-day sums of those changes are merged into the daily table,
+which has one row per day and so stays small however many orders stream in.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from porchlight.operators.orders import conform_order_times, with_delivery_metrics
+from porchlight.streaming.common import ORDER_EXPORT_SCHEMA, EpochTable, parquet_stream, run_to_end
+
+CHANGE_SCHEMA = "day int, d_orders long, d_delivered long, d_late long"
+STATE_SCHEMA = "version long, has_day int, day int, delivered int, late int"
+DAILY_SCHEMA = "day int, order_count long, delivered_count long, late_count long"
+
+
+def order_contributions(exports: DataFrame) -> DataFrame:
+    """Per export row: its version and what it adds to its purchase day."""
+    m = with_delivery_metrics(conform_order_times(exports))
+    return m.select(
+        "order_id",
+        F.unix_micros(F.col("exported_at").cast("timestamp")).alias("version"),
+        F.col("order_purchase_timestamp").isNotNull().cast("int").alias("has_day"),
+        F.coalesce(F.unix_date(F.col("order_purchase_timestamp").cast("date")), F.lit(0)).alias("day"),
+        F.col("delivery_delta").isNotNull().cast("int").alias("delivered"),
+        F.coalesce(F.col("delivery_delta") > 0, F.lit(False)).cast("int").alias("late"),
+    )
+
+
+def _change(day: int, sign: int, delivered: int, late: int) -> dict:
+    return {"day": day, "d_orders": sign, "d_delivered": sign * delivered, "d_late": sign * late}
+
+
+def track_order(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep one order's newest export; emit the day-count changes its arrival causes."""
+    newest = None
+    for pdf in batches:
+        row = pdf.loc[pdf["version"].idxmax()]
+        if newest is None or row["version"] > newest["version"]:
+            newest = row
+    if newest is None:
+        return
+    changes = []
+    if state.exists:
+        version, has_day, day, delivered, late = state.get
+        if newest["version"] <= version:
+            return
+        if has_day:
+            changes.append(_change(int(day), -1, int(delivered), int(late)))
+    if int(newest["has_day"]):
+        changes.append(_change(int(newest["day"]), 1, int(newest["delivered"]), int(newest["late"])))
+    state.update(
+        (int(newest["version"]), int(newest["has_day"]), int(newest["day"]), int(newest["delivered"]), int(newest["late"]))
+    )
+    if changes:
+        yield pd.DataFrame(changes, columns=["day", "d_orders", "d_delivered", "d_late"])
+
+
+def merge_daily(table: EpochTable):
+    """foreachBatch function adding one epoch's changes to the daily table."""
+
+    def handle(changes: DataFrame, epoch_id: int) -> None:
+        epoch = int(epoch_id)
+        if table.has(epoch):
+            return
+        delta = changes.groupBy("day").agg(
+            F.sum("d_orders").alias("order_count"),
+            F.sum("d_delivered").alias("delivered_count"),
+            F.sum("d_late").alias("late_count"),
+        )
+        previous = table.latest_before(epoch)
+        merged = delta if previous is None else previous.unionByName(delta)
+        totals = merged.groupBy("day").agg(
+            F.sum("order_count").alias("order_count"),
+            F.sum("delivered_count").alias("delivered_count"),
+            F.sum("late_count").alias("late_count"),
+        )
+        table.write(totals.where(F.col("order_count") != 0), epoch)
+
+    return handle
+
+
+def stream_daily_late_counts(
+    spark: SparkSession, source: str, out: str, checkpoint: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Run the daily-count stream over every export file now in ``source``; return the counts."""
+    table = EpochTable(spark, out)
+    exports = parquet_stream(spark, source, ORDER_EXPORT_SCHEMA, max_files_per_trigger)
+    changes = order_contributions(exports).groupBy("order_id").applyInPandasWithState(
+        track_order, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+    run_to_end(changes.writeStream.outputMode("append").foreachBatch(merge_daily(table)), checkpoint)
+    return read_daily(table)
+
+
+def read_daily(table: EpochTable) -> DataFrame:
+    return table.read(DAILY_SCHEMA).select(
+        F.date_from_unix_date("day").alias("purchase_day"), "order_count", "delivered_count", "late_count"
+    )
+
+
+def daily_late_counts(metrics: DataFrame) -> DataFrame:
+    """The same counts computed in one batch over current orders with metrics."""
+    return (
+        metrics.where(F.col("order_purchase_timestamp").isNotNull())
+        .groupBy(F.col("order_purchase_timestamp").cast("date").alias("purchase_day"))
+        .agg(
+            F.count(F.lit(1)).alias("order_count"),
+            F.count("delivery_delta").alias("delivered_count"),
+            F.count_if(F.col("delivery_delta") > 0).alias("late_count"),
+        )
+    )

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from porchlight.operators.orders import conform_order_times, with_delivery_metrics
+from porchlight.plans.context import METRICS_CTE_SQL
 from porchlight.streaming.common import ORDER_EXPORT_SCHEMA, EpochTable, parquet_stream, run_to_end
 
 CHANGE_SCHEMA = "day int, d_orders long, d_delivered long, d_late long"
@@ -123,3 +124,12 @@ def daily_late_counts(metrics: DataFrame) -> DataFrame:
             F.count_if(F.col("delivery_delta") > 0).alias("late_count"),
         )
     )
+
+
+# Reference SQL for the daily counts over current orders, which the stream must end at.
+DAILY_LATE_COUNTS_SQL = (
+    METRICS_CTE_SQL
+    + """SELECT CAST(order_purchase_timestamp AS DATE) AS purchase_day, count(*) AS order_count,
+    count(delivery_delta) AS delivered_count, count(*) FILTER (WHERE delivery_delta > 0) AS late_count
+FROM metrics WHERE order_purchase_timestamp IS NOT NULL GROUP BY 1"""
+)

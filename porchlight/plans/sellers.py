@@ -16,6 +16,7 @@ from porchlight.functions.stats import pearson_r
 from porchlight.functions.times import day_diff, parse_time
 from porchlight.operators.orders import APPROVED, CARRIER, DELIVERED
 from porchlight.operators.ranking import descending_position, rank_within
+from porchlight.operators.rolling import trailing_scorecard
 from porchlight.operators.scorecard import scorecard
 from porchlight.operators.variance import group_means
 from porchlight.plans.context import METRICS_CTE_SQL, MarketData, pearson_sql, rounded_sql
@@ -344,3 +345,37 @@ def seller_late_rate_shrunk(spark: SparkSession, root: str) -> DataFrame:
         (mu * F.lit(100.0)).alias("platform_pct_delayed"),
         strength.alias("prior_strength"),
     )
+
+
+def rolling_delivery_metrics(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    """Trailing ``days``-day scorecard per seller for each purchase day on which it received orders.
+
+    Pairs are distinct (seller, order) with a valid purchase time; a day's
+    scorecard covers the seller's pairs purchased from day - (days - 1)
+    through that day.
+    """
+    data = MarketData(spark, root)
+    facts = data.facts().where(F.col("order_purchase_timestamp").isNotNull()).select(
+        "order_id",
+        F.col("order_purchase_timestamp").cast("date").alias("purchase_day"),
+        "delivery_delta",
+        "order_mean_score",
+    )
+    pairs = data.table("order_lines").select("seller_id", "order_id").join(facts, "order_id").distinct()
+    return trailing_scorecard(pairs, "seller_id", "purchase_day", days)
+
+
+ROLLING_DELIVERY_METRICS_SQL = (
+    METRICS_CTE_SQL
+    + f""", pairs AS (SELECT DISTINCT l.seller_id, f.order_id, CAST(f.order_purchase_timestamp AS DATE) AS purchase_day,
+        f.delivery_delta, f.order_mean_score
+    FROM order_lines l JOIN facts f USING (order_id) WHERE f.order_purchase_timestamp IS NOT NULL),
+days AS (SELECT DISTINCT seller_id, purchase_day FROM pairs)
+SELECT d.seller_id, d.purchase_day, count(*) AS order_count,
+    {rounded_sql('100 * count(*) FILTER (WHERE p.delivery_delta > 0)', 'count(*)', 1)} AS pct_delayed,
+    {rounded_sql('sum(p.delivery_delta)', 'count(p.delivery_delta)', 1)} AS avg_delivery_delta,
+    {rounded_sql('sum(p.order_mean_score)', 'count(p.order_mean_score)', 2)} AS avg_review_score
+FROM days d JOIN pairs p ON p.seller_id = d.seller_id
+    AND p.purchase_day BETWEEN d.purchase_day - INTERVAL 29 DAY AND d.purchase_day
+GROUP BY d.seller_id, d.purchase_day"""
+)

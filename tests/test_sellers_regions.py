@@ -16,6 +16,7 @@ CASES = [
     (V.seller_scorecard, V.SELLER_SCORECARD_SQL),
     (V.seller_delay_attribution, V.SELLER_DELAY_ATTRIBUTION_SQL),
     (V.seller_shipping_limit_breach, V.SELLER_SHIPPING_LIMIT_BREACH_SQL),
+    (V.rolling_delivery_metrics, V.ROLLING_DELIVERY_METRICS_SQL),
     (G.state_means, G.STATE_MEANS_SQL),
     (G.state_correlation, G.STATE_CORRELATION_SQL),
     (G.city_means, G.CITY_MEANS_SQL),

@@ -32,13 +32,14 @@ def latest_per_key(df: DataFrame, key: str = "order_id", version: str = "exporte
     task ever holds all rows of one key. Rows with equal key and version are
     identical, so ties are harmless. The result is hash-partitioned by key,
     which later joins on the key reuse.
+
+    Each column is taken with its own ``max_by`` rather than one struct, so
+    Catalyst drops the aggregates of columns a job never uses and the scan
+    reads only the needed columns.
     """
-    others = [c for c in df.columns if c != key]
-    return (
-        df.groupBy(key)
-        .agg(F.max_by(F.struct(*others), F.col(version)).alias("_latest"))
-        .select(key, *[F.col(f"_latest.{c}").alias(c) for c in others])
-    )
+    others = [c for c in df.columns if c not in (key, version)]
+    latest = [F.max_by(F.col(c), F.col(version)).alias(c) for c in others]
+    return df.groupBy(key).agg(*latest, F.max(version).alias(version)).select(key, *[c for c in df.columns if c != key])
 
 
 def current_orders(shop_orders: DataFrame) -> DataFrame:

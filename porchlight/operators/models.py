@@ -17,6 +17,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from porchlight.sources.sink import write_table
+
 HOLDOUT_FOLDS = 5
 
 
@@ -32,6 +34,7 @@ def fit_and_score(
     categorical: list[str],
     out_col: str,
     reg: float = 0.01,
+    work_table: str | None = None,
 ) -> DataFrame:
     """Fit on labelled rows outside the holdout; score every row with P(label = 1).
 
@@ -49,6 +52,11 @@ def fit_and_score(
         VectorAssembler(inputCols=numeric + [f"{c}_vec" for c in categorical], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol=label, regParam=reg, maxIter=100),
     ]
+    if work_table:
+        # Training passes over the data many times; reading a written feature
+        # table keeps a lost executor from recomputing every join upstream.
+        write_table(prepared, work_table)
+        prepared = prepared.sparkSession.read.parquet(work_table)
     train = prepared.where(~F.col("holdout") & F.col(label).isNotNull())
     model = Pipeline(stages=stages).fit(train)
     scored = model.transform(prepared)

@@ -14,9 +14,23 @@ from pyspark.sql import functions as F
 
 
 def rank_within(df: DataFrame, within: list[str], metric: str, name: str) -> DataFrame:
-    """1 + rows of the same group with a strictly greater metric (ties share, gaps follow)."""
-    w = Window.partitionBy(*within).orderBy(F.col(metric).desc_nulls_last())
-    return df.withColumn(name, F.rank().over(w))
+    """1 + rows of the same group with a strictly greater metric (ties share, gaps follow).
+
+    Rows are first counted per (group, metric value); the running count of
+    greater values is taken over those distinct values only, and joined back,
+    so tied rows (for example many sellers at 0 %) never meet in one window.
+    NULL metrics rank after every value.
+    """
+    counts = df.groupBy(*within, metric).agg(F.count(F.lit(1)).alias("_ties"))
+    w = Window.partitionBy(*within).orderBy(F.col(metric).desc_nulls_last()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    ranks = counts.select(
+        *within, metric, (F.coalesce(F.sum("_ties").over(w), F.lit(0)) + F.lit(1)).cast("int").alias(name)
+    )
+    keys = [*within, metric]
+    joined = df.join(ranks, [df[c].eqNullSafe(ranks[c]) for c in keys], "left")
+    return joined.select(df["*"], ranks[name])
 
 
 def descending_position(df: DataFrame, metric: str, tie: str, band: Column, name: str) -> DataFrame:

@@ -349,10 +349,12 @@ def order_timeline_validation(spark: SparkSession, root: str, out: str | None =
     """
     out = out or work_dir(spark, "order_timeline_validation")
     current = MarketData(spark, root).current_orders()
-    checked = timeline_failures(current)
-    write_table(checked.where(F.col("reason").isNotNull()), f"{out}/quarantine")
-    passing = checked.where(F.col("reason").isNull()).select("order_id")
-    write_table(current.join(passing, "order_id", "left_semi"), f"{out}/validated")
+    checked = current.join(timeline_failures(current), "order_id")
+    # The rules run once: both outputs are cut from one written table.
+    write_table(checked, f"{out}/checked")
+    written = spark.read.parquet(f"{out}/checked")
+    write_table(written.where(F.col("reason").isNotNull()).select("order_id", "reason"), f"{out}/quarantine")
+    write_table(written.where(F.col("reason").isNull()).drop("reason"), f"{out}/validated")
     return spark.read.parquet(f"{out}/quarantine")
 
 

@@ -14,6 +14,7 @@ from porchlight.functions.times import day_diff
 from porchlight.operators.models import fit_and_score
 from porchlight.operators.orders import APPROVED, CARRIER, ESTIMATED, PURCHASED
 from porchlight.plans.context import MarketData
+from porchlight.session import work_dir
 
 # Payment methods given their own indicator feature.
 PAYMENT_TYPES = ("credit_card", "boleto", "voucher", "debit_card")
@@ -65,7 +66,10 @@ def low_score_scores(spark: SparkSession, root: str) -> DataFrame:
         "line_count", "seller_count", "items_value", "freight_value", "payment_count", "max_installments",
         "cross_state", *[f"pays_{t}" for t in PAYMENT_TYPES],
     ]
-    return fit_and_score(rows, "order_id", "is_low", numeric, ["order_status", "customer_state", "seller_state"], "p_low")
+    return fit_and_score(
+        rows, "order_id", "is_low", numeric, ["order_status", "customer_state", "seller_state"], "p_low",
+        work_table=f"{work_dir(spark, 'low_score_model')}/features",
+    )
 
 
 def low_score_model(spark: SparkSession, root: str) -> DataFrame:
@@ -93,7 +97,10 @@ def late_delivery_scores(spark: SparkSession, root: str) -> DataFrame:
         "approval_days", "dispatch_days", "promised_days", "slack_at_handoff", "line_count", "seller_count",
         "items_value", "freight_value", "cross_state",
     ]
-    return fit_and_score(rows, "order_id", "is_late", numeric, ["customer_state", "seller_state", "purchase_month"], "p_late")
+    return fit_and_score(
+        rows, "order_id", "is_late", numeric, ["customer_state", "seller_state", "purchase_month"], "p_late",
+        work_table=f"{work_dir(spark, 'late_delivery_model')}/features",
+    )
 
 
 def late_delivery_model(spark: SparkSession, root: str) -> DataFrame:

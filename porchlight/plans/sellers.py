@@ -326,9 +326,9 @@ def seller_late_rate_shrunk(spark: SparkSession, root: str) -> DataFrame:
         F.var_pop(rate).alias("spread"),
         F.avg(F.lit(1.0) / F.col("row_count")).alias("inv_n"),
     )
-    mu = fit.select("mu").scalar()
-    spread = fit.select("spread").scalar()
-    inv_n = fit.select("inv_n").scalar()
+    # One scalar subquery carries the three fitted moments.
+    prior = fit.select(F.struct("mu", "spread", "inv_n")).scalar()
+    mu, spread, inv_n = prior["mu"], prior["spread"], prior["inv_n"]
     between = spread - mu * (F.lit(1.0) - mu) * inv_n
     # Prior strength alpha + beta; NULL means "no spread beyond noise": shrink fully.
     strength = F.when(between > 0, mu * (F.lit(1.0) - mu) / between - F.lit(1.0))

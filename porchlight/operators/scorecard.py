@@ -48,6 +48,12 @@ def scorecard(rows: DataFrame, facts: DataFrame, keys: list[str]) -> DataFrame:
     return group_pairs(rows, facts, keys).groupBy(*keys).agg(*scorecard_aggregates())
 
 
+def scorecard_of_rows(rows_with_facts: DataFrame, keys: list[str]) -> DataFrame:
+    """Scorecard when the rows already carry the order facts (no join needed)."""
+    pairs = rows_with_facts.select(*keys, "order_id", *FACT_COLUMNS).distinct()
+    return pairs.groupBy(*keys).agg(*scorecard_aggregates())
+
+
 def hierarchy_scorecard(
     rows: DataFrame, facts: DataFrame, levels: list[tuple[str, list[str]]], all_keys: list[str]
 ) -> DataFrame:
@@ -75,20 +81,20 @@ def hierarchy_scorecard(
     return pairs.groupBy("level", *all_keys).agg(*scorecard_aggregates())
 
 
-def rollup_scorecard(rows: DataFrame, facts: DataFrame, level_names: list[str], keys: list[str]) -> DataFrame:
+def rollup_scorecard(orders: DataFrame, level_names: list[str], keys: list[str]) -> DataFrame:
     """Nested-level scorecards when every order sits in exactly one group per level.
 
-    Uses one ROLLUP aggregation instead of per-level deduplication.
+    ``orders`` has one row per order with the group keys and the order facts,
+    so one ROLLUP aggregation replaces per-level deduplication.
     ``level_names`` names the levels from the grand total down: with keys
     (state, city, zip) it is ['all', 'state', 'city', 'zip']. The grouping id
     tells a subtotal from a group whose key is NULL.
     """
-    base = rows.select(*keys, "order_id").join(facts.select("order_id", *FACT_COLUMNS), "order_id")
     gid_to_level = {(1 << (len(keys) - depth)) - 1: name for depth, name in enumerate(level_names)}
     level = None
     for gid, name in gid_to_level.items():
         cond = F.grouping_id() == F.lit(gid)
         level = F.when(cond, F.lit(name)) if level is None else level.when(cond, F.lit(name))
-    return base.rollup(*keys).agg(*scorecard_aggregates(), level.alias("level")).select(
+    return orders.rollup(*keys).agg(*scorecard_aggregates(), level.alias("level")).select(
         "level", *keys, "order_count", "pct_delayed", "avg_delivery_delta", "avg_review_score"
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from porchlight.functions.rounding import round_ratio
 from porchlight.functions.stats import pearson_r
 from porchlight.operators.percentiles import nearest_rank_percentiles
-from porchlight.operators.scorecard import hierarchy_scorecard, rollup_scorecard, scorecard
+from porchlight.operators.scorecard import hierarchy_scorecard, rollup_scorecard, scorecard_of_rows
 from porchlight.operators.variance import group_means, variance_of_means
 from porchlight.plans.context import CURRENT_ORDERS_SQL, METRICS_CTE_SQL, MarketData, pearson_sql, rounded_sql
 from porchlight.plans.sellers import scorecard_select_sql
@@ -162,8 +162,8 @@ def customer_geo_hierarchy(spark: SparkSession, root: str) -> DataFrame:
     """Delivery scorecard for destinations at state, city and zip level, plus a grand total."""
     data = MarketData(spark, root)
     buyers = data.table("buyers").select("customer_id", *BUYER_GEO)
-    rows = data.current_orders().select("order_id", "customer_id").join(buyers, "customer_id")
-    return rollup_scorecard(rows, data.facts(), GEO_LEVELS, BUYER_GEO)
+    orders = data.facts().select("order_id", "customer_id", "delivery_delta", "order_mean_score").join(buyers, "customer_id")
+    return rollup_scorecard(orders, GEO_LEVELS, BUYER_GEO)
 
 
 def _levels_sql(keys: list[str], rows_cte: str) -> str:
@@ -244,17 +244,17 @@ UNION ALL SELECT 'zip', avg(v) FROM zv"""
 
 
 def _route_rows(data: MarketData) -> DataFrame:
+    """Order lines with seller state, buyer state and the order facts (one snapshot pass)."""
     lines = data.table("order_lines").select("order_id", "seller_id")
+    facts = data.facts().select("order_id", "customer_id", "delivery_delta", "order_mean_score")
     sellers = data.table("merchants").select("seller_id", "seller_state")
-    orders = data.current_orders().select("order_id", "customer_id")
     buyers = data.table("buyers").select("customer_id", "customer_state")
-    return lines.join(sellers, "seller_id").join(orders, "order_id").join(buyers, "customer_id")
+    return lines.join(facts, "order_id").join(sellers, "seller_id").join(buyers, "customer_id")
 
 
 def state_route_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Delivery scorecard per (seller state, buyer state) route."""
-    data = MarketData(spark, root)
-    return scorecard(_route_rows(data), data.facts(), ["seller_state", "customer_state"])
+    return scorecard_of_rows(_route_rows(MarketData(spark, root)), ["seller_state", "customer_state"])
 
 
 ROUTE_ROWS_SQL = """, routes AS (
@@ -274,11 +274,9 @@ def route_estimate_recalibration(spark: SparkSession, root: str) -> DataFrame:
     A route whose median is far below zero has promises to tighten; a high
     90th percentile asks for a buffer.
     """
-    data = MarketData(spark, root)
     pairs = (
-        _route_rows(data)
-        .select("seller_state", "customer_state", "order_id")
-        .join(data.metrics().select("order_id", "delivery_delta"), "order_id")
+        _route_rows(MarketData(spark, root))
+        .select("seller_state", "customer_state", "order_id", "delivery_delta")
         .where(F.col("delivery_delta").isNotNull())
         .distinct()
     )

@@ -109,7 +109,10 @@ def test_hierarchy_levels_and_null_zip(spark):
     got = {(r.level, r.zip): r.order_count for r in hierarchy_scorecard(rows, facts, levels, ["st", "city", "zip"]).collect()}
     assert got == {("all", None): 2, ("state", None): 2, ("city", None): 2, ("zip", None): 2, ("zip", "z"): 1}
     one = spark.createDataFrame([("o1", "S", "c", None), ("o2", "S", "c", "z")], "order_id string, st string, city string, zip string")
-    got = {(r.level, r.zip): r.order_count for r in rollup_scorecard(one, facts, ["all", "state", "city", "zip"], ["st", "city", "zip"]).collect()}
+    got = {
+        (r.level, r.zip): r.order_count
+        for r in rollup_scorecard(one.join(facts, "order_id"), ["all", "state", "city", "zip"], ["st", "city", "zip"]).collect()
+    }
     assert got == {("all", None): 2, ("state", None): 2, ("city", None): 2, ("zip", None): 1, ("zip", "z"): 1}
 
 

@@ -28,7 +28,7 @@ CHANGE_SCHEMA = "day int, d_orders long, d_delivered long, d_late long"
 STATE_SCHEMA = "version long, has_day int, day int, delivered int, late int"
 DAILY_SCHEMA = "day int, order_count long, delivered_count long, late_count long"
 # Versions are microseconds since this zone-less instant, so no session time zone can reorder them.
-EPOCH = F.lit(datetime.datetime(1970, 1, 1)).cast("timestamp_ntz")
+EPOCH = datetime.datetime(1970, 1, 1)
 
 
 def order_contributions(exports: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def order_contributions(exports: DataFrame) -> DataFrame:
     m = with_delivery_metrics(conform_order_times(exports))
     return m.select(
         "order_id",
-        F.timestamp_diff("MICROSECOND", EPOCH, F.col("exported_at")).alias("version"),
+        F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col("exported_at")).alias("version"),
         F.col("order_purchase_timestamp").isNotNull().cast("int").alias("has_day"),
         F.coalesce(F.unix_date(F.col("order_purchase_timestamp").cast("date")), F.lit(0)).alias("day"),
         F.col("delivery_delta").isNotNull().cast("int").alias("delivered"),

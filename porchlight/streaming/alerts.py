@@ -1,32 +1,98 @@
 """Overdue-order alerts from the order export stream.
 
-Each epoch merges its exports into the current-orders table, then finds
-open orders without a valid delivery time whose promised date lies before
-the day of the newest export seen. Orders not alerted before are appended
-to the alert log for that epoch, so each order is alerted once even when
-an epoch is replayed. The overdue set itself is recomputed from current
-orders, so an order delivered by a later export leaves it.
+An order is overdue when it is open (no valid delivery time, status not
+canceled or unavailable), has a valid promised date, and that date is before
+the day of the newest export seen so far.
+
+A stateful operator keyed by order_id keeps each order's newest export in
+Spark's checkpointed state store. It reports an order only when its open
+status or open details change, so the open-orders table holds orders that
+were ever open, not every order; older exports arriving late are ignored.
+Each epoch then merges those changes, advances the newest export time, and
+appends to the alert log the overdue orders not alerted before, so each
+order is alerted once even when an epoch is replayed. An order delivered by
+a later export closes and leaves the overdue set.
 """
 
 from __future__ import annotations
 
+import datetime
+from collections.abc import Iterator
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from porchlight.operators.orders import conform_order_times
+from porchlight.operators.orders import DELIVERED, ESTIMATED, conform_order_times
 from porchlight.operators.snapshot_table import SnapshotTable
-from porchlight.plans.logistics import overdue_orders
 from porchlight.sources.sink import list_children, write_table
-from porchlight.streaming.common import ORDER_EXPORT_SCHEMA, parquet_stream, run_to_end
+from porchlight.streaming.common import ORDER_EXPORT_SCHEMA, EpochTable, parquet_stream, run_to_end
 
 ALERT_SCHEMA = "order_id string, customer_id string, order_status string, days_overdue bigint"
-
-
-def current_overdue(current: DataFrame) -> DataFrame:
-    as_of = current.select(F.max("exported_at")).scalar()
-    return overdue_orders(conform_order_times(current), as_of)
+CHANGE_SCHEMA = (
+    "order_id string, version long, changed int, is_open int, customer_id string, order_status string, promised_day int"
+)
+STATE_SCHEMA = "version long, is_open int, customer_id string, order_status string, promised_day int"
+EPOCH = datetime.datetime(1970, 1, 1)
+
+
+def open_facts(exports: DataFrame) -> DataFrame:
+    """Per export row: its version, whether it leaves the order open, and the promised day."""
+    typed = conform_order_times(exports)
+    is_open = (
+        F.col(DELIVERED).isNull()
+        & ~F.col("order_status").isin("canceled", "unavailable")
+        & F.col(ESTIMATED).isNotNull()
+    )
+    return typed.select(
+        "order_id",
+        F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col("exported_at")).alias("version"),
+        is_open.cast("int").alias("is_open"),
+        "customer_id",
+        "order_status",
+        F.coalesce(F.unix_date(F.col(ESTIMATED).cast("date")), F.lit(0)).alias("promised_day"),
+    )
+
+
+def track_open(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep one order's newest export; report it, flagged when its open status or details change."""
+    newest = None
+    for pdf in batches:
+        row = pdf.loc[pdf["version"].idxmax()]
+        if newest is None or row["version"] > newest["version"]:
+            newest = row
+    if newest is None:
+        return
+    new = (int(newest["version"]), int(newest["is_open"]), newest["customer_id"], newest["order_status"], int(newest["promised_day"]))
+    changed = 0
+    if state.exists:
+        old = state.get
+        if new[0] <= old[0]:
+            changed = -1
+        elif new[1] or old[1]:
+            changed = int(new[1:] != tuple(old[1:]))
+    else:
+        changed = new[1]
+    if changed >= 0:
+        state.update(new)
+    # Every order in the batch is reported so the epoch knows the newest export time.
+    yield pd.DataFrame(
+        [{"order_id": key[0], "version": new[0], "changed": max(changed, 0), "is_open": new[1],
+          "customer_id": new[2], "order_status": new[3], "promised_day": new[4]}]
+    )
+
+
+def overdue_from_open(open_orders: DataFrame, as_of_version) -> DataFrame:
+    # Versions count microseconds from a zone-less midnight, so whole days divide out exactly.
+    as_of_day = F.floor(as_of_version / F.lit(86_400_000_000)).cast("int")
+    return open_orders.where((F.col("is_open") == 1) & (F.col("promised_day") < as_of_day)).select(
+        "order_id",
+        "customer_id",
+        "order_status",
+        (as_of_day - F.col("promised_day")).cast("bigint").alias("days_overdue"),
+    )
 
 
 def _alert_log(spark: SparkSession, path: str, before: int) -> DataFrame | None:
@@ -38,15 +104,20 @@ def _alert_log(spark: SparkSession, path: str, before: int) -> DataFrame | None:
     return reduce(DataFrame.unionByName, parts) if parts else None
 
 
-def alert_epoch(table: SnapshotTable, alerts: str):
-    def handle(batch: DataFrame, epoch_id: int) -> None:
+def alert_epoch(open_table: SnapshotTable, newest: EpochTable, alerts: str):
+    def handle(reports: DataFrame, epoch_id: int) -> None:
         epoch = int(epoch_id)
-        spark = batch.sparkSession
-        table.upsert(batch, epoch)
+        spark = reports.sparkSession
+        changes = reports.where(F.col("changed") == 1).drop("changed")
+        open_table.upsert(changes, epoch)
+        previous = newest.latest_before(epoch)
+        batch_max = reports.agg(F.max("version").alias("version"))
+        merged = batch_max if previous is None else previous.unionByName(batch_max)
+        newest.write(merged.agg(F.max("version").alias("version")), epoch)
         target = f"{alerts}/epoch={epoch:012d}"
         if target.rsplit("/", 1)[1] in list_children(spark, alerts):
             return
-        overdue = current_overdue(table.read())
+        overdue = current_overdue(open_table, newest)
         seen = _alert_log(spark, alerts, epoch)
         fresh = overdue if seen is None else overdue.join(seen.select("order_id"), "order_id", "left_anti")
         write_table(fresh.withColumn("alert_epoch", F.lit(epoch)), target)
@@ -54,18 +125,30 @@ def alert_epoch(table: SnapshotTable, alerts: str):
     return handle
 
 
+def current_overdue(open_table: SnapshotTable, newest: EpochTable) -> DataFrame:
+    as_of = newest.read("version long").select(F.max("version")).scalar()
+    if not open_table.committed_batches():
+        return open_table.spark.createDataFrame([], ALERT_SCHEMA)
+    return overdue_from_open(open_table.read(), as_of)
+
+
 def stream_overdue_alerts(
     spark: SparkSession, source: str, out: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Run the alert stream over every export file now in ``source``; return the overdue set.
 
-    ``<out>/current`` is the current-orders table and ``<out>/alerts`` the
-    once-per-order alert log.
+    ``<out>/open`` holds orders that were ever open (latest state each),
+    ``<out>/newest`` the newest export time per epoch, and ``<out>/alerts``
+    the once-per-order alert log.
     """
-    table = SnapshotTable(spark, f"{out}/current")
+    open_table = SnapshotTable(spark, f"{out}/open", key="order_id", version="version")
+    newest = EpochTable(spark, f"{out}/newest")
     stream = parquet_stream(spark, source, ORDER_EXPORT_SCHEMA, max_files_per_trigger)
-    run_to_end(stream.writeStream.foreachBatch(alert_epoch(table, f"{out}/alerts")), checkpoint)
-    return current_overdue(table.read())
+    reports = open_facts(stream).groupBy("order_id").applyInPandasWithState(
+        track_open, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+    run_to_end(reports.writeStream.outputMode("append").foreachBatch(alert_epoch(open_table, newest, f"{out}/alerts")), checkpoint)
+    return current_overdue(open_table, newest)
 
 
 def read_alert_log(spark: SparkSession, out: str) -> DataFrame:

@@ -8,17 +8,29 @@ from porchlight.operators.snapshot_table import SnapshotTable
 from porchlight.streaming.common import ORDER_EXPORT_SCHEMA, parquet_stream, run_to_end
 
 
-def upsert_epoch(table: SnapshotTable):
-    """foreachBatch function committing each epoch as one snapshot batch (replays are no-ops)."""
+def upsert_epoch(table: SnapshotTable, compact_every: int | None = None):
+    """foreachBatch function committing each epoch as one snapshot batch (replays are no-ops).
+
+    Every ``compact_every`` epochs the committed batches are folded into a
+    new base, so reading the table does not grow with the number of epochs.
+    """
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        table.upsert(batch, int(epoch_id))
+        epoch = int(epoch_id)
+        committed = table.upsert(batch, epoch)
+        if committed and compact_every and (epoch + 1) % compact_every == 0:
+            table.compact()
 
     return handle
 
 
 def ingest_order_stream(
-    spark: SparkSession, source: str, table: str, checkpoint: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source: str,
+    table: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    compact_every: int | None = 50,
 ) -> SnapshotTable:
     """Consume every export file now in ``source`` into the current-orders table at ``table``.
 
@@ -28,5 +40,5 @@ def ingest_order_stream(
     """
     snapshot = SnapshotTable(spark, table)
     stream = parquet_stream(spark, source, ORDER_EXPORT_SCHEMA, max_files_per_trigger)
-    run_to_end(stream.writeStream.foreachBatch(upsert_epoch(snapshot)), checkpoint)
+    run_to_end(stream.writeStream.foreachBatch(upsert_epoch(snapshot, compact_every)), checkpoint)
     return snapshot

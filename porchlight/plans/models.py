@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from porchlight.functions.times import day_diff
-from porchlight.operators.models import fit_and_score
+from porchlight.operators.models import fit_and_score, holdout_flag
 from porchlight.operators.orders import APPROVED, CARRIER, ESTIMATED, PURCHASED
 from porchlight.plans.context import MarketData
 from porchlight.session import work_dir
@@ -77,13 +77,26 @@ def low_score_model(spark: SparkSession, root: str) -> DataFrame:
     return low_score_scores(spark, root).select("order_id", "p_low")
 
 
-def late_delivery_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Scores with label and holdout flag, for evaluation."""
+def smoothed_rate(train: DataFrame, keys: list[str], label: str, prior, weight: float, name: str) -> DataFrame:
+    """Per group of ``keys``: the label rate on training rows, shrunk toward ``prior`` by ``weight`` rows."""
+    return train.groupBy(*keys).agg(
+        ((F.sum(label) + F.lit(weight) * prior) / (F.count(F.lit(1)) + F.lit(weight))).alias(name)
+    )
+
+
+def late_delivery_scores(spark: SparkSession, root: str, smoothing: float = 20.0) -> DataFrame:
+    """Scores with label and holdout flag, for evaluation.
+
+    Besides the order's own timing at handoff, the model sees how often the
+    order's main seller, its route and the buyer's state delivered late
+    before, measured on training orders only so the holdout stays unseen.
+    """
     data = MarketData(spark, root)
     ctx = _order_context(data).where(
         F.col(CARRIER).isNotNull() & F.col(ESTIMATED).isNotNull() & F.col(PURCHASED).isNotNull()
     )
-    rows = ctx.withColumns(
+    main_seller = data.table("order_lines").groupBy("order_id").agg(F.min("seller_id").alias("main_seller"))
+    rows = ctx.join(main_seller, "order_id", "left").withColumns(
         {
             "approval_days": day_diff(APPROVED, PURCHASED),
             "dispatch_days": day_diff(CARRIER, APPROVED),
@@ -91,11 +104,22 @@ def late_delivery_scores(spark: SparkSession, root: str) -> DataFrame:
             "slack_at_handoff": day_diff(ESTIMATED, CARRIER),
             "purchase_month": F.month(PURCHASED).cast("string"),
             "is_late": F.when(F.col("delivery_delta").isNotNull(), (F.col("delivery_delta") > 0).cast("int")),
+            "seller_state": F.coalesce("seller_state", F.lit("unknown")),
+            "customer_state": F.coalesce("customer_state", F.lit("unknown")),
         }
     )
+    train = rows.where(~holdout_flag("order_id") & F.col("is_late").isNotNull())
+    prior = train.select(F.avg("is_late")).scalar()
+    for keys, name in (
+        (["main_seller"], "seller_late_rate"),
+        (["seller_state", "customer_state"], "route_late_rate"),
+        (["customer_state"], "state_late_rate"),
+    ):
+        rates = smoothed_rate(train, keys, "is_late", prior, smoothing, name)
+        rows = rows.join(rates, keys, "left").withColumn(name, F.coalesce(F.col(name), prior))
     numeric = [
         "approval_days", "dispatch_days", "promised_days", "slack_at_handoff", "line_count", "seller_count",
-        "items_value", "freight_value", "cross_state",
+        "items_value", "freight_value", "cross_state", "seller_late_rate", "route_late_rate", "state_late_rate",
     ]
     return fit_and_score(
         rows, "order_id", "is_late", numeric, ["customer_state", "seller_state", "purchase_month"], "p_late",

@@ -13,6 +13,7 @@ from tests.conftest import assert_same_rows, spark_rows, table_root
 
 
 def test_parse_time_is_strict(spark):
+    # Malformed time texts made up for the test, one per shape the exports contain.
     texts = ["2018-01-02 03:04:05", "2018-01-02", "", "2018", "2018-1-2", "2018-02-30 10:00:00",
              "2018/01/02 03:04:05", "2018-01-02T03:04:05", "02/01/2018 03:04:05", " 2018-01-02", "2018-01-02\n", None]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
@@ -53,6 +54,7 @@ def test_snapshot_job_is_idempotent(spark, scratch):
 
 
 def test_write_table_refuses_overwrite_and_leaves_no_partial(spark, scratch):
+    # The second table is made up to fail part-way through its write.
     df = spark.range(10)
     write_table(df, f"{scratch}/t")
     with pytest.raises(TableExistsError):

@@ -44,12 +44,22 @@ def late_rate(lines_with_delta: DataFrame, keys: list[str]) -> DataFrame:
 
 def underperformers(
     rates: DataFrame,
-    baseline_pct: float = PLATFORM_LATE_PCT,
+    baseline_pct: float | None = PLATFORM_LATE_PCT,
     factor: float = UNDERPERFORMER_FACTOR,
     min_rows_exclusive: int = MIN_LINES_EXCLUSIVE,
 ) -> DataFrame:
-    """Groups above factor x baseline (double arithmetic) with enough rows, worst first."""
-    cutoff = F.lit(float(factor)) * F.lit(float(baseline_pct))
+    """Groups above factor x baseline (double arithmetic) with enough rows, worst first.
+
+    ``baseline_pct=None`` measures the baseline from the same rows: late rows
+    over all rows of every group, in percent.
+    """
+    if baseline_pct is None:
+        measured = rates.agg(
+            F.sum(F.col("pct_delayed") * F.col("row_count")) / F.sum("row_count")
+        ).scalar()
+        cutoff = F.lit(float(factor)) * measured
+    else:
+        cutoff = F.lit(float(factor)) * F.lit(float(baseline_pct))
     return (
         rates.where((F.col("row_count") > min_rows_exclusive) & (F.col("pct_delayed") > cutoff))
         .select("seller_id", "pct_delayed")
@@ -63,22 +73,40 @@ def _lines_with_delta(data: MarketData) -> DataFrame:
     )
 
 
-def _seller_means(data: MarketData) -> DataFrame:
-    rows = (
-        data.metrics()
-        .select("order_id", "delivery_delta")
-        .join(data.table("order_reviews").select("order_id", "review_score"), "order_id")
-        .join(data.table("order_lines").select("order_id", "seller_id"), "order_id")
-    )
-    return group_means(rows, ["seller_id"], {"avg_delivery_delta": "delivery_delta", "avg_review_score": "review_score"})
+def _seller_means(data: MarketData, grain: str = "row") -> DataFrame:
+    """Seller means over review-line rows (``grain='row'``) or over distinct reviewed orders.
+
+    The row grain weighs an order by its lines times its reviews, as the
+    published seller figures did; ``grain='order'`` counts each reviewed
+    order of a seller once, with the order's mean score.
+    """
+    lines = data.table("order_lines").select("order_id", "seller_id")
+    if grain == "row":
+        rows = (
+            data.metrics()
+            .select("order_id", "delivery_delta")
+            .join(data.table("order_reviews").select("order_id", "review_score"), "order_id")
+            .join(lines, "order_id")
+        )
+        score = "review_score"
+    elif grain == "order":
+        reviewed = data.facts().join(data.table("order_reviews").select("order_id").distinct(), "order_id")
+        rows = reviewed.select("order_id", "delivery_delta", "order_mean_score").join(lines.distinct(), "order_id")
+        score = "order_mean_score"
+    else:
+        raise ValueError(f"grain must be 'row' or 'order', not {grain!r}")
+    return group_means(rows, ["seller_id"], {"avg_delivery_delta": "delivery_delta", "avg_review_score": score})
 
 
 # ---------------------------------------------------------------- jobs
 
 
-def seller_means(spark: SparkSession, root: str) -> DataFrame:
-    """Mean delivery delta and review score per seller over every review-line pair."""
-    return _seller_means(MarketData(spark, root))
+def seller_means(spark: SparkSession, root: str, grain: str = "row") -> DataFrame:
+    """Mean delivery delta and review score per seller over every review-line pair.
+
+    ``grain='order'`` counts each reviewed order of a seller once instead.
+    """
+    return _seller_means(MarketData(spark, root), grain)
 
 
 SELLER_ROWS_SQL = """, seller_rows AS (
@@ -119,9 +147,15 @@ LATE_RATE_CTE_SQL = """, late_rates AS (
 SELLER_LATE_RATE_SQL = METRICS_CTE_SQL + LATE_RATE_CTE_SQL + "SELECT * FROM late_rates"
 
 
-def underperforming_sellers(spark: SparkSession, root: str) -> DataFrame:
-    """Sellers late on more than 1.5 x 9.6% of lines, with more than 10 lines, worst first."""
-    return underperformers(late_rate(_lines_with_delta(MarketData(spark, root)), ["seller_id"]))
+def underperforming_sellers(
+    spark: SparkSession, root: str, baseline_pct: float | None = PLATFORM_LATE_PCT
+) -> DataFrame:
+    """Sellers late on more than 1.5 x 9.6% of lines, with more than 10 lines, worst first.
+
+    ``baseline_pct=None`` replaces the published 9.6% platform rate with the
+    rate measured on the same lines.
+    """
+    return underperformers(late_rate(_lines_with_delta(MarketData(spark, root)), ["seller_id"]), baseline_pct)
 
 
 UNDERPERFORMING_SELLERS_SQL = (

@@ -155,3 +155,22 @@ def test_trailing_window_counts_thirty_days(spark):
         ("s", d0 + dt.timedelta(days=29), 2, 50.0, 0.0, 5.0),
         ("s", d0 + dt.timedelta(days=30), 2, 0.0, -1.0, 3.0),
     ]
+
+
+def test_null_policies_of_histograms(spark):
+    df = spark.createDataFrame([(0,), (5,), (None,)], "d long")
+    last = spark_rows(distribution(df, "d", DELTA_BUCKETS, "b"))
+    assert last == [("06. on time", 1, 33.3), ("07. 1-7 days late", 1, 33.3), ("11. 4+ weeks late", 1, 33.3)]
+    separate = spark_rows(distribution(df, "d", DELTA_BUCKETS, "b", nulls="separate"))
+    assert separate[-1] == ("unknown", 1, 33.3)
+    dropped = spark_rows(distribution(df, "d", DELTA_BUCKETS, "b", nulls="drop"))
+    assert dropped == [("06. on time", 1, 50.0), ("07. 1-7 days late", 1, 50.0)]
+    with pytest.raises(ValueError):
+        distribution(df, "d", DELTA_BUCKETS, "b", nulls="other")
+
+
+def test_measured_baseline(spark):
+    rows = [("a", 1)] * 6 + [("a", -1)] * 6 + [("b", -1)] * 12 + [("c", 1)] * 2 + [("c", -1)] * 10
+    df = spark.createDataFrame(rows, "seller_id string, delivery_delta long")
+    # Platform rate 8 / 36 = 22.2%, so 1.5 x that is 33.3%: only seller a (50%) is above it.
+    assert [r.seller_id for r in underperformers(late_rate(df, ["seller_id"]), baseline_pct=None).collect()] == ["a"]

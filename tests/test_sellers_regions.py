@@ -75,3 +75,18 @@ def test_approximate_state_statistics(spark, root_name):
             assert ranks, (state, p, v)
             target = p * n
             assert min(abs(r - target) for r in ranks) <= max(0.01 * n, 1), (state, p, v)
+
+
+def test_seller_means_at_order_grain(spark):
+    from tests.conftest import duck
+
+    root = table_root("odd")
+    got = spark_rows(V.seller_means(spark, root, grain="order"))
+    sql = (
+        V.METRICS_CTE_SQL
+        + """SELECT seller_id, avg(delivery_delta), avg(order_mean_score) FROM (
+            SELECT DISTINCT l.seller_id, f.order_id, f.delivery_delta, f.order_mean_score
+            FROM facts f JOIN order_lines l USING (order_id) WHERE f.order_id IN (SELECT order_id FROM order_reviews))
+        GROUP BY 1"""
+    )
+    assert_same_rows(got, duck(root).execute(sql).fetchall())

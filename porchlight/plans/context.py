@@ -24,27 +24,33 @@ class MarketData:
         self.spark = spark
         self.root = root
         self._tables: dict[str, DataFrame] = {}
+        self._views: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
             self._tables[name] = read_table(self.spark, self.root, name)
         return self._tables[name]
 
+    def _memo(self, name: str, build):
+        if name not in self._views:
+            self._views[name] = build()
+        return self._views[name]
+
     def current_orders(self) -> DataFrame:
         """Latest export per order, times still text."""
-        return current_orders(self.table("shop_orders"))
+        return self._memo("current", lambda: current_orders(self.table("shop_orders")))
 
     def typed_orders(self) -> DataFrame:
         """Current orders with parsed milestone times."""
-        return conform_order_times(self.current_orders())
+        return self._memo("typed", lambda: conform_order_times(self.current_orders()))
 
     def metrics(self) -> DataFrame:
         """Current orders with parsed times and the four delivery metrics."""
-        return with_delivery_metrics(self.typed_orders())
+        return self._memo("metrics", lambda: with_delivery_metrics(self.typed_orders()))
 
     def facts(self) -> DataFrame:
         """Current orders with metrics and the order's mean review score."""
-        return order_facts(self.metrics(), self.table("order_reviews"))
+        return self._memo("facts", lambda: order_facts(self.metrics(), self.table("order_reviews")))
 
 
 # Reference SQL (DuckDB) shared by the analyses' own tests: current orders,

@@ -2,16 +2,18 @@
 
 A position over a whole result (1 = first in some order) is usually written
 as ``row_number()`` over an unpartitioned window, which moves every row into
-one task. Here the sort value is first cut into value bands; band sizes are
-counted (one small row per band), each band's offset is the number of rows in
-earlier bands, and rows are numbered within their band only.
+one task. Here rows are range-partitioned on the ordering and numbered within
+their partition; each partition's offset is the number of rows in earlier
+partitions (one small row per partition).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from porchlight.session import checkpoint_root
+
 
 def rank_within(df: DataFrame, within: list[str], metric: str, name: str) -> DataFrame:
     """1 + rows of the same group with a strictly greater metric (ties share, gaps follow).
@@ -33,27 +35,36 @@ def rank_within(df: DataFrame, within: list[str], metric: str, name: str) -> Dat
     return joined.select(df["*"], ranks[name])
 
 
-def descending_position(df: DataFrame, metric: str, tie: str, band: Column, name: str) -> DataFrame:
-    """Position of each row in (metric desc, tie asc) order, numbered within value bands.
+def descending_position(df: DataFrame, metric: str, tie: str, name: str) -> DataFrame:
+    """Position of each row in (metric desc, tie asc) order, without a single-task window.
 
-    ``band`` must be non-increasing in the metric's order (for example
-    ``floor(metric)``), so rows of a band are contiguous in the ordering.
+    Rows are range-partitioned on the full ordering (the tie column splits a
+    long run of equal metrics across partitions), sorted within each
+    partition and given their partition index and index within it. That
+    numbering is checkpointed so every later read sees the same one; a
+    partition's offset is the row count of earlier partitions, a table of
+    one row per partition.
     """
-    banded = df.withColumn("_band", band)
-    sizes = banded.groupBy("_band").agg(F.count(F.lit(1)).alias("_size"))
-    # One row per band, so this window is over a bounded number of rows.
-    before = sizes.withColumn(
-        "_offset",
+    order = [F.col(metric).desc(), F.col(tie).asc()]
+    checkpoint_root(df.sparkSession)
+    numbered = (
+        df.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn("_part", F.spark_partition_id())
+        # The low 33 bits of the generated id count rows within the partition.
+        .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
+        .checkpoint()
+    )
+    sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    # One row per partition, so this window and the broadcast stay small.
+    offsets = sizes.select(
+        "_part",
         F.coalesce(
-            F.sum("_size").over(
-                Window.orderBy(F.col("_band").desc()).rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).select("_band", "_offset")
-    w = Window.partitionBy("_band").orderBy(F.col(metric).desc(), F.col(tie).asc())
+            F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
+    )
     return (
-        banded.join(before, "_band")
-        .withColumn(name, (F.col("_offset") + F.row_number().over(w)).cast("int"))
-        .drop("_band", "_offset")
+        numbered.join(F.broadcast(offsets), "_part")
+        .withColumn(name, (F.col("_offset") + F.col("_local") + F.lit(1)).cast("int"))
+        .drop("_part", "_local", "_offset")
     )

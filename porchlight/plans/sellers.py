@@ -306,9 +306,7 @@ def seller_report(spark: SparkSession, root: str, out: str | None = None) -> Dat
     flagged = underperformers(late_rate(_lines_with_delta(data), ["seller_id"]))
     write_table(flagged, f"{out}/underperforming_sellers")
     written = spark.read.parquet(f"{out}/underperforming_sellers")
-    positioned = descending_position(
-        written, "pct_delayed", "seller_id", F.floor(F.col("pct_delayed") * 10), "late_position"
-    )
+    positioned = descending_position(written, "pct_delayed", "seller_id", "late_position")
     sellers = positioned.select(
         "seller_id", "late_position", "pct_delayed", F.lit(None).cast("double").alias("corr_seller_delta_vs_review")
     )

@@ -139,10 +139,22 @@ def test_rank_and_positions(spark):
     )
     ranks = dict((r.seller_id, r.r) for r in rank_within(df, ["st"], "pct_delayed", "r").collect())
     assert ranks == {"a": 1, "b": 1, "c": 3, "e": 1, "f": 2, "d": 3}
-    pos = descending_position(df, "pct_delayed", "seller_id", F.floor(F.col("pct_delayed") * 10), "p")
+    pos = descending_position(df, "pct_delayed", "seller_id", "p")
     assert dict((r.seller_id, r.p) for r in pos.collect()) == {"e": 1, "a": 2, "b": 3, "f": 4, "c": 5, "d": 6}
 
 
+def test_positions_over_a_long_tie_run_match_a_sort(spark):
+    import random
+
+    rnd = random.Random(11)
+    # Most rows share one metric value, so the run of ties spans many partitions.
+    rows = [(f"s{i:05d}", 0.0 if i % 3 else round(rnd.uniform(0, 100), 1)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "seller_id string, pct_delayed double").repartition(7)
+    got = {r.seller_id: r.p for r in descending_position(df, "pct_delayed", "seller_id", "p").collect()}
+    expected = {sid: i + 1 for i, (sid, _) in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])))}
+    assert got == expected
+
+
 def test_trailing_window_counts_thirty_days(spark):
     import datetime as dt
 

@@ -50,14 +50,22 @@ class SnapshotTable:
         write_table(latest_per_key(batch, self.key, self.version), f"{self.path}/changes/batch={batch_id:0{_WIDTH}d}")
         return True
 
+    def batch(self, batch_id: int) -> DataFrame:
+        """The rows one committed batch added (latest row per key within it)."""
+        return self.spark.read.parquet(f"{self.path}/changes/batch={batch_id:0{_WIDTH}d}")
+
     def _bases(self) -> list[int]:
         """Complete base versions (their batch list is written after their rows)."""
         return [
             v for v in self._numbers("base", "v") if "batches" in list_children(self.spark, f"{self.path}/base/v={v:0{_WIDTH}d}")
         ]
 
-    def read(self) -> DataFrame:
-        """The current table: one row per key, its latest version."""
+    def rows(self) -> DataFrame:
+        """The unmerged rows: the newest base and every batch committed after it.
+
+        Filtering these before ``latest_per_key`` lets a caller pick the keys
+        it needs without merging the whole table.
+        """
         bases = self._bases()
         parts, folded = [], set()
         if bases:
@@ -72,7 +80,11 @@ class SnapshotTable:
         ]
         if not parts:
             raise FileNotFoundError(f"no committed batches in {self.path}")
-        return latest_per_key(reduce(DataFrame.unionByName, parts), self.key, self.version)
+        return reduce(DataFrame.unionByName, parts)
+
+    def read(self) -> DataFrame:
+        """The current table: one row per key, its latest version."""
+        return latest_per_key(self.rows(), self.key, self.version)
 
     def compact(self) -> int | None:
         """Fold every committed batch into a new base; returns the new base version."""

@@ -9,8 +9,10 @@ Spark's checkpointed state store. It reports an order only when its open
 status or open details change, so the open-orders table holds orders that
 were ever open, not every order; older exports arriving late are ignored.
 Each epoch then merges those changes, advances the newest export time, and
-appends to the alert log the overdue orders not alerted before, so each
-order is alerted once even when an epoch is replayed. An order delivered by
+appends to the alert log the newly overdue orders not alerted before, so each
+order is alerted once even when an epoch is replayed. Only orders that
+changed, or whose promised day the newest export time has just passed, are
+examined; the open table is compacted every ``compact_every`` epochs. An order delivered by
 a later export closes and leaves the overdue set.
 """
 
@@ -18,14 +20,13 @@ from __future__ import annotations
 
 import datetime
 from collections.abc import Iterator
-from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from porchlight.operators.orders import DELIVERED, ESTIMATED, conform_order_times
+from porchlight.operators.orders import DELIVERED, ESTIMATED, conform_order_times, latest_per_key
 from porchlight.operators.snapshot_table import SnapshotTable
 from porchlight.sources.sink import list_children, write_table
 from porchlight.streaming.common import ORDER_EXPORT_SCHEMA, EpochTable, parquet_stream, run_to_end
@@ -84,9 +85,16 @@ def track_open(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Itera
     )
 
 
-def overdue_from_open(open_orders: DataFrame, as_of_version) -> DataFrame:
+_DAY_MICROS = 86_400_000_000
+
+
+def _day_of(version) -> Column:
     # Versions count microseconds from a zone-less midnight, so whole days divide out exactly.
-    as_of_day = F.floor(as_of_version / F.lit(86_400_000_000)).cast("int")
+    return F.floor(F.lit(version) / F.lit(_DAY_MICROS)).cast("int")
+
+
+def overdue_from_open(open_orders: DataFrame, as_of_version) -> DataFrame:
+    as_of_day = _day_of(as_of_version)
     return open_orders.where((F.col("is_open") == 1) & (F.col("promised_day") < as_of_day)).select(
         "order_id",
         "customer_id",
@@ -95,32 +103,63 @@ def overdue_from_open(open_orders: DataFrame, as_of_version) -> DataFrame:
     )
 
 
+def newly_due(open_table: SnapshotTable, changed: DataFrame, prev_version, as_of_version) -> DataFrame:
+    """Overdue orders that may not have been overdue at the previous epoch.
+
+    An order unchanged since the previous epoch whose promised day was
+    already before the previous newest-export day was checked then, so only
+    two kinds of order need a look: those whose state changed in this epoch,
+    and open ones whose promised day falls between the previous and the new
+    newest-export day. Only their rows are merged to their latest state.
+    """
+    window = (F.col("is_open") == 1) & (F.col("promised_day") < _day_of(as_of_version))
+    if prev_version is not None:
+        window = window & (F.col("promised_day") >= _day_of(prev_version))
+    rows = open_table.rows()
+    keys = rows.where(window).select("order_id").unionByName(changed.select("order_id")).distinct()
+    latest = latest_per_key(rows.join(keys, "order_id", "left_semi"), open_table.key, open_table.version)
+    return overdue_from_open(latest, as_of_version)
+
+
 def _alert_log(spark: SparkSession, path: str, before: int) -> DataFrame | None:
-    parts = [
-        spark.read.parquet(f"{path}/{n}")
-        for n in list_children(spark, path)
-        if n.startswith("epoch=") and int(n.split("=", 1)[1]) < before
-    ]
-    return reduce(DataFrame.unionByName, parts) if parts else None
+    """Alerts of epochs before ``before``, read as one table partitioned by epoch folder."""
+    if not any(n.startswith("epoch=") for n in list_children(spark, path)):
+        return None
+    log = spark.read.schema(f"{ALERT_SCHEMA}, alert_epoch int, epoch int").option("basePath", path).parquet(path)
+    return log.where(F.col("epoch") < F.lit(before)).drop("epoch")
 
 
-def alert_epoch(open_table: SnapshotTable, newest: EpochTable, alerts: str):
+def alert_epoch(open_table: SnapshotTable, newest: EpochTable, alerts: str, compact_every: int | None = None):
     def handle(reports: DataFrame, epoch_id: int) -> None:
         epoch = int(epoch_id)
         spark = reports.sparkSession
         changes = reports.where(F.col("changed") == 1).drop("changed")
         open_table.upsert(changes, epoch)
         previous = newest.latest_before(epoch)
+        # Both newest export times are one-row scalar subqueries, not values on the driver.
+        prev_version = None if previous is None else previous.select(F.max("version")).scalar()
         batch_max = reports.agg(F.max("version").alias("version"))
         merged = batch_max if previous is None else previous.unionByName(batch_max)
         newest.write(merged.agg(F.max("version").alias("version")), epoch)
         target = f"{alerts}/epoch={epoch:012d}"
         if target.rsplit("/", 1)[1] in list_children(spark, alerts):
             return
-        overdue = current_overdue(open_table, newest)
-        seen = _alert_log(spark, alerts, epoch)
-        fresh = overdue if seen is None else overdue.join(seen.select("order_id"), "order_id", "left_anti")
+        as_of = newest.read().select(F.max("version")).scalar()
+        if not open_table.committed_batches():
+            fresh = spark.createDataFrame([], ALERT_SCHEMA)
+        else:
+            due = newly_due(open_table, open_table.batch(epoch), prev_version, as_of)
+            seen = _alert_log(spark, alerts, epoch)
+            if seen is None:
+                fresh = due
+            else:
+                # Restrict the log to this epoch's few candidates before comparing, so
+                # the log is scanned but never shuffled.
+                alerted = seen.select("order_id").join(due.select("order_id"), "order_id", "left_semi")
+                fresh = due.join(alerted, "order_id", "left_anti")
         write_table(fresh.withColumn("alert_epoch", F.lit(epoch)), target)
+        if compact_every and (epoch + 1) % compact_every == 0:
+            open_table.compact()
 
     return handle
 
@@ -133,7 +172,12 @@ def current_overdue(open_table: SnapshotTable, newest: EpochTable) -> DataFrame:
 
 
 def stream_overdue_alerts(
-    spark: SparkSession, source: str, out: str, checkpoint: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source: str,
+    out: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    compact_every: int | None = 50,
 ) -> DataFrame:
     """Run the alert stream over every export file now in ``source``; return the overdue set.
 
@@ -147,7 +191,7 @@ def stream_overdue_alerts(
     reports = open_facts(stream).groupBy("order_id").applyInPandasWithState(
         track_open, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
-    run_to_end(reports.writeStream.outputMode("append").foreachBatch(alert_epoch(open_table, newest, f"{out}/alerts")), checkpoint)
+    run_to_end(reports.writeStream.outputMode("append").foreachBatch(alert_epoch(open_table, newest, f"{out}/alerts", compact_every)), checkpoint)
     return current_overdue(open_table, newest)
 
 

@@ -79,3 +79,55 @@ REVIEW_ANSWER_LAG_SQL = f"""WITH r AS (SELECT review_score,
 SELECT review_score, count(*) AS review_count, count(lag) AS answered_count,
     {rounded_sql('sum(lag)', 'count(lag)', 1)} AS avg_answer_days
 FROM r GROUP BY 1"""
+
+
+def repeat_buyer_after_late(spark: SparkSession, root: str) -> DataFrame:
+    """Whether a person's first order being late goes with ordering again less often.
+
+    Persons are ``customer_unique_id`` values over current orders that have a
+    buyer row and a valid purchase time. A person's first order is the
+    earliest purchase (ties by order_id); it is ``late`` when delivered after
+    its estimated day, ``on_time`` when delivered by it, and
+    ``not_delivered`` otherwise. A repeat person has any further order.
+    The per-person step is one partial aggregate, so a person with very many
+    orders never meets them all in one task before the map-side combine.
+    """
+    data = MarketData(spark, root)
+    orders = data.metrics().where(F.col("order_purchase_timestamp").isNotNull())
+    persons = (
+        orders.select("order_id", "customer_id", "order_purchase_timestamp", "delivery_delta")
+        .join(data.table("buyers").select("customer_id", "customer_unique_id"), "customer_id")
+        .groupBy("customer_unique_id")
+        .agg(
+            F.min_by("delivery_delta", F.struct("order_purchase_timestamp", "order_id")).alias("first_delta"),
+            F.count(F.lit(1)).alias("orders"),
+        )
+    )
+    first_class = (
+        F.when(F.col("first_delta") > 0, F.lit("late"))
+        .when(F.col("first_delta").isNotNull(), F.lit("on_time"))
+        .otherwise(F.lit("not_delivered"))
+    )
+    repeat = F.count_if(F.col("orders") > 1)
+    n = F.count(F.lit(1))
+    return persons.groupBy(first_class.alias("first_order_class")).agg(
+        n.alias("person_count"),
+        repeat.alias("repeat_count"),
+        round_ratio(repeat * F.lit(100), n, 2).alias("pct_repeat"),
+    )
+
+
+REPEAT_BUYER_AFTER_LATE_SQL = (
+    METRICS_CTE_SQL
+    + f""", persons AS (
+    SELECT b.customer_unique_id,
+        arg_min_null(m.delivery_delta, (m.order_purchase_timestamp, m.order_id)) AS first_delta, count(*) AS orders
+    FROM metrics m JOIN buyers b USING (customer_id)
+    WHERE m.order_purchase_timestamp IS NOT NULL
+    GROUP BY b.customer_unique_id)
+SELECT CASE WHEN first_delta > 0 THEN 'late' WHEN first_delta IS NOT NULL THEN 'on_time' ELSE 'not_delivered' END
+        AS first_order_class,
+    count(*) AS person_count, count(*) FILTER (WHERE orders > 1) AS repeat_count,
+    {rounded_sql('100 * count(*) FILTER (WHERE orders > 1)', 'count(*)', 2)} AS pct_repeat
+FROM persons GROUP BY 1"""
+)

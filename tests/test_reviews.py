@@ -8,6 +8,7 @@ from tests.conftest import compare_with_sql
 CASES = [
     (R.comment_rate_by_delivery_bucket, R.COMMENT_RATE_BY_DELIVERY_BUCKET_SQL),
     (R.review_answer_lag, R.REVIEW_ANSWER_LAG_SQL),
+    (R.repeat_buyer_after_late, R.REPEAT_BUYER_AFTER_LATE_SQL),
 ]
 
 

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from porchlight.functions.rounding import round_ratio
+from porchlight.functions.rounding import round_half_away, round_ratio
 from porchlight.functions.stats import pearson_r
 from porchlight.operators.percentiles import nearest_rank_percentiles
 from porchlight.operators.scorecard import hierarchy_scorecard, rollup_scorecard, scorecard_of_rows
@@ -268,6 +268,61 @@ STATE_ROUTE_SCORECARD_SQL = (
 )
 
 
+def freight_share_by_route(spark: SparkSession, root: str) -> DataFrame:
+    """Freight as a share of what buyers paid per (seller state, buyer state) route, beside its late rate.
+
+    Lines are first summed per (route, order), so each order counts once in
+    the route's order and late counts while every line's price and freight
+    is kept. An order is late when delivered after its estimated day;
+    undelivered orders count as not late. Long routes paying a large freight
+    share and still arriving late are where carrier terms need work.
+    """
+    data = MarketData(spark, root)
+    lines = data.table("order_lines").select("order_id", "seller_id", "price", "freight_value")
+    orders = data.metrics().select("order_id", "customer_id", "delivery_delta")
+    sellers = data.table("merchants").select("seller_id", "seller_state")
+    buyers = data.table("buyers").select("customer_id", "customer_state")
+    per_order = (
+        lines.join(orders, "order_id")
+        .join(sellers, "seller_id")
+        .join(buyers, "customer_id")
+        .groupBy("seller_state", "customer_state", "order_id")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.sum("price").alias("price"),
+            F.sum("freight_value").alias("freight"),
+            F.max("delivery_delta").alias("delivery_delta"),
+        )
+    )
+    orders_n = F.count(F.lit(1))
+    late = F.count_if(F.col("delivery_delta") > 0)
+    paid = F.sum("price") + F.sum("freight")
+    return per_order.groupBy("seller_state", "customer_state").agg(
+        orders_n.alias("order_count"),
+        F.sum("lines").alias("line_count"),
+        round_half_away(F.sum("price"), 2).alias("item_value"),
+        round_half_away(F.sum("freight"), 2).alias("freight_value"),
+        round_ratio(F.sum("freight") * F.lit(100), paid, 2).alias("pct_freight"),
+        round_ratio(late * F.lit(100), orders_n, 1).alias("pct_late"),
+    )
+
+
+FREIGHT_SHARE_BY_ROUTE_SQL = (
+    METRICS_CTE_SQL
+    + f""", per_order AS (
+    SELECT s.seller_state, b.customer_state, l.order_id, count(*) AS lines, sum(l.price) AS price,
+        sum(l.freight_value) AS freight, max(m.delivery_delta) AS delivery_delta
+    FROM order_lines l JOIN metrics m USING (order_id) JOIN merchants s USING (seller_id)
+    JOIN buyers b ON b.customer_id = m.customer_id
+    GROUP BY 1, 2, 3)
+SELECT seller_state, customer_state, count(*) AS order_count, sum(lines) AS line_count,
+    {rounded_sql('sum(price)', '1', 2)} AS item_value, {rounded_sql('sum(freight)', '1', 2)} AS freight_value,
+    {rounded_sql('100 * sum(freight)', 'sum(price) + sum(freight)', 2)} AS pct_freight,
+    {rounded_sql('100 * count(*) FILTER (WHERE delivery_delta > 0)', 'count(*)', 1)} AS pct_late
+FROM per_order GROUP BY 1, 2"""
+)
+
+
 def route_estimate_recalibration(spark: SparkSession, root: str) -> DataFrame:
     """Per route, exact nearest-rank median and 90th percentile of delivery delta, with range.
 

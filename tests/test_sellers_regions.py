@@ -27,6 +27,7 @@ CASES = [
     (G.geo_level_divergence, G.GEO_LEVEL_DIVERGENCE_SQL),
     (G.state_route_scorecard, G.STATE_ROUTE_SCORECARD_SQL),
     (G.route_estimate_recalibration, G.ROUTE_ESTIMATE_RECALIBRATION_SQL),
+    (G.freight_share_by_route, G.FREIGHT_SHARE_BY_ROUTE_SQL),
     (G.buyer_repeat_rate, G.BUYER_REPEAT_RATE_SQL),
     (G.zip_prefix_centroids, G.ZIP_PREFIX_CENTROIDS_SQL),
 ]

@@ -131,3 +131,64 @@ SELECT CASE WHEN first_delta > 0 THEN 'late' WHEN first_delta IS NOT NULL THEN '
     {rounded_sql('100 * count(*) FILTER (WHERE orders > 1)', 'count(*)', 2)} AS pct_repeat
 FROM persons GROUP BY 1"""
 )
+
+
+def review_answer_lag_by_seller(spark: SparkSession, root: str) -> DataFrame:
+    """Per seller: line count and late rate next to its reviews, answered reviews and mean answer days.
+
+    Sellers are those with lines on current orders. A review counts once for
+    each seller with a line on its order; the lag is measured as in
+    ``review_answer_lag``. Sellers without reviews show zero counts and a
+    NULL mean. Slow answers clustering at high late rates show where
+    complaints pile up unanswered.
+    """
+    data = MarketData(spark, root)
+    lines = data.table("order_lines").select("order_id", "seller_id").join(
+        data.metrics().select("order_id", "delivery_delta"), "order_id"
+    )
+    n = F.count(F.lit(1))
+    rates = lines.groupBy("seller_id").agg(
+        n.alias("line_count"), round_ratio(F.count_if(F.col("delivery_delta") > 0) * F.lit(100), n, 1).alias("pct_delayed")
+    )
+    lag = day_diff(parse_time("review_answer_timestamp"), parse_time("review_creation_date"))
+    reviews = data.table("order_reviews").select("order_id", lag.alias("lag"))
+    answered = (
+        lines.select("seller_id", "order_id")
+        .distinct()
+        .join(reviews, "order_id")
+        .groupBy("seller_id")
+        .agg(
+            F.count(F.lit(1)).alias("review_count"),
+            F.count("lag").alias("answered_count"),
+            round_ratio(F.sum("lag"), F.count("lag"), 1).alias("avg_answer_days"),
+        )
+    )
+    return rates.join(answered, "seller_id", "left").select(
+        "seller_id",
+        "line_count",
+        "pct_delayed",
+        F.coalesce("review_count", F.lit(0)).cast("bigint").alias("review_count"),
+        F.coalesce("answered_count", F.lit(0)).cast("bigint").alias("answered_count"),
+        "avg_answer_days",
+    )
+
+
+REVIEW_ANSWER_LAG_BY_SELLER_SQL = (
+    METRICS_CTE_SQL
+    + f""", late_rates AS (
+    SELECT l.seller_id, count(*) AS line_count,
+        {rounded_sql('100 * count(*) FILTER (WHERE m.delivery_delta > 0)', 'count(*)', 1)} AS pct_delayed
+    FROM order_lines l JOIN metrics m USING (order_id) GROUP BY l.seller_id),
+lags AS (
+    SELECT order_id,
+        date_diff('day', CAST({_parsed_sql('review_creation_date')} AS DATE), CAST({_parsed_sql('review_answer_timestamp')} AS DATE)) AS lag
+    FROM order_reviews),
+answered AS (
+    SELECT p.seller_id, count(*) AS review_count, count(lag) AS answered_count,
+        {rounded_sql('sum(lag)', 'count(lag)', 1)} AS avg_answer_days
+    FROM (SELECT DISTINCT l.seller_id, l.order_id FROM order_lines l JOIN metrics m USING (order_id)) p
+    JOIN lags USING (order_id) GROUP BY p.seller_id)
+SELECT r.seller_id, r.line_count, r.pct_delayed,
+    coalesce(a.review_count, 0) AS review_count, coalesce(a.answered_count, 0) AS answered_count, a.avg_answer_days
+FROM late_rates r LEFT JOIN answered a USING (seller_id)"""
+)

@@ -141,36 +141,40 @@ def review_answer_lag_by_seller(spark: SparkSession, root: str) -> DataFrame:
     ``review_answer_lag``. Sellers without reviews show zero counts and a
     NULL mean. Slow answers clustering at high late rates show where
     complaints pile up unanswered.
+
+    Lines and reviews are both reduced per order first, so every join and
+    the (order, seller) step share one partitioning by order_id and each
+    table is scanned once.
     """
     data = MarketData(spark, root)
-    lines = data.table("order_lines").select("order_id", "seller_id").join(
-        data.metrics().select("order_id", "delivery_delta"), "order_id"
-    )
-    n = F.count(F.lit(1))
-    rates = lines.groupBy("seller_id").agg(
-        n.alias("line_count"), round_ratio(F.count_if(F.col("delivery_delta") > 0) * F.lit(100), n, 1).alias("pct_delayed")
+    pairs = (
+        data.table("order_lines")
+        .select("order_id", "seller_id")
+        .join(data.metrics().select("order_id", "delivery_delta"), "order_id")
+        .groupBy("order_id", "seller_id")
+        .agg(F.count(F.lit(1)).alias("lines"), F.max("delivery_delta").alias("delivery_delta"))
     )
     lag = day_diff(parse_time("review_answer_timestamp"), parse_time("review_creation_date"))
-    reviews = data.table("order_reviews").select("order_id", lag.alias("lag"))
-    answered = (
-        lines.select("seller_id", "order_id")
-        .distinct()
-        .join(reviews, "order_id")
+    per_order = (
+        data.table("order_reviews")
+        .select("order_id", lag.alias("lag"))
+        .groupBy("order_id")
+        .agg(F.count(F.lit(1)).alias("reviews"), F.count("lag").alias("answered"), F.sum("lag").alias("lag_sum"))
+    )
+    lines = F.sum("lines")
+    late_lines = F.sum(F.when(F.col("delivery_delta") > 0, F.col("lines")).otherwise(F.lit(0)))
+    answered = F.coalesce(F.sum("answered"), F.lit(0))
+    return (
+        pairs.join(per_order, "order_id", "left")
         .groupBy("seller_id")
         .agg(
-            F.count(F.lit(1)).alias("review_count"),
-            F.count("lag").alias("answered_count"),
-            round_ratio(F.sum("lag"), F.count("lag"), 1).alias("avg_answer_days"),
+            lines.alias("line_count"),
+            round_ratio(late_lines * F.lit(100), lines, 1).alias("pct_delayed"),
+            F.coalesce(F.sum("reviews"), F.lit(0)).alias("review_count"),
+            answered.alias("answered_count"),
+            round_ratio(F.sum("lag_sum"), F.sum("answered"), 1).alias("avg_answer_days"),
         )
     )
-    return rates.join(answered, "seller_id", "left").select(
-        "seller_id",
-        "line_count",
-        "pct_delayed",
-        F.coalesce("review_count", F.lit(0)).cast("bigint").alias("review_count"),
-        F.coalesce("answered_count", F.lit(0)).cast("bigint").alias("answered_count"),
-        "avg_answer_days",
-    )
 
 
 REVIEW_ANSWER_LAG_BY_SELLER_SQL = (

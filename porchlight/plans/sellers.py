@@ -358,9 +358,10 @@ def seller_late_rate_shrunk(spark: SparkSession, root: str) -> DataFrame:
         F.var_pop(rate).alias("spread"),
         F.avg(F.lit(1.0) / F.col("row_count")).alias("inv_n"),
     )
-    # One scalar subquery carries the three fitted moments.
-    prior = fit.select(F.struct("mu", "spread", "inv_n")).scalar()
-    mu, spread, inv_n = prior["mu"], prior["spread"], prior["inv_n"]
+    # One scalar subquery carries the three fitted moments; it is placed in a column
+    # once so the expressions below refer to that column, not to copies of the subquery.
+    per_seller = per_seller.withColumn("_prior", fit.select(F.struct("mu", "spread", "inv_n")).scalar())
+    mu, spread, inv_n = F.col("_prior.mu"), F.col("_prior.spread"), F.col("_prior.inv_n")
     between = spread - mu * (F.lit(1.0) - mu) * inv_n
     # Prior strength alpha + beta; NULL means "no spread beyond noise": shrink fully.
     strength = F.when(between > 0, mu * (F.lit(1.0) - mu) / between - F.lit(1.0))

@@ -216,14 +216,27 @@ def geo_level_divergence(spark: SparkSession, root: str) -> DataFrame:
     of their city means; zip: mean over cities of the variance of their zip
     means. The level with the largest value is where delivery diverges most.
     """
+    # Zip-level sums and counts are built once; city and state means are rolled up
+    # from them (a mean is the sum over its zips' sums over the sum of their counts),
+    # so the review rows are joined and scanned once for all three levels.
     rows = review_geo_rows(MarketData(spark, root))
-    delta = {"m": "delivery_delta"}
-    state = group_means(rows, ["customer_state"], delta)
-    city = group_means(rows, ["customer_state", "customer_city"], delta)
-    zips = group_means(rows, BUYER_GEO, delta)
-    by_state = variance_of_means(state, [], {"v": "m"})
-    by_city = variance_of_means(city, ["customer_state"], {"v": "m"}).agg(F.avg("v").alias("v"))
-    by_zip = variance_of_means(zips, ["customer_state", "customer_city"], {"v": "m"}).agg(F.avg("v").alias("v"))
+    zips = rows.groupBy(*BUYER_GEO).agg(
+        F.sum("delivery_delta").alias("s"), F.count("delivery_delta").alias("n")
+    )
+
+    def level_means(keys: list[str]) -> DataFrame:
+        summed = zips.groupBy(*keys).agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
+        return summed.select(*keys, F.try_divide(F.col("s").cast("double"), F.col("n")).alias("m"))
+
+    by_state = variance_of_means(level_means(["customer_state"]), [], {"v": "m"})
+    by_city = variance_of_means(level_means(["customer_state", "customer_city"]), ["customer_state"], {"v": "m"}).agg(
+        F.avg("v").alias("v")
+    )
+    by_zip = variance_of_means(
+        zips.select(*BUYER_GEO, F.try_divide(F.col("s").cast("double"), F.col("n")).alias("m")),
+        ["customer_state", "customer_city"],
+        {"v": "m"},
+    ).agg(F.avg("v").alias("v"))
     parts = [
         df.select(F.lit(name).alias("level"), F.col("v").alias("avg_var_delivery_delta"))
         for name, df in (("state", by_state), ("city", by_city), ("zip", by_zip))

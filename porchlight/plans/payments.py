@@ -92,7 +92,7 @@ def payment_method_control(spark: SparkSession, root: str) -> DataFrame:
 
     Slow manual payment methods delay approval; splitting the correlations by
     type shows whether the delivery-score link holds within each method.
-    Distinct (order, type) pairs carry the lag; review rows carry the r values.
+    Distinct reviewed (order, type) pairs carry the lag; review rows carry the r values.
     """
     data = MarketData(spark, root)
     pairs = data.table("order_payments").select("order_id", "payment_type").distinct()
@@ -100,16 +100,20 @@ def payment_method_control(spark: SparkSession, root: str) -> DataFrame:
         "order_id", *METRIC_COLUMNS, day_diff(APPROVED, PURCHASED).alias("approval_lag")
     )
     reviews = data.table("order_reviews").select("order_id", "review_score")
-    reviewed_pairs = pairs.join(metrics, "order_id").join(reviews.select("order_id").distinct(), "order_id")
-    by_pair = reviewed_pairs.groupBy("payment_type").agg(
-        F.count(F.lit(1)).alias("order_count"),
-        round_ratio(F.sum("approval_lag"), F.count("approval_lag"), 1).alias("avg_approval_lag_days"),
-    )
-    by_review = (
-        pairs.join(metrics, "order_id")
-        .join(reviews, "order_id")
+    # One row per (pair, review); both results come from these rows, so the joins run once.
+    rows = pairs.join(metrics, "order_id").join(reviews, "order_id")
+    # Grouping by (type, order) keeps the join's order_id partitioning: no extra shuffle.
+    by_pair = (
+        rows.groupBy("payment_type", "order_id")
+        .agg(F.max("approval_lag").alias("approval_lag"))
         .groupBy("payment_type")
-        .agg(*[pearson_r(m, "review_score").alias(f"corr_{m}") for m in METRIC_COLUMNS])
+        .agg(
+            F.count(F.lit(1)).alias("order_count"),
+            round_ratio(F.sum("approval_lag"), F.count("approval_lag"), 1).alias("avg_approval_lag_days"),
+        )
+    )
+    by_review = rows.groupBy("payment_type").agg(
+        *[pearson_r(m, "review_score").alias(f"corr_{m}") for m in METRIC_COLUMNS]
     )
     return by_pair.join(by_review, "payment_type").select(
         "payment_type", "order_count", "avg_approval_lag_days", *[f"corr_{m}" for m in METRIC_COLUMNS]

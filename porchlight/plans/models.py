@@ -78,7 +78,10 @@ def low_score_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def smoothed_rate(train: DataFrame, keys: list[str], label: str, prior, weight: float, name: str) -> DataFrame:
-    """Per group of ``keys``: the label rate on training rows, shrunk toward ``prior`` by ``weight`` rows."""
+    """Per group of ``keys``: the label rate on training rows, shrunk toward ``prior`` by ``weight`` rows.
+
+    ``prior`` is a column or an aggregate expression evaluated within the aggregation.
+    """
     return train.groupBy(*keys).agg(
         ((F.sum(label) + F.lit(weight) * prior) / (F.count(F.lit(1)) + F.lit(weight))).alias(name)
     )
@@ -108,15 +111,19 @@ def late_delivery_scores(spark: SparkSession, root: str, smoothing: float = 20.0
             "customer_state": F.coalesce("customer_state", F.lit("unknown")),
         }
     )
-    train = rows.where(~holdout_flag("order_id") & F.col("is_late").isNotNull())
-    prior = train.select(F.avg("is_late")).scalar()
+    is_train = ~holdout_flag("order_id") & F.col("is_late").isNotNull()
+    # The training late rate is one scalar subquery held in one column, so its uses below
+    # refer to that column instead of each copying the subquery.
+    rows = rows.withColumn("_prior", rows.where(is_train).select(F.avg("is_late")).scalar())
+    train = rows.where(is_train)
     for keys, name in (
         (["main_seller"], "seller_late_rate"),
         (["seller_state", "customer_state"], "route_late_rate"),
         (["customer_state"], "state_late_rate"),
     ):
-        rates = smoothed_rate(train, keys, "is_late", prior, smoothing, name)
-        rows = rows.join(rates, keys, "left").withColumn(name, F.coalesce(F.col(name), prior))
+        rates = smoothed_rate(train, keys, "is_late", F.any_value("_prior"), smoothing, name)
+        rows = rows.join(rates, keys, "left").withColumn(name, F.coalesce(F.col(name), F.col("_prior")))
+    rows = rows.drop("_prior")
     numeric = [
         "approval_days", "dispatch_days", "promised_days", "slack_at_handoff", "line_count", "seller_count",
         "items_value", "freight_value", "cross_state", "seller_late_rate", "route_late_rate", "state_late_rate",

@@ -133,6 +133,59 @@ FROM persons GROUP BY 1"""
 )
 
 
+def repeat_after_late_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """``repeat_buyer_after_late`` split by the buyer state of each person's first order.
+
+    Shows whether the repeat business lost after a late first delivery is
+    lost everywhere or in a few regions. The first order is the earliest
+    purchase (ties by order_id, then state); a missing buyer state is its
+    own group.
+    """
+    data = MarketData(spark, root)
+    orders = data.metrics().where(F.col("order_purchase_timestamp").isNotNull())
+    first_key = F.struct("order_purchase_timestamp", "order_id", F.coalesce("customer_state", F.lit("")))
+    persons = (
+        orders.select("order_id", "customer_id", "order_purchase_timestamp", "delivery_delta")
+        .join(data.table("buyers").select("customer_id", "customer_unique_id", "customer_state"), "customer_id")
+        .groupBy("customer_unique_id")
+        .agg(
+            F.min_by(F.struct("delivery_delta", "customer_state"), first_key).alias("first"),
+            F.count(F.lit(1)).alias("orders"),
+        )
+    )
+    first_class = (
+        F.when(F.col("first.delivery_delta") > 0, F.lit("late"))
+        .when(F.col("first.delivery_delta").isNotNull(), F.lit("on_time"))
+        .otherwise(F.lit("not_delivered"))
+    )
+    repeat = F.count_if(F.col("orders") > 1)
+    n = F.count(F.lit(1))
+    keys = [F.col("first.customer_state").alias("customer_state"), first_class.alias("first_order_class")]
+    return persons.groupBy(*keys).agg(
+        n.alias("person_count"),
+        repeat.alias("repeat_count"),
+        round_ratio(repeat * F.lit(100), n, 2).alias("pct_repeat"),
+    )
+
+
+REPEAT_AFTER_LATE_BY_STATE_SQL = (
+    METRICS_CTE_SQL
+    + f""", persons AS (
+    SELECT b.customer_unique_id,
+        arg_min_null({{'d': m.delivery_delta, 's': b.customer_state}},
+            (m.order_purchase_timestamp, m.order_id, coalesce(b.customer_state, ''))) AS first, count(*) AS orders
+    FROM metrics m JOIN buyers b USING (customer_id)
+    WHERE m.order_purchase_timestamp IS NOT NULL
+    GROUP BY b.customer_unique_id)
+SELECT first.s AS customer_state,
+    CASE WHEN first.d > 0 THEN 'late' WHEN first.d IS NOT NULL THEN 'on_time' ELSE 'not_delivered' END
+        AS first_order_class,
+    count(*) AS person_count, count(*) FILTER (WHERE orders > 1) AS repeat_count,
+    {rounded_sql('100 * count(*) FILTER (WHERE orders > 1)', 'count(*)', 2)} AS pct_repeat
+FROM persons GROUP BY 1, 2"""
+)
+
+
 def review_answer_lag_by_seller(spark: SparkSession, root: str) -> DataFrame:
     """Per seller: line count and late rate next to its reviews, answered reviews and mean answer days.
 

@@ -191,7 +191,8 @@ def stream_overdue_alerts(
     reports = open_facts(stream).groupBy("order_id").applyInPandasWithState(
         track_open, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
-    run_to_end(reports.writeStream.outputMode("append").foreachBatch(alert_epoch(open_table, newest, f"{out}/alerts", compact_every)), checkpoint)
+    handle = alert_epoch(open_table, newest, f"{out}/alerts", compact_every)
+    run_to_end(reports.writeStream.outputMode("append").foreachBatch(handle), checkpoint)
     return current_overdue(open_table, newest)
 
 

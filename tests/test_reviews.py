@@ -9,6 +9,7 @@ CASES = [
     (R.comment_rate_by_delivery_bucket, R.COMMENT_RATE_BY_DELIVERY_BUCKET_SQL),
     (R.review_answer_lag, R.REVIEW_ANSWER_LAG_SQL),
     (R.repeat_buyer_after_late, R.REPEAT_BUYER_AFTER_LATE_SQL),
+    (R.repeat_after_late_by_state, R.REPEAT_AFTER_LATE_BY_STATE_SQL),
     (R.review_answer_lag_by_seller, R.REVIEW_ANSWER_LAG_BY_SELLER_SQL),
 ]
 

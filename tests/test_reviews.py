@@ -18,3 +18,47 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, job, sql, root_name):
     compare_with_sql(spark, job, sql, root_name)
+
+
+def _write_orders_and_buyers(spark, root, orders, buyers):
+    import datetime as dt
+
+    cols = (
+        "order_id string, customer_id string, order_status string, order_purchase_timestamp string, "
+        "order_approved_at string, order_delivered_carrier_date string, order_delivered_customer_date string, "
+        "order_estimated_delivery_date string, exported_at timestamp_ntz"
+    )
+    exported = dt.datetime(2018, 6, 1)
+    rows = [(o, c, s, p, p, p, d, e, exported - dt.timedelta(days=age)) for o, c, s, p, d, e, age in orders]
+    spark.createDataFrame(rows, cols).write.parquet(f"{root}/shop_orders.parquet")
+    spark.createDataFrame(buyers, "customer_id string, customer_unique_id string, customer_state string").write.parquet(
+        f"{root}/buyers.parquet"
+    )
+
+
+def test_first_order_outcome_and_repeat_on_built_rows(spark, scratch):
+    # Made-up orders: a late first order, a purchase-time tie broken by order_id, an undelivered
+    # first order with no buyer state, a repeated export row, a stale export and a malformed time.
+    orders = [
+        ("o1", "c1", "delivered", "2018-01-01 10:00:00", "2018-01-12 09:00:00", "2018-01-10 00:00:00", 0),
+        ("o1", "c1", "delivered", "2018-01-01 10:00:00", "2018-01-12 09:00:00", "2018-01-10 00:00:00", 0),
+        ("o2", "c2", "delivered", "2018-02-01 10:00:00", "2018-02-05 09:00:00", "2018-02-10 00:00:00", 0),
+        ("o3", "c3", "shipped", "2018-01-05 10:00:00", None, "2018-01-20 00:00:00", 30),
+        ("o3", "c3", "delivered", "2018-01-05 10:00:00", "2018-01-15 09:00:00", "2018-01-20 00:00:00", 0),
+        ("o4", "c4", "shipped", "2018-03-01 10:00:00", "", "2018-03-20 00:00:00", 0),
+        ("o5", "c5", "delivered", "2018-04-01 10:00:00", "2018-04-25 09:00:00", "2018-04-20 00:00:00", 0),
+        ("o6", "c6", "delivered", "2018-04-01 10:00:00", "2018-04-10 09:00:00", "2018-04-20 00:00:00", 0),
+        ("o7", "c7", "delivered", "2018-02-30 10:00:00", "2018-03-10 09:00:00", "2018-03-20 00:00:00", 0),
+    ]
+    buyers = [
+        ("c1", "p1", "SP"), ("c2", "p1", "RJ"), ("c3", "p2", "SP"), ("c4", "p3", None),
+        ("c5", "p4", "MG"), ("c6", "p4", "SP"), ("c7", "p5", "SP"),
+    ]
+    _write_orders_and_buyers(spark, scratch, orders, buyers)
+    overall = {r.first_order_class: (r.person_count, r.repeat_count, r.pct_repeat)
+               for r in R.repeat_buyer_after_late(spark, scratch).collect()}
+    assert overall == {"late": (2, 2, 100.0), "on_time": (1, 0, 0.0), "not_delivered": (1, 0, 0.0)}
+    by_state = {(r.customer_state, r.first_order_class): (r.person_count, r.repeat_count)
+                for r in R.repeat_after_late_by_state(spark, scratch).collect()}
+    assert by_state == {("SP", "late"): (1, 1), ("MG", "late"): (1, 1), ("SP", "on_time"): (1, 0),
+                        (None, "not_delivered"): (1, 0)}

@@ -91,3 +91,38 @@ def test_seller_means_at_order_grain(spark):
         GROUP BY 1"""
     )
     assert_same_rows(got, duck(root).execute(sql).fetchall())
+
+
+def test_freight_share_counts_each_route_order_once(spark, scratch):
+    import datetime as dt
+
+    # Made-up orders: o1 has two sellers in one state and is late, o2 is undelivered, o3 has a line
+    # whose seller is missing from the sellers table.
+    cols = (
+        "order_id string, customer_id string, order_status string, order_purchase_timestamp string, "
+        "order_approved_at string, order_delivered_carrier_date string, order_delivered_customer_date string, "
+        "order_estimated_delivery_date string, exported_at timestamp_ntz"
+    )
+    t = dt.datetime(2018, 6, 1)
+    orders = [
+        ("o1", "c1", "delivered", "2018-01-01 10:00:00", None, None, "2018-01-12 09:00:00", "2018-01-10 00:00:00", t),
+        ("o2", "c2", "shipped", "2018-01-02 10:00:00", None, None, None, "2018-01-20 00:00:00", t),
+        ("o3", "c1", "delivered", "2018-01-03 10:00:00", None, None, "2018-01-05 09:00:00", "2018-01-20 00:00:00", t),
+    ]
+    lines = [
+        ("o1", 1, "s1", 10.0, 2.0), ("o1", 2, "s2", 30.0, 6.0), ("o2", 1, "s1", 50.0, 0.0),
+        ("o3", 1, "s1", 20.0, 4.0), ("o3", 2, "s9", 99.0, 99.0),
+    ]
+    spark.createDataFrame(orders, cols).write.parquet(f"{scratch}/shop_orders.parquet")
+    spark.createDataFrame(
+        lines, "order_id string, order_item_id int, seller_id string, price double, freight_value double"
+    ).write.parquet(f"{scratch}/order_lines.parquet")
+    spark.createDataFrame([("s1", "SP"), ("s2", "SP")], "seller_id string, seller_state string").write.parquet(
+        f"{scratch}/merchants.parquet"
+    )
+    spark.createDataFrame([("c1", "RJ"), ("c2", "RJ")], "customer_id string, customer_state string").write.parquet(
+        f"{scratch}/buyers.parquet"
+    )
+    got = spark_rows(G.freight_share_by_route(spark, scratch))
+    # Orders o1, o2, o3 on SP -> RJ; one late (o1); price 110, freight 12.
+    assert got == [("SP", "RJ", 3, 4, 110.0, 12.0, round(1200 / 122, 2), round(100 / 3, 1))]

@@ -27,11 +27,21 @@ _WIDTH = 12
 
 
 class SnapshotTable:
-    def __init__(self, spark: SparkSession, path: str, key: str = "order_id", version: str = "exported_at"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: str = "order_id",
+        version: str = "exported_at",
+        cluster_by: str | None = None,
+    ):
+        """``cluster_by`` names a column each compacted base file is sorted by, so
+        range filters on it skip row groups by their min/max statistics."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
         self.version = version
+        self.cluster_by = cluster_by
 
     def _numbers(self, sub: str, prefix: str) -> list[int]:
         return sorted(
@@ -95,6 +105,9 @@ class SnapshotTable:
         version = versions[-1] + 1 if versions else 0
         target = f"{self.path}/base/v={version:0{_WIDTH}d}"
         current = self.read()
+        if self.cluster_by:
+            # A sort within each partition: no shuffle beyond the merge's own.
+            current = current.sortWithinPartitions(self.cluster_by)
         write_table(current, f"{target}/rows")
         ids = self.spark.createDataFrame([(b,) for b in batches], "batch bigint")
         write_table(ids, f"{target}/batches")

@@ -185,7 +185,7 @@ def stream_overdue_alerts(
     ``<out>/newest`` the newest export time per epoch, and ``<out>/alerts``
     the once-per-order alert log.
     """
-    open_table = SnapshotTable(spark, f"{out}/open", key="order_id", version="version")
+    open_table = SnapshotTable(spark, f"{out}/open", key="order_id", version="version", cluster_by="promised_day")
     newest = EpochTable(spark, f"{out}/newest")
     stream = parquet_stream(spark, source, ORDER_EXPORT_SCHEMA, max_files_per_trigger)
     reports = open_facts(stream).groupBy("order_id").applyInPandasWithState(

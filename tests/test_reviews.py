@@ -62,3 +62,35 @@ def test_first_order_outcome_and_repeat_on_built_rows(spark, scratch):
                 for r in R.repeat_after_late_by_state(spark, scratch).collect()}
     assert by_state == {("SP", "late"): (1, 1), ("MG", "late"): (1, 1), ("SP", "on_time"): (1, 0),
                         (None, "not_delivered"): (1, 0)}
+
+
+def test_answer_lag_per_seller_on_built_rows(spark, scratch):
+    # Made-up rows: o1 has lines of s1 and s2 and two reviews (one answered after 3 days, one with a
+    # malformed answer time); o2 is s1's late order with a same-day answer; s3 has no review.
+    orders = [
+        ("o1", "c1", "delivered", "2018-01-01 10:00:00", "2018-01-08 09:00:00", "2018-01-10 00:00:00", 0),
+        ("o2", "c2", "delivered", "2018-01-02 10:00:00", "2018-01-15 09:00:00", "2018-01-10 00:00:00", 0),
+        ("o3", "c3", "shipped", "2018-01-03 10:00:00", None, "2018-01-20 00:00:00", 0),
+    ]
+    _write_orders_and_buyers(spark, scratch, orders, [("c1", "p1", "SP")])
+    lines = [("o1", 1, "s1"), ("o1", 2, "s1"), ("o1", 3, "s2"), ("o2", 1, "s1"), ("o3", 1, "s3")]
+    spark.createDataFrame(lines, "order_id string, order_item_id int, seller_id string").write.parquet(
+        f"{scratch}/order_lines.parquet"
+    )
+    reviews = [
+        ("r1", "o1", 5, "2018-01-09 00:00:00", "2018-01-12 08:00:00"),
+        ("r2", "o1", 4, "2018-01-09 00:00:00", "2018-01-12T08:00:00"),
+        ("r3", "o2", 1, "2018-01-16 00:00:00", "2018-01-16 20:00:00"),
+    ]
+    spark.createDataFrame(
+        reviews,
+        "review_id string, order_id string, review_score int, review_creation_date string, "
+        "review_answer_timestamp string",
+    ).write.parquet(f"{scratch}/order_reviews.parquet")
+    got = {r.seller_id: tuple(r)[1:] for r in R.review_answer_lag_by_seller(spark, scratch).collect()}
+    assert got == {
+        # 3 lines, 1 late (o2); reviews r1, r2 of o1 once each, plus r3; lags 3 and 0.
+        "s1": (3, 33.3, 3, 2, 1.5),
+        "s2": (1, 0.0, 2, 1, 3.0),
+        "s3": (1, 0.0, 0, 0, None),
+    }

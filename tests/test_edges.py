@@ -155,6 +155,13 @@ def test_positions_over_a_long_tie_run_match_a_sort(spark):
     assert got == expected
 
 
+def test_positions_put_null_metrics_last_and_keep_repeated_rows(spark):
+    rows = [("a", None), ("b", 5.0), ("c", None), ("d", 5.0), ("d", 5.0), ("e", 7.5)]
+    df = spark.createDataFrame(rows, "seller_id string, pct_delayed double").repartition(3)
+    got = sorted((r.p, r.seller_id) for r in descending_position(df, "pct_delayed", "seller_id", "p").collect())
+    assert got == [(1, "e"), (2, "b"), (3, "d"), (4, "d"), (5, "a"), (6, "c")]
+
+
 def test_trailing_window_counts_thirty_days(spark):
     import datetime as dt
 

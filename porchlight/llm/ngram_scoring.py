@@ -7,7 +7,7 @@ expectation-maximisation on held-out counts: each token is taken out of the
 counts before they predict it.
 
 Counts never pass through one place. Documents are packed into slices of
-about two million tokens. Each slice asks every part of the hash space once
+about a million tokens. Each slice asks every part of the hash space once
 for the counts of its distinct words and pairs; a part sums what all slices
 hold and answers each. Requests and answers are packed arrays, so the shuffle
 holds distinct pairs of slices and not tokens.
@@ -28,9 +28,9 @@ from porchlight.llm.quality_rules import words
 from porchlight.llm.tables import column, store, text_or_empty
 from porchlight.sources.tables import read_table
 
-SLICE_TOKENS = 2_000_000
+SLICE_TOKENS = 1_000_000
 # Distinct words and pairs that one part of the hash space gets at most, about.
-PART_KEYS = 4_000_000
+PART_KEYS = 2_000_000
 # Pairs are counted under 48-bit hashes: of a trillion pairs, one in 300 would share its count.
 PAIR_BYTES = 6
 # The weights are learned on one slice in so many.

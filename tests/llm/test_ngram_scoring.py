@@ -29,7 +29,7 @@ def rows():
     return [(i, t) for i, t in enumerate(odd + [chain_text(r, r.randrange(5, 200)) for _ in range(400)])] + [(None, "w1 w2"), (7, "again"), (7, "again")]
 
 
-@pytest.mark.parametrize("slice_tokens, part_keys", [(2_000_000, 4_000_000), (3_000, 5_000)])
+@pytest.mark.parametrize("slice_tokens, part_keys", [(1_000_000, 2_000_000), (3_000, 5_000)])
 def test_counts_and_held_out_accuracy(spark, rows, slice_tokens, part_keys):
     df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     got = ngram_scoring.score_texts(df, F.col("doc_id") % 5 != 0, slice_tokens=slice_tokens, part_keys=part_keys).collect()

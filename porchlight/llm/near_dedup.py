@@ -151,7 +151,7 @@ def links_in_chunk(chunk: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array([x for x, _ in linked], pa.int64()), "b": pa.array([x for _, x in linked], pa.int64())})
 
 
-def compare(members: DataFrame, sizes: DataFrame, shingle_sets: DataFrame, n_rows: int, salt: int) -> DataFrame:
+def compare(members: DataFrame, shingle_sets: DataFrame, n_rows: int, salt: int) -> DataFrame:
     """Links between members (``bucket``, ``row``) of the same bucket.
 
     Buckets of up to CHUNK texts are compared whole. Larger ones are dealt
@@ -159,7 +159,7 @@ def compare(members: DataFrame, sizes: DataFrame, shingle_sets: DataFrame, n_row
     of them, go to every chunk and connect them.
     """
     n_chunks = F.ceil(F.col("size") / (CHUNK - SHARED)).cast("int")
-    dealt = join_groups(members, sizes.select("bucket", "size"), "bucket", "size", n_rows).withColumn("order", F.xxhash64("row", F.lit(salt)))
+    dealt = join_groups(members, count_members(members), "bucket", "size", BANDS * n_rows).withColumn("order", F.xxhash64("row", F.lit(salt)))
     shared = (F.col("order") / 2.0**64 + 0.5) < SHARED / F.col("size")
     chunks = (
         F.when(F.col("size") <= CHUNK, F.array(F.lit(0)))
@@ -171,41 +171,47 @@ def compare(members: DataFrame, sizes: DataFrame, shingle_sets: DataFrame, n_row
 
 
 def small_enough(ids: DataFrame) -> DataFrame:
-    """``ids`` (one long column) marked for broadcast if it is short enough."""
+    """``ids`` (one or two long columns) marked for broadcast if it is short enough."""
     return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
 
 
-def near_copies(rows: DataFrame, text: str) -> DataFrame:
+def count_members(members: DataFrame) -> DataFrame:
+    return members.groupBy("bucket").agg(F.count("*").alias("size"))
+
+
+def near_copies(made: DataFrame) -> DataFrame:
     """(``row``, ``label``): rows of one class of near-copies have the same label, a row of the class.
 
-    ``rows`` has a unique long ``row`` that never changes. Rows with the same
-    words are copies; of those only the first is compared. Groups too large
-    for one task are dealt anew until no deal connects more classes.
+    ``made`` has stored sketches of rows with a unique long ``row``. Rows with
+    the same words are copies; of those only the first is compared. Of the
+    groups too large for one task, a text first joins only its largest. Then
+    all groups that still hold several classes are dealt anew until no deal
+    connects more of them.
     """
-    made = store(sketches(rows.select("row", text), text), "sketches")
     n_rows = made.count()
     firsts = store(made.groupBy("digest").agg(F.min("row").alias("first"), F.count("*").alias("size")), "copies")
-    banded = made.select("row", "bands").join(firsts.select(F.col("first").alias("row")), "row")
-    banded = banded.select("row", F.explode("bands").alias("bucket"))
+    banded = made.select("row", "bands").join(firsts.select(F.col("first").alias("row")), "row").select("row", F.explode("bands").alias("bucket"))
     # Several bands often gather the same texts; one of them is enough.
-    sizes = banded.groupBy("bucket").agg(F.count("*").alias("size"), F.sum(F.xxhash64("row").cast("decimal(20,0)")).alias("texts"))
-    sizes = store(sizes.where("size > 1").groupBy("size", "texts").agg(F.min("bucket").alias("bucket")), "buckets")
-    members = store(join_groups(banded, sizes.select("bucket", "size"), "bucket", "size", BANDS * n_rows).select("bucket", "row"), "members")
+    sizes = banded.groupBy("bucket").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("row")).alias("texts"))
+    sizes = store(sizes.where("size > 1").groupBy("size", "texts").agg(F.min("bucket").alias("bucket")).select("bucket", "size"), "buckets")
+    members = store(banded.join(small_enough(sizes), "bucket"), "members")
     candidates = small_enough(members.select("row").distinct())
     sets = store(made.select("row", "shingles").join(candidates, "row", "left_semi"), "candidates")
 
-    links = store(compare(members, sizes, sets, n_rows, 0), "links")
+    large = members.where(F.col("size") > CHUNK)
+    largest = large.groupBy("row").agg(F.max(F.struct("size", "bucket"))["bucket"].alias("bucket"))
+    first_deal = members.where(F.col("size") <= CHUNK).select("bucket", "row").unionByName(largest.select("bucket", "row"))
+    links = store(compare(first_deal, sets, n_rows, 0), "links")
     labels = connected_components(links)
-    large = sizes.where(F.col("size") > CHUNK)
-    salt, classes = 0, -1
+    large, salt, classes = large.select("bucket", "row"), 0, -1
     while (left := labels.select("label").distinct().count()) != classes:
         salt, classes = salt + 1, left
-        within = members.join(F.broadcast(large.select("bucket")), "bucket", "left_semi").join(labels.withColumnRenamed("id", "row"), "row", "left")
-        split = within.groupBy("bucket").agg(F.min(F.coalesce("label", "row")).alias("low"), F.max(F.coalesce("label", "row")).alias("high"))
-        large = store(large.join(split.where("low < high").select("bucket"), "bucket"), "buckets")
+        label = F.coalesce("label", "row")
+        spread = large.join(labels.withColumnRenamed("id", "row"), "row", "left").groupBy("bucket").agg(F.min(label).alias("low"), F.max(label).alias("high"))
+        large = store(large.join(small_enough(spread.where("low < high").select("bucket")), "bucket", "left_semi"), "members")
         if not large.take(1):
             break
-        links = store(links.unionByName(compare(members.join(large.select("bucket"), "bucket", "left_semi"), large, sets, n_rows, salt)), "links")
+        links = store(links.unionByName(compare(large, sets, n_rows, salt)), "links")
         labels = connected_components(links)
 
     classed = firsts.join(labels.withColumnRenamed("id", "first"), "first", "left")
@@ -220,11 +226,12 @@ def mark_near_copies(df: DataFrame, doc_id: str = "doc_id", text: str = "text")
     NULL and empty texts are copies of each other.
     """
     rows = df.select(column(doc_id).alias("doc_id"), column(text).alias("text")).withColumn("row", F.monotonically_increasing_id())
-    return _marked(store(rows, "texts"))
+    return _marked(rows)
 
 
 def _marked(rows: DataFrame) -> DataFrame:
-    labelled = store(rows.select("row", "doc_id").join(near_copies(rows, "text"), "row"), "classes")
+    made = store(sketches(rows, "text"), "sketches")
+    labelled = store(made.select("row", "doc_id").join(near_copies(made), "row"), "classes")
     first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row")).alias("first")
     classes = labelled.groupBy("label").agg(first, F.count("*").alias("size"))
     return join_groups(labelled, classes, "label", "size", labelled.count()).select(

@@ -179,11 +179,13 @@ def count_members(members: DataFrame) -> DataFrame:
     return members.groupBy("bucket").agg(F.count("*").alias("size"))
 
 
-def near_copies(made: DataFrame) -> DataFrame:
+def near_copies(rows: DataFrame, made: DataFrame) -> DataFrame:
     """(``row``, ``label``): rows of one class of near-copies have the same label, a row of the class.
 
-    ``made`` has stored sketches of rows with a unique long ``row``. Rows with
-    the same words are copies; of those only the first is compared. Of the
+    ``made`` has stored digests and bands of ``rows``, which have a unique
+    long ``row`` and a ``text``. Shingles are made again for the few rows that
+    share a band. Rows with the same words are copies; of those only the first
+    is compared. Of the
     groups too large for one task, a text first joins only its largest. Then
     all groups that still hold several classes are dealt anew until no deal
     connects more of them.
@@ -196,7 +198,7 @@ def near_copies(made: DataFrame) -> DataFrame:
     sizes = store(sizes.where("size > 1").groupBy("size", "texts").agg(F.min("bucket").alias("bucket")).select("bucket", "size"), "buckets")
     members = store(banded.join(small_enough(sizes), "bucket"), "members")
     candidates = small_enough(members.select("row").distinct())
-    sets = store(made.select("row", "shingles").join(candidates, "row", "left_semi"), "candidates")
+    sets = store(sketches(rows.select("row", "text").join(candidates, "row", "left_semi"), "text").select("row", "shingles"), "candidates")
 
     large = members.where(F.col("size") > CHUNK)
     largest = large.groupBy("row").agg(F.max(F.struct("size", "bucket"))["bucket"].alias("bucket"))
@@ -223,15 +225,16 @@ def mark_near_copies(df: DataFrame, doc_id: str = "doc_id", text: str = "text")
     """Per row its id, its class (the smallest id in it), the class's size and whether the row stays.
 
     One row of each class stays, the one with the smallest id (NULL ids last).
-    NULL and empty texts are copies of each other.
+    NULL and empty texts are copies of each other. ``df`` is read twice and
+    must give its rows in the same order both times, as stored tables do.
     """
     rows = df.select(column(doc_id).alias("doc_id"), column(text).alias("text")).withColumn("row", F.monotonically_increasing_id())
     return _marked(rows)
 
 
 def _marked(rows: DataFrame) -> DataFrame:
-    made = store(sketches(rows, "text"), "sketches")
-    labelled = store(made.select("row", "doc_id").join(near_copies(made), "row"), "classes")
+    made = store(sketches(rows, "text").drop("shingles"), "sketches")
+    labelled = store(made.select("row", "doc_id").join(near_copies(rows, made), "row"), "classes")
     first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row")).alias("first")
     classes = labelled.groupBy("label").agg(first, F.count("*").alias("size"))
     return join_groups(labelled, classes, "label", "size", labelled.count()).select(

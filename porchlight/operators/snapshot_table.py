@@ -2,13 +2,14 @@
 
 The table is a folder holding a compacted base and committed change batches:
 
-    <path>/changes/batch=<n>/     one committed batch, reduced to its latest row per key
+    <path>/changes/batch=<id>/    one committed batch, reduced to its latest row per key
     <path>/base/v=<k>/rows/       latest row per key over the batches listed beside it
-    <path>/base/v=<k>/batches/    the batch numbers folded into that base (written last)
+    <path>/base/v=<k>/batches/    the batch ids folded into that base (written last)
 
-Each batch is committed by an all-or-nothing table write under its batch
-number, so re-running a batch that already committed changes nothing, and
-a run stopped part-way leaves either the whole batch or none of it. Reading
+Each batch is committed by an all-or-nothing table write under its id. A
+batch without an id gets a new one and is always merged, which changes
+nothing if its rows are known; only a stream, whose ids name its query and
+epoch, skips a batch that it has committed before. A run stopped part-way leaves either the whole batch or none of it. Reading
 merges the newest base with later batches, keeping per key the row with the
 greatest version; because that merge is order-independent, batches may
 arrive in any order and late rows never replace newer ones.
@@ -16,12 +17,13 @@ arrive in any order and late rows never replace newer ones.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from porchlight.operators.orders import latest_per_key
-from porchlight.sources.sink import list_children, write_table
+from porchlight.sources.sink import list_children, path_exists, write_table
 
 _WIDTH = 12
 
@@ -50,19 +52,24 @@ class SnapshotTable:
             if name.startswith(prefix + "=")
         )
 
-    def committed_batches(self) -> list[int]:
-        return self._numbers("changes", "batch")
+    def committed_batches(self) -> list[str]:
+        return [n.split("=", 1)[1] for n in list_children(self.spark, f"{self.path}/changes") if n.startswith("batch=")]
 
-    def upsert(self, batch: DataFrame, batch_id: int) -> bool:
-        """Commit one batch; returns False when this batch number was already committed."""
-        if batch_id in self.committed_batches():
+    def _changes(self, batch_id: int | str) -> str:
+        name = f"{batch_id:0{_WIDTH}d}" if isinstance(batch_id, int) else batch_id
+        return f"{self.path}/changes/batch={name}"
+
+    def upsert(self, batch: DataFrame, batch_id: int | str | None = None) -> bool:
+        """Merge one batch; returns False when a batch of this id was already committed."""
+        target = self._changes(uuid.uuid4().hex if batch_id is None else batch_id)
+        if path_exists(self.spark, target):
             return False
-        write_table(latest_per_key(batch, self.key, self.version), f"{self.path}/changes/batch={batch_id:0{_WIDTH}d}")
+        write_table(latest_per_key(batch, self.key, self.version), target)
         return True
 
-    def batch(self, batch_id: int) -> DataFrame:
+    def batch(self, batch_id: int | str) -> DataFrame:
         """The rows one committed batch added (latest row per key within it)."""
-        return self.spark.read.parquet(f"{self.path}/changes/batch={batch_id:0{_WIDTH}d}")
+        return self.spark.read.parquet(self._changes(batch_id))
 
     def _bases(self) -> list[int]:
         """Complete base versions (their batch list is written after their rows)."""
@@ -84,7 +91,7 @@ class SnapshotTable:
             # The batch list is metadata: one small row per committed batch.
             folded = {r[0] for r in self.spark.read.parquet(f"{base}/batches").collect()}
         parts += [
-            self.spark.read.parquet(f"{self.path}/changes/batch={b:0{_WIDTH}d}")
+            self.batch(b)
             for b in self.committed_batches()
             if b not in folded
         ]
@@ -109,6 +116,6 @@ class SnapshotTable:
             # A sort within each partition: no shuffle beyond the merge's own.
             current = current.sortWithinPartitions(self.cluster_by)
         write_table(current, f"{target}/rows")
-        ids = self.spark.createDataFrame([(b,) for b in batches], "batch bigint")
+        ids = self.spark.createDataFrame([(b,) for b in batches], "batch string")
         write_table(ids, f"{target}/batches")
         return version

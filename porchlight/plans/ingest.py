@@ -13,14 +13,14 @@ from porchlight.session import work_dir
 from porchlight.sources.sink import TableExistsError, write_table
 
 
-def order_snapshot_upsert(spark: SparkSession, root: str, table: str | None = None, batch_id: int = 0) -> DataFrame:
+def order_snapshot_upsert(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Merge the order exports into a persistent current-orders table and return it.
 
-    The exports are committed as one batch of the snapshot table at
-    ``table``; calling again with the same batch number changes nothing.
+    The exports become one more batch of the snapshot table at ``table``.
+    Merging the same exports again changes nothing; others add their orders.
     """
     snapshot = SnapshotTable(spark, table or work_dir(spark, "current_orders"))
-    snapshot.upsert(MarketData(spark, root).table("shop_orders"), batch_id)
+    snapshot.upsert(MarketData(spark, root).table("shop_orders"))
     return snapshot.read()
 
 

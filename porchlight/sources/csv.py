@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from porchlight.operators.conform import conform
 from porchlight.schema import MARKET_TYPES
-from porchlight.sources.sink import _hadoop_path, path_exists, write_table
+from porchlight.sources.sink import TableExistsError, _hadoop_path, path_exists, write_table
 
 CSV_SUFFIX = ".csv"
+SOURCES_TABLE = "csv_sources"
 
 
 def list_csv_files(spark: SparkSession, folder: str) -> dict[str, str]:
@@ -39,7 +40,8 @@ def list_csv_files(spark: SparkSession, folder: str) -> dict[str, str]:
 
 def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """A headed, double-quoted CSV export as all-text columns named by the header."""
-    return spark.read.csv(
+    # With column pruning, counts and reads of few columns would accept ragged records.
+    return spark.read.option("columnPruning", False).csv(
         path,
         header=True,
         inferSchema=False,
@@ -68,18 +70,38 @@ def scan_csv_directory(spark: SparkSession, folder: str, multiline: bool = True)
     return reduce(DataFrame.unionByName, parts)
 
 
+def _file_state(spark: SparkSession, path: str) -> tuple[str, int, int]:
+    p, fs = _hadoop_path(spark, path)
+    status = fs.getFileStatus(p)
+    return path, status.getLen(), status.getModificationTime()
+
+
 def load_csv_folder(
     spark: SparkSession, folder: str, target: str, types: dict[str, dict[str, str]] = MARKET_TYPES, multiline: bool = True
 ) -> DataFrame:
     """Load every export of ``folder`` into a typed Parquet table ``<target>/<name>``.
 
-    Tables already committed by an earlier, stopped run are kept as they
-    are, so a restart completes the missing ones without doubling rows.
+    ``<target>/csv_sources`` records path, size and time of each export before
+    the first table is written. A load of the same exports that was stopped is
+    completed without doubling rows. A finished load, or one of other exports,
+    is never touched: loading there again fails.
     Returns (table_name, row_count) read from the written tables.
     """
+    target = target.rstrip("/")
+    files = list_csv_files(spark, folder)
+    begun = f"{target}/{SOURCES_TABLE}"
+    sources = sorted(_file_state(spark, path) for path in files.values())
+    if path_exists(spark, begun):
+        same = sorted(map(tuple, spark.read.parquet(begun).collect())) == sources
+        if not same or all(path_exists(spark, f"{target}/{name}") for name in files):
+            raise TableExistsError(f"{target} holds {'these' if same else 'other'} exports already")
+    elif existing := [name for name in files if path_exists(spark, f"{target}/{name}")]:
+        raise TableExistsError(f"tables already exist in {target}: {', '.join(existing)}")
+    elif files:
+        write_table(spark.createDataFrame(sources, "path string, bytes long, modified long"), begun)
     parts = []
-    for name, path in list_csv_files(spark, folder).items():
-        out = f"{target.rstrip('/')}/{name}"
+    for name, path in files.items():
+        out = f"{target}/{name}"
         if not path_exists(spark, out):
             typed = conform(read_csv_text(spark, path, multiline), types.get(name, {}))
             write_table(typed, out)

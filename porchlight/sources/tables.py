@@ -22,26 +22,9 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-# Schemas already read from Parquet footers, per application and path. Jobs
-# read the same tables again and again; passing the known schema skips the
-# footer reads that schema inference costs on every call.
-_SCHEMAS: dict[tuple[str, str], object] = {}
-
-
-def read_table(spark: SparkSession, root: str, name: str, refresh: bool = False) -> DataFrame:
-    """One marketplace table stored as ``<root>/<name>.parquet``.
-
-    The schema is inferred on the first read of a path in an application and
-    reused afterwards; ``refresh=True`` infers it again (after a table's
-    columns changed).
-    """
-    path = table_path(root, name)
-    key = (spark.sparkContext.applicationId, path)
-    if refresh or key not in _SCHEMAS:
-        df = spark.read.parquet(path)
-        _SCHEMAS[key] = df.schema
-        return df
-    return spark.read.schema(_SCHEMAS[key]).parquet(path)
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One table stored as ``<root>/<name>.parquet``, with the columns it has now."""
+    return spark.read.parquet(table_path(root, name))
 
 
 def read_tables(spark: SparkSession, root: str, names=MARKET_TABLES) -> dict[str, DataFrame]:

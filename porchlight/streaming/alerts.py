@@ -29,7 +29,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from porchlight.operators.orders import DELIVERED, ESTIMATED, conform_order_times, latest_per_key
 from porchlight.operators.snapshot_table import SnapshotTable
 from porchlight.sources.sink import list_children, write_table
-from porchlight.streaming.common import ORDER_EXPORT_SCHEMA, EpochTable, parquet_stream, run_to_end
+from porchlight.streaming.common import ORDER_EXPORT_SCHEMA, EpochTable, parquet_stream, require_own_output, run_to_end
 
 ALERT_SCHEMA = "order_id string, customer_id string, order_status string, days_overdue bigint"
 CHANGE_SCHEMA = (
@@ -185,6 +185,7 @@ def stream_overdue_alerts(
     ``<out>/newest`` the newest export time per epoch, and ``<out>/alerts``
     the once-per-order alert log.
     """
+    require_own_output(spark, out, checkpoint)
     open_table = SnapshotTable(spark, f"{out}/open", key="order_id", version="version", cluster_by="promised_day")
     newest = EpochTable(spark, f"{out}/newest")
     stream = parquet_stream(spark, source, ORDER_EXPORT_SCHEMA, max_files_per_trigger)

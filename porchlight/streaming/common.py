@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -84,6 +86,17 @@ class EpochTable:
         return self.spark.read.parquet(self.location(epochs[-1]))
 
 
+def query_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the query of a checkpoint folder when it first started."""
+    return json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
+
+
+def require_own_output(spark: SparkSession, out: str, checkpoint: str) -> None:
+    """Refuse to start a query anew over the epochs of another, which it would take for its own."""
+    if list_children(spark, out) and not path_exists(spark, f"{checkpoint.rstrip('/')}/metadata"):
+        raise ValueError(f"{out} holds results of a query with another checkpoint than {checkpoint}")
+
+
 def run_to_end(writer, checkpoint: str):
     """Start a stream that processes everything available now, then stops; wait for it."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -22,7 +22,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from porchlight.operators.orders import conform_order_times, with_delivery_metrics
 from porchlight.plans.context import METRICS_CTE_SQL
-from porchlight.streaming.common import ORDER_EXPORT_SCHEMA, EpochTable, parquet_stream, run_to_end
+from porchlight.streaming.common import ORDER_EXPORT_SCHEMA, EpochTable, parquet_stream, require_own_output, run_to_end
 
 CHANGE_SCHEMA = "day int, d_orders long, d_delivered long, d_late long"
 STATE_SCHEMA = "version long, has_day int, day int, delivered int, late int"
@@ -101,6 +101,7 @@ def stream_daily_late_counts(
     spark: SparkSession, source: str, out: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Run the daily-count stream over every export file now in ``source``; return the counts."""
+    require_own_output(spark, out, checkpoint)
     table = EpochTable(spark, out)
     exports = parquet_stream(spark, source, ORDER_EXPORT_SCHEMA, max_files_per_trigger)
     changes = order_contributions(exports).groupBy("order_id").applyInPandasWithState(

@@ -5,19 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from porchlight.operators.snapshot_table import SnapshotTable
-from porchlight.streaming.common import ORDER_EXPORT_SCHEMA, parquet_stream, run_to_end
+from porchlight.streaming.common import ORDER_EXPORT_SCHEMA, parquet_stream, query_id, run_to_end
 
 
-def upsert_epoch(table: SnapshotTable, compact_every: int | None = None):
+def upsert_epoch(table: SnapshotTable, checkpoint: str, compact_every: int | None = None):
     """foreachBatch function committing each epoch as one snapshot batch (replays are no-ops).
 
+    Batches are named by the query that ``checkpoint`` belongs to and the
+    epoch, so a query with a new checkpoint never takes its epochs for old ones.
+
     Every ``compact_every`` epochs the committed batches are folded into a
     new base, so reading the table does not grow with the number of epochs.
     """
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         epoch = int(epoch_id)
-        committed = table.upsert(batch, epoch)
+        committed = table.upsert(batch, f"{query_id(table.spark, checkpoint)}-{epoch}")
         if committed and compact_every and (epoch + 1) % compact_every == 0:
             table.compact()
 
@@ -40,5 +43,5 @@ def ingest_order_stream(
     """
     snapshot = SnapshotTable(spark, table)
     stream = parquet_stream(spark, source, ORDER_EXPORT_SCHEMA, max_files_per_trigger)
-    run_to_end(stream.writeStream.foreachBatch(upsert_epoch(snapshot, compact_every)), checkpoint)
+    run_to_end(stream.writeStream.foreachBatch(upsert_epoch(snapshot, checkpoint, compact_every)), checkpoint)
     return snapshot

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from porchlight.functions.buckets import DELTA_BUCKETS, bucket_label
 from porchlight.functions.rounding import round_ratio
-from porchlight.streaming.common import REVIEW_SCHEMA, EpochTable, parquet_stream, run_to_end
+from porchlight.streaming.common import REVIEW_SCHEMA, EpochTable, parquet_stream, require_own_output, run_to_end
 
 BUCKET_SCHEMA = "delivery_delta_bucket string, order_count long, score_sum long, score_count long"
 
@@ -35,6 +35,7 @@ def stream_review_buckets(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Run the review stream over every file now in ``source`` against ``metrics`` (current orders)."""
+    require_own_output(spark, out, checkpoint)
     table = EpochTable(spark, out)
     reviews = parquet_stream(spark, source, REVIEW_SCHEMA, max_files_per_trigger).select("order_id", "review_score")
     joined = reviews.join(metrics.select("order_id", "delivery_delta"), "order_id")

@@ -1,6 +1,7 @@
 """Snapshot upserts, all-or-nothing table writes and strict time parsing."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,11 @@ from pyspark.sql import functions as F
 from porchlight.functions.times import day_diff, parse_time
 from porchlight.operators.snapshot_table import SnapshotTable
 from porchlight.plans import ingest, logistics
+from porchlight.sources import csv
 from porchlight.sources.sink import TableExistsError, write_table
+from porchlight.sources.tables import read_table
+from porchlight.streaming.daily import stream_daily_late_counts
+from porchlight.streaming.orders import ingest_order_stream
 from tests.conftest import assert_same_rows, spark_rows, table_root
 
 
@@ -53,6 +58,67 @@ def test_snapshot_job_is_idempotent(spark, scratch):
     assert_same_rows(spark_rows(a), spark_rows(logistics.order_snapshot(spark, root)))
 
 
+def test_second_folder_adds_its_orders(spark, scratch):
+    first, second = table_root("odd"), table_root("sf0.001")
+    ingest.order_snapshot_upsert(spark, first, table=f"{scratch}/c")
+    both = ingest.order_snapshot_upsert(spark, second, table=f"{scratch}/c")
+    want = {r[0] for root in (first, second) for r in logistics.order_snapshot(spark, root).select("order_id").collect()}
+    assert {r[0] for r in both.select("order_id").collect()} == want
+
+
+def test_new_checkpoint_on_an_existing_table_loses_no_order(spark, scratch):
+    want = set()
+    for i, name in enumerate(("odd", "sf0.001")):
+        exports = spark.read.parquet(f"{table_root(name)}/shop_orders.parquet")
+        exports.write.parquet(f"{scratch}/exports{i}")
+        table = ingest_order_stream(spark, f"{scratch}/exports{i}", f"{scratch}/orders", f"{scratch}/checkpoint{i}")
+        want |= {r[0] for r in exports.select("order_id").collect() if r[0] is not None}
+    assert {r[0] for r in table.read().select("order_id").collect() if r[0] is not None} == want
+
+
+def test_other_streams_refuse_a_new_checkpoint_on_existing_output(spark, scratch):
+    spark.range(1).write.parquet(f"{scratch}/out/epoch=000000000000")
+    with pytest.raises(ValueError, match="another checkpoint"):
+        stream_daily_late_counts(spark, f"{scratch}/exports", f"{scratch}/out", f"{scratch}/new")
+
+
+def test_rewritten_table_reads_with_its_new_columns(spark, scratch):
+    spark.range(3).write.parquet(f"{scratch}/t.parquet")
+    assert read_table(spark, scratch, "t").columns == ["id"]
+    spark.range(3).selectExpr("id as other").write.mode("overwrite").parquet(f"{scratch}/t.parquet")
+    assert [r["other"] for r in read_table(spark, scratch, "t").orderBy("other").collect()] == [0, 1, 2]
+
+
+def test_csv_load_resumes_only_its_own_unfinished_load(spark, scratch, monkeypatch):
+    for folder, value in (("one", 1), ("two", 2)):
+        os.makedirs(f"{scratch}/{folder}")
+        for name in ("a", "b"):
+            with open(f"{scratch}/{folder}/{name}.csv", "w") as f:
+                f.write(f'"x"\n"{value}"\n')
+
+    def stop_at_b(df, path, write=csv.write_table):
+        if path.endswith("/b"):
+            raise OSError("stopped")
+        return write(df, path)
+
+    with monkeypatch.context() as m, pytest.raises(OSError):
+        m.setattr(csv, "write_table", stop_at_b)
+        csv.load_csv_folder(spark, f"{scratch}/one", f"{scratch}/tables")
+    with pytest.raises(TableExistsError):
+        csv.load_csv_folder(spark, f"{scratch}/two", f"{scratch}/tables")
+    assert csv.load_csv_folder(spark, f"{scratch}/one", f"{scratch}/tables").count() == 2
+    with pytest.raises(TableExistsError):
+        csv.load_csv_folder(spark, f"{scratch}/one", f"{scratch}/tables")
+
+
+def test_ragged_records_fail_counts_of_splittable_files(spark, scratch):
+    # A deliberately ragged export, made up for the test.
+    with open(f"{scratch}/bad.csv", "w") as f:
+        f.write('"a","b"\n"1","2"\n"3"\n')
+    with pytest.raises(Exception, match="MALFORMED|FAILED_READ"):
+        csv.read_csv_text(spark, f"{scratch}/bad.csv", multiline=False).count()
+
+
 def test_write_table_refuses_overwrite_and_leaves_no_partial(spark, scratch):
     # The second table is made up to fail part-way through its write.
     df = spark.range(10)

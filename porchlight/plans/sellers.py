@@ -349,9 +349,21 @@ def seller_late_rate_shrunk(spark: SparkSession, root: str) -> DataFrame:
     the platform rate.
     """
     lines = _lines_with_delta(MarketData(spark, root))
-    per_seller = lines.groupBy("seller_id").agg(
-        F.count(F.lit(1)).alias("row_count"), F.count_if(F.col("delivery_delta") > 0).alias("late_count")
+    return shrink_late_rates(
+        lines.groupBy("seller_id").agg(
+            F.count(F.lit(1)).alias("row_count"), F.count_if(F.col("delivery_delta") > 0).alias("late_count")
+        )
     )
+
+
+def shrink_late_rates(per_seller: DataFrame) -> DataFrame:
+    """Shrunk late rates from (seller_id, row_count, late_count).
+
+    The binomial noise of a seller is rate * (1 - rate) / n. Averaged over the
+    prior, rate * (1 - rate) is mu * (1 - mu) less the prior's variance, so the
+    spread left after removing mu * (1 - mu) * avg(1/n) is that variance times
+    1 - avg(1/n).
+    """
     rate = F.col("late_count") / F.col("row_count")
     fit = per_seller.agg(
         (F.sum("late_count") / F.sum("row_count")).alias("mu"),
@@ -362,7 +374,7 @@ def seller_late_rate_shrunk(spark: SparkSession, root: str) -> DataFrame:
     # once so the expressions below refer to that column, not to copies of the subquery.
     per_seller = per_seller.withColumn("_prior", fit.select(F.struct("mu", "spread", "inv_n")).scalar())
     mu, spread, inv_n = F.col("_prior.mu"), F.col("_prior.spread"), F.col("_prior.inv_n")
-    between = spread - mu * (F.lit(1.0) - mu) * inv_n
+    between = F.when(inv_n < 1, (spread - mu * (F.lit(1.0) - mu) * inv_n) / (F.lit(1.0) - inv_n))
     # Prior strength alpha + beta; NULL means "no spread beyond noise": shrink fully.
     strength = F.when(between > 0, mu * (F.lit(1.0) - mu) / between - F.lit(1.0))
     strength = F.when(strength > 0, strength)

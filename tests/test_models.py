@@ -1,5 +1,6 @@
 """Prediction jobs are judged on held-out orders; the shrunk late rate against a brute-force version."""
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -35,7 +36,8 @@ def test_shrunk_late_rate_matches_brute_force(spark, root_name):
     ).df().set_index("seller_id").sort_index()
     mu = raw.k.sum() / raw.n.sum()
     rate = raw.k / raw.n
-    between = ((rate - rate.mean()) ** 2).mean() - mu * (1 - mu) * (1.0 / raw.n).mean()
+    noise = (1.0 / raw.n).mean()
+    between = (((rate - rate.mean()) ** 2).mean() - mu * (1 - mu) * noise) / (1 - noise)
     strength = mu * (1 - mu) / between - 1 if between > 0 else None
     if strength is not None and strength <= 0:
         strength = None
@@ -45,3 +47,12 @@ def test_shrunk_late_rate_matches_brute_force(spark, root_name):
     assert ((got.shrunk_pct_delayed - expected).abs() < 1e-9).all()
     small = got[got.row_count <= 2]
     assert ((small.shrunk_pct_delayed - mu * 100).abs() <= (small.pct_delayed - mu * 100).abs() + 1e-9).all()
+
+
+def test_shrinking_recovers_a_known_prior(spark):
+    # Simulated sellers: late rates from Beta(2, 18), so the prior's strength is 20.
+    r = np.random.default_rng(4)
+    n = r.integers(1, 30, 40_000)
+    rows = pd.DataFrame({"seller_id": np.arange(len(n)).astype(str), "row_count": n, "late_count": r.binomial(n, r.beta(2, 18, len(n)))})
+    strength = sellers.shrink_late_rates(spark.createDataFrame(rows)).first()["prior_strength"]
+    assert 18 < strength < 22

@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from porchlight.functions.rounding import round_ratio
+from porchlight.functions.times import parse_time
 from porchlight.operators.quality import is_missing, key_check, null_profile, orphan_count, row_counts
 from porchlight.plans.context import MarketData, rounded_sql
 from porchlight.session import work_dir
@@ -240,3 +242,40 @@ def data_quality_audit(spark: SparkSession, root: str, out: str | None = None) -
     out = out or work_dir(spark, "data_quality_audit")
     write_table(audit_report(MarketData(spark, root)), f"{out}/data_quality_audit")
     return spark.read.parquet(f"{out}/data_quality_audit")
+
+
+# Columns that hold times as text.
+TIME_COLUMNS = {
+    "shop_orders": (
+        "order_purchase_timestamp",
+        "order_approved_at",
+        "order_delivered_carrier_date",
+        "order_delivered_customer_date",
+        "order_estimated_delivery_date",
+    ),
+    "order_lines": ("shipping_limit_date",),
+    "order_reviews": ("review_creation_date", "review_answer_timestamp"),
+}
+
+
+def malformed_times(spark: SparkSession, root: str) -> DataFrame:
+    """Missing and malformed values of each text time column, over all raw rows.
+
+    Malformed: neither missing nor a time that parses. Each table is read once.
+    """
+    data = MarketData(spark, root)
+    parts = []
+    for table, names in TIME_COLUMNS.items():
+        counts = [
+            F.struct(
+                F.lit(table).alias("table_name"),
+                F.lit(name).alias("column_name"),
+                F.count(F.lit(1)).alias("total"),
+                F.count_if(is_missing(name)).alias("missing_count"),
+                F.count_if(~is_missing(name) & parse_time(name).isNull()).alias("malformed_count"),
+            )
+            for name in names
+        ]
+        parts.append(data.table(table).agg(F.array(*counts).alias("counts")).select(F.inline("counts")))
+    profile = reduce(DataFrame.unionByName, parts)
+    return profile.withColumn("pct_malformed", round_ratio(F.col("malformed_count") * 100, "total", 1))

@@ -13,15 +13,15 @@ similarity of their shingles, inside tasks, and linked texts form classes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from porchlight.llm.components import connected_components
-from porchlight.llm.exact_dedup import join_groups
+from porchlight.llm.exact_dedup import join_groups, normalised
 from porchlight.llm.quality_rules import words
 from porchlight.llm.tables import column, spare, store
 from porchlight.sources.tables import read_table
@@ -39,6 +39,8 @@ CHUNK, SHARED = 48, 8
 SLICE_WORDS = 200_000
 # Row ids sent to all tasks at once (8 bytes each); more are joined by shuffle.
 BROADCAST_IDS = 4_000_000
+# The same for digests of texts, which take about 100 bytes each in memory.
+BROADCAST_DIGESTS = 1_000_000
 
 U64 = np.uint64
 
@@ -89,43 +91,45 @@ def signatures(text: np.ndarray, element: np.ndarray, weight: np.ndarray, n_text
     return kept.reshape(n_texts, REGISTERS)
 
 
-def sketch(hashes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted 32-bit shingle ids, their number per text, and band hashes (texts x bands)."""
+def band_hashes(hashes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the bands of each text's signature, and their number per text."""
     text, element, weight = shingles(hashes, lengths)
     registers = signatures(text, element, weight, len(lengths))
     bands = np.zeros((len(lengths), BANDS), U64)
     for row in range(BAND_ROWS):
         bands = mix(bands + registers[:, row * BANDS : (row + 1) * BANDS])
+    return mix(bands + np.arange(BANDS, dtype=U64)).view(np.int64).ravel(), np.full(len(lengths), BANDS)
+
+
+def shingle_ids(hashes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted 32-bit ids of each text's shingles, and their number per text."""
+    text, element, _ = shingles(hashes, lengths)
     ids = (element >> U64(32)).astype(np.uint32)  # elements are sorted, so their upper halves are too
-    return ids.view(np.int32), np.bincount(text, minlength=len(lengths)), mix(bands + np.arange(BANDS, dtype=U64)).view(np.int64)
+    return ids.view(np.int32), np.bincount(text, minlength=len(lengths))
 
 
-def sketches(df: DataFrame, text: str) -> DataFrame:
-    """Per row: ``digest`` of the words, ``shingles`` and ``bands``, beside the columns of ``df`` but the text."""
+def from_words(text: Column, make: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]], kind: str) -> Column:
+    """An array per text, which ``make`` gives from the hashes of its words."""
 
-    @F.arrow_udf("struct<shingles: array<int>, bands: array<bigint>>")
-    def sketched(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf(f"array<{kind}>")
+    def made(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             hashes, ends = batch.flatten().to_numpy(zero_copy_only=False).view(U64), np.diff(batch.offsets.to_numpy())
-            ids, sizes, bands, begin = [np.array([], np.int32)], [np.array([], int)], [np.array([], np.int64)], 0
+            values, sizes, begin = [np.array([], np.int32)], [np.zeros(1, int)], 0
             part = np.cumsum(ends) // SLICE_WORDS
             for p in np.unique(part):
                 lengths = ends[part == p]
-                i, n, b = sketch(hashes[begin : begin + lengths.sum()], lengths)
+                value, size = make(hashes[begin : begin + lengths.sum()], lengths)
                 begin += lengths.sum()
-                ids.append(i), sizes.append(n), bands.append(b.ravel())
-            ends = np.concatenate([[0], np.cumsum(np.concatenate(sizes))]).astype(np.int32)
-            yield pa.StructArray.from_arrays(
-                [
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids))),
-                    pa.ListArray.from_arrays(pa.array(np.arange(len(batch) + 1, dtype=np.int32) * BANDS), pa.array(np.concatenate(bands))),
-                ],
-                ["shingles", "bands"],
-            )
+                values.append(value), sizes.append(size)
+            yield pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)).astype(np.int32)), pa.array(np.concatenate(values)))
+
+    return made(F.transform(words(text), lambda w: F.xxhash64(w)))
+
 
-    worded = df.withColumn("words", words(column(text))).drop(text)
-    made = worded.withColumn("made", sketched(F.transform("words", lambda w: F.xxhash64(w))))
-    return made.withColumn("digest", F.unhex(F.md5(F.array_join("words", " ")))).select(*df.drop(text).columns, "digest", "made.*")
+def words_digest(text: Column) -> Column:
+    """Digest of the words in order, the same for texts that differ in white space only."""
+    return F.unhex(F.md5(F.trim(normalised(text))))
 
 
 def links_in_chunk(chunk: pa.Table) -> pa.Table:
@@ -170,20 +174,30 @@ def compare(members: DataFrame, shingle_sets: DataFrame, n_rows: int, salt: int)
     return dealt.join(shingle_sets, "row").groupBy("bucket", "chunk").applyInArrow(links_in_chunk, "a long, b long").distinct()
 
 
-def small_enough(ids: DataFrame) -> DataFrame:
-    """``ids`` (one or two long columns) marked for broadcast if it is short enough."""
-    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+def small_enough(ids: DataFrame, most: int = BROADCAST_IDS) -> DataFrame:
+    """``ids`` (a few columns of fixed width) marked for broadcast if it has at most ``most`` rows."""
+    return F.broadcast(ids) if ids.count() <= most else ids
 
 
 def count_members(members: DataFrame) -> DataFrame:
     return members.groupBy("bucket").agg(F.count("*").alias("size"))
 
 
-def near_copies(made: DataFrame) -> DataFrame:
+def shingles_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(``row``, ``shingles``) of the texts whose digests are in ``wanted`` (``digest``, ``row``), once for each digest."""
+    found = texts.withColumn("digest", words_digest(F.col("text"))).join(small_enough(wanted, BROADCAST_DIGESTS), "digest")
+    once = found.groupBy("row").agg(F.first("text").alias("text"))
+    return once.select("row", from_words(F.col("text"), shingle_ids, "int").alias("shingles"))
+
+
+def near_copies(texts: DataFrame, made: DataFrame) -> DataFrame:
     """(``row``, ``label``): rows of one class of near-copies have the same label, a row of the class.
 
-    ``made`` has stored sketches of rows with a unique long ``row``. Rows with
-    the same words are copies; of those only the first is compared. Of the
+    ``made`` has the stored digests and bands of ``texts`` (``text``) with a
+    unique long ``row``. Shingles are not stored for all texts, but made in a
+    second reading for those that share a band; digests tell which they are,
+    so the order of rows may differ between readings. Rows with the same
+    words are copies; of those only the first is compared. Of the
     groups too large for one task, a text first joins only its largest. Then
     all groups that still hold several classes are dealt anew until no deal
     connects more of them.
@@ -195,8 +209,8 @@ def near_copies(made: DataFrame) -> DataFrame:
     sizes = banded.groupBy("bucket").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("row")).alias("texts"))
     sizes = store(sizes.where("size > 1").groupBy("size", "texts").agg(F.min("bucket").alias("bucket")).select("bucket", "size"), "buckets")
     members = store(banded.join(small_enough(sizes), "bucket"), "members")
-    candidates = small_enough(members.select("row").distinct())
-    sets = store(made.select("row", "shingles").join(candidates, "row", "left_semi"), "candidates")
+    candidates = firsts.select("digest", F.col("first").alias("row")).join(members.select("row").distinct(), "row")
+    sets = store(shingles_of(texts, store(candidates, "wanted")), "candidates")
 
     large = members.where(F.col("size") > CHUNK)
     largest = large.groupBy("row").agg(F.max(F.struct("size", "bucket"))["bucket"].alias("bucket"))
@@ -225,29 +239,39 @@ def mark_near_copies(df: DataFrame, doc_id: str = "doc_id", text: str = "text")
     One row of each class stays, the one with the smallest id (NULL ids last).
     NULL and empty texts are copies of each other.
     """
-    rows = df.select(column(doc_id).alias("doc_id"), column(text).alias("text")).withColumn("row", F.monotonically_increasing_id())
-    return _marked(rows)
+    return _marked(df, doc_id, text).drop("digest")
 
 
-def _marked(rows: DataFrame) -> DataFrame:
-    made = store(sketches(rows, "text"), "sketches")
-    labelled = store(made.select("row", "doc_id").join(near_copies(made), "row"), "classes")
+def _marked(df: DataFrame, doc_id: str, text: str) -> DataFrame:
+    rows = df.select(column(doc_id).alias("doc_id"), column(text).cast("string").alias("text"))
+    bands = from_words(F.col("text"), band_hashes, "bigint").alias("bands")
+    made = store(rows.select("doc_id", words_digest(F.col("text")).alias("digest"), bands, F.monotonically_increasing_id().alias("row")), "sketches")
+    labelled = store(made.select("row", "doc_id", "digest").join(near_copies(rows.select("text"), made), "row"), "classes")
     first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row")).alias("first")
     classes = labelled.groupBy("label").agg(first, F.count("*").alias("size"))
     return join_groups(labelled, classes, "label", "size", labelled.count()).select(
-        "doc_id", F.col("first.doc_id").alias("class_id"), F.col("size").alias("class_size"), (F.col("row") == F.col("first.row")).alias("kept"), "row"
+        "doc_id", F.col("first.doc_id").alias("class_id"), F.col("size").alias("class_size"), (F.col("row") == F.col("first.row")).alias("kept"), "digest"
     )
 
 
 def drop_near_copies(df: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The row of each class that stays, all columns unchanged."""
-    (row,) = spare(df, "row")
-    rows = store(df.withColumn(row, F.monotonically_increasing_id()), "texts")
-    marks = _marked(rows.select(column(doc_id).alias("doc_id"), column(text).alias("text"), F.col(row).alias("row")))
-    dropped = store(marks.where("not kept").select(F.col("row").alias(row)), "dropped")
-    return rows.join(small_enough(dropped), row, "left_anti").select(*[column(c) for c in df.columns])
+    """The row of each class that stays, all columns unchanged.
+
+    Rows are told apart by id and words. Of repeated rows with the same id
+    and words, any one may stay.
+    """
+    digest, other_id, other_digest = spare(df, "digest", "other_id", "other_digest")
+    marks = _marked(df, doc_id, text).groupBy("doc_id", "digest").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("size"))
+    marks = store(marks.where("not kept or size > 1").toDF(other_id, other_digest, "kept", "size"), "dropped")
+    keyed = df.withColumn(digest, words_digest(column(text).cast("string")))
+    same = (F.col(digest) == F.col(other_digest)) & column(doc_id).eqNullSafe(F.col(other_id))
+    rest = keyed.join(small_enough(marks.select(other_id, other_digest), BROADCAST_DIGESTS), same, "left_anti")
+    repeated = marks.where("kept").select(other_id, other_digest)
+    if repeated.take(1):
+        rest = rest.unionAll(keyed.join(small_enough(repeated, BROADCAST_DIGESTS), same, "left_semi").dropDuplicates([digest, doc_id]))
+    return rest.select(*[column(c) for c in df.columns])
 
 
 def document_near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Classes of documents whose five-word shingles are at least 80 % the same."""
-    return mark_near_copies(read_table(spark, root, "documents").select("doc_id", "text")).drop("row")
+    return mark_near_copies(read_table(spark, root, "documents").select("doc_id", "text"))

@@ -102,6 +102,14 @@ def order_rules(df: DataFrame, text: str, rules: list[str]) -> list[str]:
     return sorted(rules, key=lambda r: -gain[r])
 
 
+def first_rejection(text: Column, found: Column, order: list[str]) -> Column:
+    """The first rule in ``order`` that rejects a text with the words ``found``, NULL if none does."""
+    verdict = F.lit(None).cast("string")
+    for rule in reversed(order):
+        verdict = F.when(RULES[rule](text_or_empty(text), found), rule).otherwise(verdict)
+    return verdict
+
+
 def judge(df: DataFrame, text: str = "text", rules: list[str] | None = None, into: str = "rejected_by") -> DataFrame:
     """``df`` with the first rule of the cascade that rejects the text, NULL if none does.
 
@@ -109,17 +117,15 @@ def judge(df: DataFrame, text: str = "text", rules: list[str] | None = None, int
     """
     order = order_rules(df, text, list(rules or RULES))
     (found,) = spare(df, "words")
-    verdict = F.lit(None).cast("string")
-    for rule in reversed(order):
-        rejects = RULES[rule](text_or_empty(column(text)), F.col(found))
-        verdict = F.when(rejects, rule).otherwise(verdict)
+    verdict = first_rejection(column(text), F.col(found), order)
     return df.withColumn(found, words(column(text))).withColumn(into, verdict).drop(found)
 
 
 def keep_good(df: DataFrame, text: str = "text") -> DataFrame:
     """The rows that no rule rejects, all columns unchanged."""
-    (rejected,) = spare(df, "rejected_by")
-    return judge(df, text, into=rejected).where(F.isnull(rejected)).drop(rejected)
+    order = order_rules(df, text, list(RULES))
+    # A filter on a column of words would split the text again at each use of a word.
+    return df.where(F.isnull(let(words(column(text)), lambda found: first_rejection(column(text), found, order))))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

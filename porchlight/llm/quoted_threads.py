@@ -97,11 +97,15 @@ def link_quotes(df: DataFrame, message_id: str = "message_id", sent: str = "sent
     matched = quoted.join(held, "key").where("first < at")
     parents = matched.groupBy("id").agg(F.max_by("first", F.struct("weight", "key"))["id"].alias("parent_id"))
     linked = parsed.select("id").join(parents, "id", "left")
-    reached = store(linked.select("id", "parent_id", F.coalesce("parent_id", "id").alias("top"), F.isnotnull("parent_id").cast("int").alias("turn")), "replies")
-    # Each turn doubles how far up every message has looked.
-    while reached.where("turn > 0").join(reached.where("turn > 0").select(F.col("id").alias("top")), "top", "left_semi").take(1):
-        above = reached.select(F.col("id").alias("top"), F.col("top").alias("higher"), F.col("turn").alias("more"))
-        reached = store(reached.join(above, "top").select("id", "parent_id", F.col("higher").alias("top"), (F.col("turn") + F.col("more")).alias("turn")), "replies")
+    top, turn, going = F.coalesce("parent_id", "id"), F.isnotnull("parent_id").cast("int"), F.isnotnull("parent_id")
+    reached = store(linked.select("id", "parent_id", top.alias("top"), turn.alias("turn"), going.alias("going")), "replies")
+    # Each turn doubles how far up a message has looked. Messages that have found the start of their conversation rest.
+    while reached.where("going").take(1):
+        above = reached.where("turn > 0").select(F.col("id").alias("top"), F.col("top").alias("higher"), F.col("turn").alias("more"))
+        top, turn = F.coalesce("higher", "top"), F.col("turn") + F.coalesce("more", F.lit(0))
+        looked = reached.where("going").join(above, "top", "left")
+        looked = looked.select("id", "parent_id", top.alias("top"), turn.alias("turn"), F.isnotnull("higher").alias("going"))
+        reached = store(reached.where("not going").unionByName(looked), "replies")
     return reached.join(parsed.select("id", "own"), "id").select(
         F.col("top").alias("conversation"), "turn", F.col("id").alias("message_id"), "parent_id", F.col("own").alias("text")
     )

@@ -9,6 +9,8 @@ every register's first, so most shingles take one or two steps.
 
 Texts that share a band of registers are compared by the exact Jaccard
 similarity of their shingles, inside tasks, and linked texts form classes.
+Large groups are first joined by cheap comparisons; what these leave apart is
+then compared exactly, so no link between texts that share a band is missed.
 """
 
 from __future__ import annotations
@@ -34,8 +36,12 @@ SIMILARITY = 0.8
 REGISTERS = 149
 BANDS, BAND_ROWS = 24, 6
 
-# Texts compared with each other in one task. Larger groups are dealt into chunks that share some members.
+# Texts compared with each other in one task. Larger groups are first dealt into chunks that share some members.
 CHUNK, SHARED = 48, 8
+# Of a large group, about so many of the texts with the most links are compared with all others.
+HUBS = 32
+# A task compares up to about so many texts with as many others of the same group.
+BLOCK = 256
 SLICE_WORDS = 200_000
 # Row ids sent to all tasks at once (8 bytes each); more are joined by shuffle.
 BROADCAST_IDS = 4_000_000
@@ -155,15 +161,15 @@ def links_in_chunk(chunk: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array([x for x, _ in linked], pa.int64()), "b": pa.array([x for _, x in linked], pa.int64())})
 
 
-def compare(members: DataFrame, shingle_sets: DataFrame, n_rows: int, salt: int) -> DataFrame:
+def compare(members: DataFrame, shingle_sets: DataFrame, n_rows: int) -> DataFrame:
     """Links between members (``bucket``, ``row``) of the same bucket.
 
     Buckets of up to CHUNK texts are compared whole. Larger ones are dealt
-    into chunks by a salted hash; texts with the smallest hashes, about SHARED
-    of them, go to every chunk and connect them.
+    into chunks by a hash; texts with the smallest hashes, about SHARED of
+    them, go to every chunk and connect them.
     """
     n_chunks = F.ceil(F.col("size") / (CHUNK - SHARED)).cast("int")
-    dealt = join_groups(members, count_members(members), "bucket", "size", BANDS * n_rows).withColumn("order", F.xxhash64("row", F.lit(salt)))
+    dealt = join_groups(members, count_members(members), "bucket", "size", BANDS * n_rows).withColumn("order", F.xxhash64("row"))
     shared = (F.col("order") / 2.0**64 + 0.5) < SHARED / F.col("size")
     chunks = (
         F.when(F.col("size") <= CHUNK, F.array(F.lit(0)))
@@ -174,6 +180,51 @@ def compare(members: DataFrame, shingle_sets: DataFrame, n_rows: int, salt: int)
     return dealt.join(shingle_sets, "row").groupBy("bucket", "chunk").applyInArrow(links_in_chunk, "a long, b long").distinct()
 
 
+def links_between(part: pa.Table) -> pa.Table:
+    """Links that join each asking text to all classes with a similar text among the others, one per class."""
+    _, codes = np.unique(np.concatenate([x.values.to_numpy() for x in part["shingles"]]), return_inverse=True)
+    rows, sizes = part["row"].to_numpy(), np.array([len(x) for x in part["shingles"]])
+    _, label = np.unique(part["label"].to_numpy(), return_inverse=True)
+    asks = part["asks"].to_numpy(zero_copy_only=False).astype(bool)
+    sets = np.split(codes, np.cumsum(sizes)[:-1])
+    others = np.flatnonzero(~asks)
+    held, n_held = np.concatenate([sets[i] for i in others] or [codes[:0]]), sizes[others]
+    starts, in_set, linked = np.cumsum(n_held) - n_held, np.zeros(len(codes), bool), []
+    for i in np.flatnonzero(asks) if len(others) else []:
+        if (label[others] == label[i]).all():
+            continue
+        in_set[sets[i]] = True
+        shared = np.add.reduceat(in_set[held], starts, dtype=np.int64)
+        in_set[sets[i]] = False
+        similar = others[(shared >= SIMILARITY * (sizes[i] + n_held - shared)) & (label[others] != label[i])]
+        joined, first = np.unique(label[similar], return_index=True)
+        linked += [(rows[i], rows[j]) for j in similar[first]]
+        label[np.isin(label, joined)] = label[i]
+    return pa.table({"a": pa.array([x for x, _ in linked], pa.int64()), "b": pa.array([x for _, x in linked], pa.int64())})
+
+
+def compare_with_all(members: DataFrame, shingle_sets: DataFrame) -> DataFrame:
+    """Links between members (``bucket``, ``row``, ``label``, ``asks``) that ask and all others of their bucket with another label.
+
+    Both sides are cut into blocks, and each pair of blocks meets in a task of its own.
+    """
+
+    def blocks(size: str) -> Column:
+        return F.ceil(F.col(size) / BLOCK).cast("int")
+
+    def block(size: str) -> Column:
+        return F.pmod(F.xxhash64("row"), blocks(size)).cast("int")
+
+    def every(size: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), blocks(size) - 1))
+
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), F.count_if("asks").alias("asking")).where("asking > 0")
+    sized = members.join(small_enough(sizes), "bucket")
+    asked = sized.select("bucket", "row", "label", F.lit(False).alias("asks"), every("asking").alias("x"), block("size").alias("y"))
+    asking = sized.where("asks").select("bucket", "row", "label", "asks", block("asking").alias("x"), every("size").alias("y"))
+    return asked.unionByName(asking).join(shingle_sets, "row").groupBy("bucket", "x", "y").applyInArrow(links_between, "a long, b long").distinct()
+
+
 def small_enough(ids: DataFrame, most: int = BROADCAST_IDS) -> DataFrame:
     """``ids`` (a few columns of fixed width) marked for broadcast if it has at most ``most`` rows."""
     return F.broadcast(ids) if ids.count() <= most else ids
@@ -190,6 +241,27 @@ def shingles_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return once.select("row", from_words(F.col("text"), shingle_ids, "int").alias("shingles"))
 
 
+def unjoined(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Members (``bucket``, ``row``) of the buckets that hold several classes, with their ``label`` and the bucket's ``main`` one."""
+    labelled = members.join(labels.withColumnRenamed("id", "row"), "row", "left").withColumn("label", F.coalesce("label", "row"))
+    classes = labelled.groupBy("bucket", "label").agg(F.count("*").alias("n")).groupBy("bucket")
+    classes = classes.agg(F.max(F.struct("n", "label"))["label"].alias("main"), F.count("*").alias("classes")).where("classes > 1")
+    return labelled.join(small_enough(classes.select("bucket", "main")), "bucket")
+
+
+def hubs(members: DataFrame, links: DataFrame) -> DataFrame:
+    """``members`` in which the texts with the most links ask, one of each of HUBS shares of a bucket."""
+    degrees = links.select(F.explode(F.array("a", "b")).alias("row")).groupBy("row").agg(F.count("*").alias("degree"))
+    share = F.pmod(F.xxhash64("row"), F.lit(HUBS))
+    best = members.join(degrees, "row").groupBy("bucket", share).agg(F.max(F.struct("degree", "row"))["row"].alias("row"))
+    return members.join(best.select("bucket", "row", F.lit(True).alias("asks")), ["bucket", "row"], "left").fillna(False, ["asks"])
+
+
+def outsiders(members: DataFrame, links: DataFrame) -> DataFrame:
+    """``members`` in which all texts outside the main class of their bucket ask."""
+    return members.withColumn("asks", F.col("label") != F.col("main"))
+
+
 def near_copies(texts: DataFrame, made: DataFrame) -> DataFrame:
     """(``row``, ``label``): rows of one class of near-copies have the same label, a row of the class.
 
@@ -198,9 +270,11 @@ def near_copies(texts: DataFrame, made: DataFrame) -> DataFrame:
     second reading for those that share a band; digests tell which they are,
     so the order of rows may differ between readings. Rows with the same
     words are copies; of those only the first is compared. Of the
-    groups too large for one task, a text first joins only its largest. Then
-    all groups that still hold several classes are dealt anew until no deal
-    connects more of them.
+    groups too large for one task, a text first joins only its largest. In
+    groups that still hold several classes, the texts with the most links are
+    compared with all others, which joins copies that resemble only their
+    original. Last, all texts outside a group's main class are compared with
+    the whole group.
     """
     n_rows = made.count()
     firsts = store(made.groupBy("digest").agg(F.min("row").alias("first"), F.count("*").alias("size")), "copies")
@@ -215,18 +289,16 @@ def near_copies(texts: DataFrame, made: DataFrame) -> DataFrame:
     large = members.where(F.col("size") > CHUNK)
     largest = large.groupBy("row").agg(F.max(F.struct("size", "bucket"))["bucket"].alias("bucket"))
     first_deal = members.where(F.col("size") <= CHUNK).select("bucket", "row").unionByName(largest.select("bucket", "row"))
-    links = store(compare(first_deal, sets, n_rows, 0), "links")
+    links = store(compare(first_deal, sets, n_rows), "links")
     labels = connected_components(links)
-    large, salt, classes = large.select("bucket", "row"), 0, -1
-    while (left := labels.select("label").distinct().count()) != classes:
-        salt, classes = salt + 1, left
-        label = F.coalesce("label", "row")
-        spread = large.join(labels.withColumnRenamed("id", "row"), "row", "left").groupBy("bucket").agg(F.min(label).alias("low"), F.max(label).alias("high"))
-        large = store(large.join(small_enough(spread.where("low < high").select("bucket")), "bucket", "left_semi"), "members")
+    large = large.select("bucket", "row")
+    for asks in (hubs, outsiders):
+        large = store(unjoined(large, labels), "members")
         if not large.take(1):
             break
-        links = store(links.unionByName(compare(large, sets, n_rows, salt)), "links")
+        links = store(links.unionByName(compare_with_all(asks(large, links), sets)), "links")
         labels = connected_components(links)
+        large = large.select("bucket", "row")
 
     classed = firsts.join(labels.withColumnRenamed("id", "first"), "first", "left")
     classed = classed.select("digest", "size", F.coalesce("label", "first").alias("label"))

@@ -59,6 +59,31 @@ def test_classes_equal_brute_force(spark):
     assert all(r["class_size"] == sizes[r["class_id"]] and r["kept"] == (r["doc_id"] == r["class_id"]) for r in got)
 
 
+def test_copies_that_resemble_only_their_original_join_it(spark):
+    """Made-up texts: one original and thousands of copies, each with other words changed."""
+    r = random.Random(8)
+    original = [f"w{i}" for i in range(400)]
+    texts = [" ".join(original)]
+    for i in range(3_000):
+        copy = list(original)
+        for at in r.sample(range(5, 395, 10), 8):
+            copy[at] = f"new{i}x{at}"
+        texts.append(" ".join(copy))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    got = n.mark_near_copies(df)
+    assert [tuple(x) for x in got.groupBy("class_id", "class_size").count().collect()] == [(0, 3_001, 3_001)]
+
+
+def test_large_groups_are_searched_exactly(spark):
+    """Chains of sets, each similar to the next only, in one group without any links yet."""
+    sets = [(i * 100 + j, list(range(i * 10_000 + j * 10, i * 10_000 + j * 10 + 100))) for i in range(20) for j in range(40)]
+    shingle_sets = spark.createDataFrame(sets, "row long, shingles array<int>")
+    members = shingle_sets.select(n.F.lit(1).alias("bucket"), "row", n.F.col("row").alias("label"), n.F.lit(0).alias("main"))
+    links = n.compare_with_all(n.outsiders(members, None), shingle_sets)
+    labels = {r["id"]: r["label"] for r in connected_components(links).collect()}
+    assert labels == {row: row // 100 * 100 for row, _ in sets}
+
+
 def test_dropping_keeps_columns_and_one_row_of_each_class(spark):
     long = " ".join(f"x{i}" for i in range(100))
     rows = [(3, long, 1), (2, long + " y", 2), (2, long + " y", 2), (None, long, 4), (9, "other text", 5), (9, None, 6)]

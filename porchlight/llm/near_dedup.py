@@ -5,7 +5,9 @@ Poisson process with the shingle's weight as rate arrive at the registers of
 the signature in random order; a register keeps the shingle that came first.
 Two signatures then agree in a register with the probability Jaccard
 similarity of the texts. A shingle stops once its next point comes later than
-every register's first, so most shingles take one or two steps.
+every register's first, so most shingles take one or two steps. Texts that
+repeat shingles get a second signature with all weights 1, as copies may
+differ in how often a line repeats.
 
 Texts that share a band of registers are compared by the exact Jaccard
 similarity of their shingles, inside tasks, and linked texts form classes.
@@ -98,13 +100,29 @@ def signatures(text: np.ndarray, element: np.ndarray, weight: np.ndarray, n_text
 
 
 def band_hashes(hashes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the bands of each text's signature, and their number per text."""
+    """Hashes of the different bands of each text's signatures, and their number per text.
+
+    Without repeated shingles, the weighted signature is also the one with all weights 1.
+    """
+
+    def bands_of(text: np.ndarray, element: np.ndarray, weight: np.ndarray, n_texts: int) -> np.ndarray:
+        registers = signatures(text, element, weight, n_texts)
+        bands = np.zeros((n_texts, BANDS), U64)
+        for row in range(BAND_ROWS):
+            bands = mix(bands + registers[:, row * BANDS : (row + 1) * BANDS])
+        return mix(bands + np.arange(BANDS, dtype=U64)).view(np.int64)
+
     text, element, weight = shingles(hashes, lengths)
-    registers = signatures(text, element, weight, len(lengths))
-    bands = np.zeros((len(lengths), BANDS), U64)
-    for row in range(BAND_ROWS):
-        bands = mix(bands + registers[:, row * BANDS : (row + 1) * BANDS])
-    return mix(bands + np.arange(BANDS, dtype=U64)).view(np.int64).ravel(), np.full(len(lengths), BANDS)
+    bands = np.tile(bands_of(text, element, weight, len(lengths)), 2)
+    repeats = np.zeros(len(lengths), bool)
+    repeats[text[weight > 1]] = True
+    again = repeats[text]
+    if again.any():
+        place = np.cumsum(repeats) - 1
+        bands[repeats, BANDS:] = bands_of(place[text[again]], element[again], np.ones(again.sum()), repeats.sum())
+    different = np.ones(bands.shape, bool)
+    different[:, BANDS:] = bands[:, BANDS:] != bands[:, :BANDS]
+    return bands[different], different.sum(axis=1)
 
 
 def shingle_ids(hashes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -74,6 +74,17 @@ def test_copies_that_resemble_only_their_original_join_it(spark):
     assert [tuple(x) for x in got.groupBy("class_id", "class_size").count().collect()] == [(0, 3_001, 3_001)]
 
 
+def test_copies_with_a_line_repeated_often_share_a_band():
+    r = np.random.default_rng(3)
+    line = r.integers(0, 2**63, 8)
+    for _ in range(20):
+        text = r.integers(0, 2**63, 304)
+        copy = np.concatenate([text, np.tile(line, 200)])
+        bands, sizes = n.band_hashes(np.concatenate([text, copy]).astype(np.uint64), np.array([len(text), len(copy)]))
+        assert set(bands[: sizes[0]]) & set(bands[sizes[0] :])
+        assert len(set(bands[sizes[0] :])) == sizes[1] == len(bands) - sizes[0]
+
+
 def test_large_groups_are_searched_exactly(spark):
     """Chains of sets, each similar to the next only, in one group without any links yet."""
     sets = [(i * 100 + j, list(range(i * 10_000 + j * 10, i * 10_000 + j * 10 + 100))) for i in range(20) for j in range(40)]

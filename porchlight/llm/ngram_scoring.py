@@ -33,8 +33,6 @@ SLICE_TOKENS = 1_000_000
 PART_KEYS = 2_000_000
 # Pairs are counted under 48-bit hashes: of a trillion pairs, one in 300 would share its count.
 PAIR_BYTES = 6
-# The weights are learned on one slice in so many.
-DELETED_SLICES = 4
 # Contexts are in one bucket if their counts have the same number of binary digits.
 BUCKETS = 48
 # Ratios of estimates are rounded to this share of a factor of two for learning.
@@ -174,9 +172,11 @@ def held_out_counts(n_tokens: int, vocabulary: int):
     def counts(table: pa.Table, answers: pa.Table) -> pa.Table:
         s, pair, context, word = counted(table, answers)
         pair, context, word = (x[s.learned] - 1 for x in (pair, context, word))
-        seen = np.stack([bucket_of(context), steps(pair / np.maximum(context, 1)), steps(word / max(n_tokens - 1, 1))])
-        kinds, n = np.unique(seen, axis=1, return_counts=True)
-        return pa.table({"bucket": kinds[0], "pair": kinds[1], "word": kinds[2], "n": n})
+        # The three numbers are packed into one, which sorts much faster than rows.
+        pair_step, word_step = steps(pair / np.maximum(context, 1)) - NEVER, steps(word / max(n_tokens - 1, 1)) - NEVER
+        kinds, n = np.unique((bucket_of(context).astype(np.int64) << 40) + (pair_step << 20) + word_step, return_counts=True)
+        low = (1 << 20) - 1
+        return pa.table({"bucket": kinds >> 40, "pair": (kinds >> 20 & low) + NEVER, "word": (kinds & low) + NEVER, "n": n})
 
     return counts
 
@@ -235,8 +235,7 @@ def score_texts(
     vocabulary = answers.agg(F.coalesce(F.sum("vocabulary"), F.lit(0))).first()[0]
     answers = answers.drop("vocabulary")
 
-    deleted = F.expr(f"(slice + (slice >> 24)) % {DELETED_SLICES} = 0")
-    held_out = slices.where(deleted).groupBy("slice").cogroup(answers.where(deleted).groupBy("slice"))
+    held_out = slices.groupBy("slice").cogroup(answers.groupBy("slice"))
     held_out = held_out.applyInArrow(held_out_counts(n_tokens, vocabulary), "bucket long, pair long, word long, n long")
     seen = held_out.groupBy("bucket", "pair", "word").agg(F.sum("n")).collect()
     weights = learn_weights(np.array(seen, dtype=float).reshape(-1, 4))

@@ -63,3 +63,16 @@ def test_no_rows_and_nothing_to_learn_from(spark):
     assert ngram_scoring.score_texts(empty, F.lit(True)).count() == 0
     got = ngram_scoring.score_texts(spark.createDataFrame([(1, "a b")], empty.schema), F.lit(False)).collect()
     assert got[0]["n_known"] == 0 and got[0]["n_tokens"] == 3
+
+
+def test_scores_do_not_depend_on_the_layout_of_rows(spark):
+    r = random.Random(4)
+    texts = [(i, chain_text(r, 100)) for i in range(60)]
+
+    def scores(*parts):
+        df = spark.createDataFrame(parts[0], "doc_id long, text string").coalesce(1)
+        for part in parts[1:]:
+            df = df.unionAll(spark.createDataFrame(part, "doc_id long, text string").coalesce(1))
+        return {x["id"]: x["score"] for x in ngram_scoring.score_texts(df, F.col("doc_id") >= 10).collect()}
+
+    assert scores(texts[:10], texts[10:]) == pytest.approx(scores(texts))

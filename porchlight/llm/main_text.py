@@ -66,6 +66,7 @@ class Block:
     item: bool
     parts: list[str] = field(default_factory=list)
     link_chars: int = 0
+    links: set[int] = field(default_factory=set)
     text: str = ""
 
 
@@ -78,6 +79,7 @@ class BlockReader(HTMLParser):
         self.marks = dict.fromkeys(("article", "frame", "hidden", "item", "link"), 0)
         self.blocks: list[Block] = []
         self.new_block = True
+        self.n_links = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS:
@@ -88,6 +90,7 @@ class BlockReader(HTMLParser):
         if tag in ("p", "li", "a") and self.open and self.open[-1][0] == tag:
             self._close()
         mark = self._mark(tag, dict(attrs))
+        self.n_links += mark == "link"
         self.open.append((tag, mark))
         if mark:
             self.marks[mark] += 1
@@ -127,12 +130,14 @@ class BlockReader(HTMLParser):
         self.blocks[-1].parts.append(data)
         if self.marks["link"]:
             self.blocks[-1].link_chars += len(data.strip())
+            self.blocks[-1].links.add(self.n_links)
 
 
 def first_label(block: Block) -> bool | None:
     """True for main text, False for what surrounds it, None if undecided."""
     link_share = block.link_chars / len(block.text)
-    if block.frame or block.item and link_share > 0.8:
+    # A single link may be the article's heading.
+    if block.frame or (block.item or len(block.links) > 1) and link_share > 0.8:
         return False
     if block.article:
         return True

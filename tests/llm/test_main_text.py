@@ -23,6 +23,11 @@ def test_page_without_an_article_element():
     assert extract_main_text(page) == f"Title\n{long}\nShort.\n{long}"
 
 
+def test_rows_of_links_inside_the_main_element_are_left_out():
+    page = "<main><div><a href=/>Home</a> <a href=/b>About</a></div><h1><a href=/c>Title</a></h1><p>Short text with a <a href=/d>link</a>.</p></main>"
+    assert extract_main_text(page) == "Title\nShort text with a link."
+
+
 def test_short_blocks_take_the_nearest_label():
     assert nearest_labels([None, True, None, None, None, False, None]) == [True, True, True, False, False, False, False]
     assert nearest_labels([None, None]) == [True, True]

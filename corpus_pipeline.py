@@ -34,8 +34,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Number of pieces and digests of the ids and of the decoded text, per document."""
-    return pieces.piece_digests(docs)
+    """Number of pieces and digests of the ids and of the decoded text, per document.
+
+    Sorting by ``place`` gives the order of the mix.
+    """
+    return pieces.piece_digests(docs.withColumn("place", mixing.written_place()), keep=("place",))
 
 
 STAGES = [

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import heapq
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from porchlight.llm.tables import column, spare
@@ -117,6 +117,18 @@ def in_mixed_order(mixed: DataFrame, columns: list[str], slot: str = "slot") ->
     return ordered.select(*[column(c) for c in columns])
 
 
+def written_place() -> Column:
+    """A number that sorts rows of reread Parquet files as they were written: by task, file of the task and row.
+
+    Spark reads files in an order of its own, so the order of rows alone doesn't last.
+    """
+
+    def number(pattern: str) -> Column:
+        return F.regexp_extract("_metadata.file_name", pattern, 1).cast("long")
+
+    return F.shiftleft(number("^part-(\\d+)"), 43) + F.shiftleft(number("-c(\\d+)\\."), 31) + F.col("_metadata.row_index")
+
+
 def document_mix(spark: SparkSession, root: str) -> DataFrame:
     """Where each document comes in a training mix that raises small sources."""
     return mix_sources(read_table(spark, root, "documents").select("doc_id", "source"))

@@ -113,11 +113,12 @@ def document_pieces(spark: SparkSession, root: str, tokenizers: str | None = Non
     return piece_digests(read_table(spark, root, "documents"), tokenizers)
 
 
-def piece_digests(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
+def piece_digests(docs: DataFrame, tokenizers: str | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], MODEL_FILE)
-    return encode_pieces(docs.select("doc_id", "text"), path).select(
+    return encode_pieces(docs.select("doc_id", "text", *keep), path).select(
         "doc_id",
         F.size("piece_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("piece_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        *keep,
     )

@@ -80,7 +80,7 @@ RULES: dict[str, Callable[[Column, Column], Column]] = {
     "repeated_words": lambda text, found: 100 * n_repeat_words(found) > 50 * F.size(found),
     "symbols": lambda text, found: 10 * n_symbols(text) > F.size(found),
     "word_length": lambda text, found: ~word_chars(text).between(2 * F.size(found), 15 * F.size(found)),
-    "wordless_tokens": lambda text, found: 5 * F.size(F.filter(found, lambda w: F.upper(w) == F.lower(w))) > 2 * F.size(found),
+    "wordless_tokens": lambda text, found: 5 * F.size(F.filter(found, lambda w: ~w.rlike("\\p{L}"))) > 2 * F.size(found),
     "capitals": lambda text, found: 2 * F.length(F.regexp_replace(text, "[^\\p{Lu}]+", "")) > word_chars(text),
     "repeated_lines": lambda text, found: let(lines(text), lambda x: 2 * n_repeated_lines(x) > F.size(x)),
 }

@@ -70,3 +70,10 @@ def test_order_of_rules_never_changes_the_verdict(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert q.keep_good(spark.createDataFrame([], "text string")).count() == 0
+
+
+def test_scripts_without_upper_case_have_words(spark):
+    """Made-up texts of Arabic, Hebrew, Hindi and Korean letters, and one of numbers."""
+    texts = [" ".join(a + b + c for a in letters for b in letters for c in letters) for letters in ("ابتث", "אבגד", "कखगघ", "가나다라", "1234")]
+    judged = q.judge(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r["rejected_by"] for r in judged.orderBy("doc_id").collect()] == [None] * 4 + ["wordless_tokens"]

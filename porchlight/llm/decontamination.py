@@ -1,6 +1,7 @@
 """Passages of test items inside training texts, found by an FM-index per shard of texts.
 
-A window is a run of consecutive words of an item. Texts are taken in shards of
+A window is a run of consecutive words of an item. Words are runs of ASCII letters,
+digits and all characters beyond ASCII; A-Z count as a-z. Texts are taken in shards of
 some megabytes. Each shard gets an index of its passages, all windows are searched
 in it at once, and their places are merged into spans to remove. Words
 that no item holds can't lie in a window, so they only part the passages.
@@ -13,13 +14,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from porchlight.llm.fm_index import FMIndex
 from porchlight.llm.near_dedup import U64, mix
 from porchlight.llm.tables import column, spare, store
+from porchlight.llm.word_bytes import LETTERS, Words, cut_words, hash_words, shards
 from porchlight.sources.tables import read_table
 
 WINDOW_WORDS = 10
@@ -29,52 +30,9 @@ SHARD_BYTES = 8_000_000
 PART_WINDOWS = 10_000
 BLOCK_WORDS = 1_000_000
 
-# Words are runs of ASCII digits, letters and all characters beyond ASCII; A-Z count as a-z.
-LOWER = np.array([ord(chr(i).lower()) if i < 128 and chr(i).isalnum() else i * (i > 127) for i in range(256)], np.uint8)
-
 FOUND = "struct<n_words: long, places: array<struct<first: long, last: long>>, spans: array<struct<start: long, end: long>>, items: array<string>>"
 
 
-class Words(NamedTuple):
-    """The words of some texts: first byte, byte after the last, number of the text."""
-
-    data: np.ndarray
-    text_starts: np.ndarray
-    starts: np.ndarray
-    ends: np.ndarray
-    text: np.ndarray
-
-
-def cut_words(texts: pa.Array) -> Words:
-    texts = texts.cast(pa.large_string()).fill_null("")
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
-    offsets = offsets - offsets[0]
-    inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = LOWER[data] > 0
-    starts = inside[1:] & ~inside[:-1]
-    ends = inside[:-1] & ~inside[1:]
-    # A word never goes on in the next text.
-    borders = offsets[inside[offsets] & inside[offsets + 1]]
-    starts[borders] = ends[borders] = True
-    starts = np.flatnonzero(starts)
-    return Words(data, offsets[:-1], starts, np.flatnonzero(ends), np.searchsorted(offsets, starts, side="right") - 1)
-
-
-def hash_words(words: Words, longest: int) -> np.ndarray:
-    """Hashes of the words in lower case, eight bytes at a time; 0 for words over ``longest`` bytes."""
-    lower = np.concatenate([LOWER[words.data], np.zeros(8, np.uint8)])
-    eight = np.ndarray(len(lower) - 7, "<u8", lower, strides=(1,))
-    hashes = np.zeros(len(words.starts), U64)
-    left, at = np.flatnonzero(words.ends - words.starts <= longest), 0
-    while len(left):
-        rest = words.ends[left] - words.starts[left] - at
-        taken = eight[words.starts[left] + at] << (U64(8) * (8 - np.minimum(rest, 8)).astype(U64))
-        hashes[left] = mix(hashes[left] + taken, 1) | U64(1)
-        left, at = left[rest > 8], at + 8
-    return hashes
-
-
 class Phrases(NamedTuple):
     """Distinct windows of a block of items, as numbers of words in ``vocabulary``, with the items that hold them."""
 
@@ -94,9 +52,9 @@ def item_parts(window: int):
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(batch.num_rows):
-                words = cut_words(batch["text"].slice(at, 1))
+                words = cut_words(batch["text"].slice(at, 1), LETTERS)
                 longest = int((words.ends - words.starts).max(initial=0))
-                hashes = hash_words(words, longest).view(np.int64)
+                hashes = hash_words(words).view(np.int64)
                 for first in range(0, max(len(hashes) - window + 1, min(len(hashes), 1)), PART_WINDOWS):
                     part = hashes[first : first + PART_WINDOWS + window - 1]
                     yield pa.RecordBatch.from_pydict(
@@ -154,7 +112,7 @@ def occurrences(phrases: Phrases, words: Words) -> tuple[np.ndarray, np.ndarray]
 
 def search(phrases: Phrases, texts: pa.Array, earlier: pa.Array | None) -> pa.Array:
     """What FOUND names for each text, with what ``earlier`` blocks of items found."""
-    words = cut_words(texts)
+    words = cut_words(texts, LETTERS)
     phrase, first = occurrences(phrases, words)
     n_texts, n_words = len(texts), len(words.starts)
     per_text = np.bincount(words.text, minlength=n_texts)
@@ -206,19 +164,11 @@ def search(phrases: Phrases, texts: pa.Array, earlier: pa.Array | None) -> pa.Ar
     )
 
 
-def shards(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive texts of about SHARD_BYTES; a longer text is a shard of its own."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False)
-    ends = np.flatnonzero(np.diff(np.cumsum(sizes) // SHARD_BYTES, append=-1)) + 1
-    for first, last in zip([0, *ends[:-1]], ends, strict=True) if len(sizes) else [(0, 0)]:
-        yield slice(int(first), int(last))
-
-
 def find_items(
     df: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text",
     window: int = WINDOW_WORDS, found: str = "found", block_words: int = BLOCK_WORDS,
 ) -> DataFrame:
-    """``df`` with a column ``found``: the items whose windows occur in the text, and where.
+    """``df`` with a new column ``found``: the items whose windows occur in the text, and where.
 
     Its fields are n_words; places (first and last number of the hit words, from 0); spans (the
     same as characters, end excluded) and items (their ids as text, each once). An item of fewer words than a window
@@ -239,7 +189,7 @@ def find_items(
 def searcher(shared, is_first: bool):
     @F.arrow_udf(FOUND)
     def searched(texts: pa.Array, earlier: pa.Array) -> pa.Array:
-        return pa.concat_arrays([search(shared.value, texts[x], None if is_first else earlier[x]) for x in shards(texts)])
+        return pa.concat_arrays([search(shared.value, texts[x], None if is_first else earlier[x]) for x in shards(texts, SHARD_BYTES)])
 
     return searched
 

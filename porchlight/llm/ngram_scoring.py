@@ -7,10 +7,10 @@ expectation-maximisation on held-out counts: each token is taken out of the
 counts before they predict it.
 
 Counts never pass through one place. Documents are packed into slices of
-about a million tokens. Each slice asks every part of the hash space once
-for the counts of its distinct words and pairs; a part sums what all slices
-hold and answers each. Requests and answers are packed arrays, so the shuffle
-holds distinct pairs of slices and not tokens.
+some megabytes. Each slice asks every part of the hash space once for the counts
+of its distinct words and pairs; a part sums what all slices hold and answers
+each. The answers are joined to the slices once and stored, and both learning and
+scoring read that table. Numbers travel packed, so a token takes about two bytes.
 """
 
 from __future__ import annotations
@@ -24,47 +24,56 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from porchlight.llm.near_dedup import U64, mix
-from porchlight.llm.quality_rules import words
-from porchlight.llm.tables import column, store, text_or_empty
+from porchlight.llm.tables import column, store
+from porchlight.llm.word_bytes import cut_words, hash_words, shards
 from porchlight.sources.tables import read_table
 
-SLICE_TOKENS = 1_000_000
-# Distinct words and pairs that one part of the hash space gets at most, about.
-PART_KEYS = 2_000_000
+SLICE_BYTES = 10_000_000
+# Tokens of all texts for each part of the hash space; it gets about half as many distinct pairs.
+PART_TOKENS = 4_000_000
 # Pairs are counted under 48-bit hashes: of a trillion pairs, one in 300 would share its count.
-PAIR_BYTES = 6
+PAIR_BITS = 48
 # Contexts are in one bucket if their counts have the same number of binary digits.
 BUCKETS = 48
 # Ratios of estimates are rounded to this share of a factor of two for learning.
 STEPS = 4
 NEVER = -(10**4)
 
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-SLICES = "slice long, ids array<long>, learn array<boolean>, lengths array<int>, words array<long>, tokens array<int>"
-REQUESTS = "slice long, part int, words array<long>, word_counts array<int>, pairs binary, pair_counts array<int>"
-ANSWERS = "slice long, part int, word_counts array<long>, pair_counts array<long>, vocabulary long"
+END = U64(2)
 
+SLICES = "slice long, ids array<long>, learn array<boolean>, lengths array<int>, words binary, tokens binary"
+REQUESTS = "slice long, part int, words binary, word_counts binary, pairs binary, pair_counts binary"
+ANSWERS = "slice long, part int, word_counts binary, pair_counts binary, vocabulary long"
+COUNTED = "ids array<long>, learn array<boolean>, lengths array<int>, words binary, pairs binary, vocabulary long"
 
-def token_hashes(text: Column) -> Column:
-    """Hashes of the words, A-Z in lower case, then one for the end of the text."""
-    lower = F.translate(text_or_empty(text), CAPITALS, CAPITALS.lower())
-    return F.concat(F.transform(words(lower), lambda w: F.xxhash64(w)), F.array(F.xxhash64(F.lit(""))))
 
+def pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers from 0 as compressed bytes, the lowest bytes of all numbers first."""
+    wide = numbers.astype("<u8").view(np.uint8).reshape(-1, 8)
+    used = (int(numbers.max(initial=0)).bit_length() + 7) // 8
+    return len(numbers).to_bytes(7, "little") + bytes([used]) + pa.compress(wide[:, :used].T.tobytes(), "zstd", asbytes=True)
 
-def cut_slices(slice_tokens: int):
+
+def unpack(packed: bytes) -> np.ndarray:
+    n, used = int.from_bytes(packed[:7], "little"), packed[7]
+    wide = np.zeros((n, 8), np.uint8)
+    wide[:, :used] = np.frombuffer(pa.decompress(packed[8:], n * used, "zstd"), np.uint8).reshape(used, n).T
+    return wide.view(U64).ravel()
+
+
+def cut_slices(slice_bytes: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 24
         for batch in batches:
-            ends = batch["hashes"].offsets.to_numpy().astype(int)
-            hashes, lengths = batch["hashes"].flatten().to_numpy(), np.diff(ends)
-            ends = ends - ends[0]
-            of = ends[:-1] // slice_tokens
-            for s in np.unique(of):
-                first, last = np.searchsorted(of, [s, s + 1])
-                found, tokens = np.unique(hashes[ends[first] : ends[last]].view(U64), return_inverse=True)
-                part = batch.slice(first, last - first)
-                row = [number, part["id"], part["learn"], lengths[first:last].astype(np.int32), found.view(np.int64), tokens.astype(np.int32)]
-                yield one_row(SLICES, row)
+            for part in shards(batch["text"], slice_bytes) if batch.num_rows else ():
+                words = cut_words(batch["text"][part])
+                lengths = np.bincount(words.text, minlength=part.stop - part.start) + 1
+                hashes = np.full(lengths.sum(), END)
+                is_word = np.ones(len(hashes), bool)
+                is_word[np.cumsum(lengths) - 1] = False
+                hashes[is_word] = hash_words(words)
+                found, tokens = np.unique(hashes, return_inverse=True)
+                yield one_row(SLICES, [number, batch["id"][part], batch["learn"][part], lengths.astype(np.int32), pack(found), pack(tokens)])
                 number += 1
 
     return cut
@@ -87,19 +96,21 @@ class Slice:
     """The tokens of a slice and its distinct pairs, in the order in which they are asked for."""
 
     def __init__(self, table: pa.Table | pa.RecordBatch, at: int = 0):
-        def values(name: str) -> pa.Array:
-            return table[name][at].values
-
-        self.ids, self.lengths = values("ids"), values("lengths").to_numpy()
-        self.words, self.tokens = values("words").to_numpy().view(U64), values("tokens").to_numpy()
-        self.learned = np.repeat(values("learn").to_numpy(zero_copy_only=False).astype(bool), self.lengths)
-        ends = np.cumsum(self.lengths)
-        self.before = np.concatenate([[0], self.tokens[:-1]])
-        self.before[ends - self.lengths] = self.tokens[-1]  # a text starts after an end
-        joined = mix(mix(self.words[self.before], 1) + self.words[self.tokens]) >> U64(64 - 8 * PAIR_BYTES)
+        lengths = table["lengths"][at].values.to_numpy()
+        self.words, self.tokens = unpack(table["words"][at].as_py()), unpack(table["tokens"][at].as_py()).astype(np.int32)
+        self.learned = np.repeat(table["learn"][at].values.to_numpy(zero_copy_only=False).astype(bool), lengths)
+        joined = mix(mix(before(self.words[self.tokens], lengths), 1) + self.words[self.tokens]) >> U64(64 - PAIR_BITS)
         self.pairs, self.pair_of = np.unique(joined, return_inverse=True)
 
 
+def before(tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each token the one before it; a text starts after an end."""
+    ends = np.cumsum(lengths)
+    found = np.concatenate([tokens[:1], tokens[:-1]])
+    found[ends - lengths] = tokens[ends - 1]
+    return found
+
+
 def parts_of(keys: np.ndarray, bits: int, n_parts: int) -> np.ndarray:
     """Where each part of the key space begins in the sorted keys."""
     return np.searchsorted((keys >> U64(bits - 32)) * U64(n_parts) >> U64(32), np.arange(n_parts + 1).astype(U64))
@@ -110,15 +121,14 @@ def ask(n_parts: int):
         for batch in batches:
             for at in range(batch.num_rows):
                 s = Slice(batch, at)
-                word_counts = np.bincount(s.tokens[s.learned], minlength=len(s.words)).astype(np.int32)
-                pair_counts = np.bincount(s.pair_of[s.learned], minlength=len(s.pairs)).astype(np.int32)
-                packed = s.pairs.view(np.uint8).reshape(-1, 8)[:, :PAIR_BYTES]
-                w, p = parts_of(s.words, 64, n_parts), parts_of(s.pairs, 8 * PAIR_BYTES, n_parts)
+                word_counts = np.bincount(s.tokens[s.learned], minlength=len(s.words))
+                pair_counts = np.bincount(s.pair_of[s.learned], minlength=len(s.pairs))
+                w, p = parts_of(s.words, 64, n_parts), parts_of(s.pairs, PAIR_BITS, n_parts)
                 for i in range(n_parts):
                     a, b = slice(w[i], w[i + 1]), slice(p[i], p[i + 1])
                     if a.stop > a.start or b.stop > b.start:
-                        row = [batch["slice"][at].as_py(), np.int32(i), s.words[a].view(np.int64), word_counts[a], packed[b].tobytes(), pair_counts[b]]
-                        yield one_row(REQUESTS, row)
+                        row = [s.words[a], word_counts[a], s.pairs[b], pair_counts[b]]
+                        yield one_row(REQUESTS, [batch["slice"][at].as_py(), np.int32(i), *map(pack, row)])
 
     return requests
 
@@ -126,36 +136,42 @@ def ask(n_parts: int):
 def answer(part: pa.Table) -> pa.Table:
     """Sums the counts of one part of the key space over all slices and answers each slice."""
 
-    def totals(keys: list[np.ndarray], counts: str) -> tuple[list[np.ndarray], int]:
-        _, of = np.unique(np.concatenate(keys), return_inverse=True)
-        each = np.concatenate([x.values.to_numpy() for x in part[counts]])
-        summed = np.bincount(of, weights=each).astype(np.int64) if len(of) else np.zeros(0, np.int64)
-        return np.split(summed[of], np.cumsum([len(k) for k in keys])[:-1]), int((summed > 0).sum())
-
-    def unpacked(pairs: bytes) -> np.ndarray:
-        wide = np.zeros((len(pairs) // PAIR_BYTES, 8), np.uint8)
-        wide[:, :PAIR_BYTES] = np.frombuffer(pairs, np.uint8).reshape(-1, PAIR_BYTES)
-        return wide.view(U64).ravel()
+    def totals(keys: str, counts: str) -> tuple[list[bytes], int]:
+        each = [unpack(x.as_py()) for x in part[keys]]
+        _, of = np.unique(np.concatenate(each), return_inverse=True)
+        summed = np.bincount(of, weights=np.concatenate([unpack(x.as_py()) for x in part[counts]])).astype(np.int64)
+        ends = np.cumsum([0, *map(len, each)])
+        return [pack(summed[of[a:b]]) for a, b in zip(ends[:-1], ends[1:], strict=True)], int((summed > 0).sum())
 
-    word_totals, vocabulary = totals([x.values.to_numpy() for x in part["words"]], "word_counts")
-    pair_totals, _ = totals([unpacked(x.as_py()) for x in part["pairs"]], "pair_counts")
+    word_counts, vocabulary = totals("words", "word_counts")
+    pair_counts, _ = totals("pairs", "pair_counts")
     return pa.table(
         {
             "slice": part["slice"],
             "part": part["part"],
-            "word_counts": pa.array(word_totals, pa.list_(pa.int64())),
-            "pair_counts": pa.array(pair_totals, pa.list_(pa.int64())),
-            "vocabulary": pa.array([vocabulary] + [0] * (len(word_totals) - 1), pa.int64()),
+            "word_counts": pa.array(word_counts, pa.binary()),
+            "pair_counts": pa.array(pair_counts, pa.binary()),
+            "vocabulary": pa.array([vocabulary] + [0] * (len(word_counts) - 1), pa.int64()),
         }
     )
 
 
-def counted(table: pa.Table, answers: pa.Table) -> tuple[Slice, np.ndarray, np.ndarray, np.ndarray]:
-    """A slice and, for each token, the counts of the pair, of its context and of the word."""
+def count_tokens(table: pa.Table, answers: pa.Table) -> pa.Table:
+    """A slice with the counts of each token's word and of its pair with the word before."""
     s, answers = Slice(table), answers.sort_by("part")
-    word_counts = np.concatenate([x.values.to_numpy() for x in answers["word_counts"]])
-    pair_counts = np.concatenate([x.values.to_numpy() for x in answers["pair_counts"]])
-    return s, pair_counts[s.pair_of], word_counts[s.before], word_counts[s.tokens]
+    words, pairs = (np.concatenate([unpack(x.as_py()) for x in answers[c]]) for c in ("word_counts", "pair_counts"))
+    row = [*(table[c][0].values for c in ("ids", "learn", "lengths")), pack(words[s.tokens]), pack(pairs[s.pair_of])]
+    return pa.Table.from_batches([one_row(COUNTED, [*row, sum(answers["vocabulary"].to_pylist())])])
+
+
+def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Of each slice: ids, lengths, which tokens were learned, and per token the counts of pair, context and word."""
+    for batch in batches:
+        for at in range(batch.num_rows):
+            lengths = batch["lengths"][at].values.to_numpy()
+            learned = np.repeat(batch["learn"][at].values.to_numpy(zero_copy_only=False).astype(bool), lengths)
+            word, pair = (unpack(batch[c][at].as_py()).astype(np.int64) for c in ("words", "pairs"))
+            yield batch["ids"][at].values, lengths, learned, pair, before(word, lengths), word
 
 
 def bucket_of(contexts: np.ndarray) -> np.ndarray:
@@ -169,14 +185,14 @@ def held_out_counts(n_tokens: int, vocabulary: int):
         with np.errstate(divide="ignore"):
             return np.where(share > 0, np.round(STEPS * np.log2(np.maximum(share, 1e-300) * (vocabulary + 1))), NEVER).astype(np.int64)
 
-    def counts(table: pa.Table, answers: pa.Table) -> pa.Table:
-        s, pair, context, word = counted(table, answers)
-        pair, context, word = (x[s.learned] - 1 for x in (pair, context, word))
-        # The three numbers are packed into one, which sorts much faster than rows.
-        pair_step, word_step = steps(pair / np.maximum(context, 1)) - NEVER, steps(word / max(n_tokens - 1, 1)) - NEVER
-        kinds, n = np.unique((bucket_of(context).astype(np.int64) << 40) + (pair_step << 20) + word_step, return_counts=True)
-        low = (1 << 20) - 1
-        return pa.table({"bucket": kinds >> 40, "pair": (kinds >> 20 & low) + NEVER, "word": (kinds & low) + NEVER, "n": n})
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, learned, *found in counted(batches):
+            pair, context, word = (x[learned] - 1 for x in found)
+            # The three numbers are packed into one, which sorts much faster than rows.
+            pair_step, word_step = steps(pair / np.maximum(context, 1)) - NEVER, steps(word / max(n_tokens - 1, 1)) - NEVER
+            kinds, n = np.unique((bucket_of(context).astype(np.int64) << 40) + (pair_step << 20) + word_step, return_counts=True)
+            low = (1 << 20) - 1
+            yield pa.RecordBatch.from_pydict({"bucket": kinds >> 40, "pair": (kinds >> 20 & low) + NEVER, "word": (kinds & low) + NEVER, "n": n})
 
     return counts
 
@@ -198,26 +214,26 @@ def learn_weights(seen: np.ndarray, turns: int = 40) -> np.ndarray:
 
 
 def score(weights: np.ndarray, n_tokens: int, vocabulary: int):
-    def scores(table: pa.Table, answers: pa.Table) -> pa.Table:
-        s, pair, context, word = counted(table, answers)
-        mixed = weights[bucket_of(context)]
-        chance = mixed[:, 0] * pair / np.maximum(context, 1) + mixed[:, 1] * word / max(n_tokens, 1) + mixed[:, 2] / (vocabulary + 1)
-        starts = np.cumsum(s.lengths) - s.lengths
-        return pa.table(
-            {
-                "id": s.ids,
-                "n_tokens": s.lengths.astype(np.int64),
-                "n_known": np.add.reduceat((word > 0).astype(np.int64), starts),
-                "base_score": np.add.reduceat(np.log10((word + 1) / (n_tokens + vocabulary + 1)), starts),
-                "score": np.add.reduceat(np.log10(chance), starts),
-            }
-        )
+    def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, lengths, _, pair, context, word in counted(batches):
+            mixed = weights[bucket_of(context)]
+            chance = mixed[:, 0] * pair / np.maximum(context, 1) + mixed[:, 1] * word / max(n_tokens, 1) + mixed[:, 2] / (vocabulary + 1)
+            starts = np.cumsum(lengths) - lengths
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "id": ids,
+                    "n_tokens": lengths.astype(np.int64),
+                    "n_known": np.add.reduceat((word > 0).astype(np.int64), starts),
+                    "base_score": np.add.reduceat(np.log10((word + 1) / (n_tokens + vocabulary + 1)), starts),
+                    "score": np.add.reduceat(np.log10(chance), starts),
+                }
+            )
 
     return scores
 
 
 def score_texts(
-    df: DataFrame, learn: Column, doc_id: str = "doc_id", text: str = "text", slice_tokens: int = SLICE_TOKENS, part_keys: int = PART_KEYS
+    df: DataFrame, learn: Column, doc_id: str = "doc_id", text: str = "text", slice_bytes: int = SLICE_BYTES, part_tokens: int = PART_TOKENS
 ) -> DataFrame:
     """Log10 probability of every text under a model learned from the rows where ``learn`` holds.
 
@@ -225,24 +241,22 @@ def score_texts(
     seen in learning), base_score (single words, one added to each count),
     score (the model) and train_tokens. NULL and empty texts are one end.
     """
-    asked = df.select(column(doc_id).cast("long").alias("id"), F.coalesce(learn, F.lit(False)).alias("learn"), token_hashes(column(text)).alias("hashes"))
-    slices = store(asked.mapInArrow(cut_slices(slice_tokens), SLICES), "slices")
-    per_slice = F.aggregate(F.arrays_zip("learn", "lengths"), F.lit(0).cast("long"), lambda n, x: n + F.when(x["learn"], x["lengths"]).otherwise(0))
-    n_tokens, n_all = slices.agg(F.coalesce(F.sum(per_slice), F.lit(0)), F.coalesce(F.sum(F.size("tokens")), F.lit(0))).first()
-
-    requests = slices.mapInArrow(ask(1 + n_all // part_keys), REQUESTS)
-    answers = store(requests.groupBy("part").applyInArrow(answer, ANSWERS), "counts")
-    vocabulary = answers.agg(F.coalesce(F.sum("vocabulary"), F.lit(0))).first()[0]
-    answers = answers.drop("vocabulary")
-
-    held_out = slices.groupBy("slice").cogroup(answers.groupBy("slice"))
-    held_out = held_out.applyInArrow(held_out_counts(n_tokens, vocabulary), "bucket long, pair long, word long, n long")
+    asked = df.select(column(doc_id).cast("long").alias("id"), F.coalesce(learn, F.lit(False)).alias("learn"), column(text).alias("text"))
+    slices = store(asked.mapInArrow(cut_slices(slice_bytes), SLICES), "slices")
+
+    def tokens(learned: bool) -> Column:
+        each = F.aggregate(F.arrays_zip("learn", "lengths"), F.lit(0).cast("long"), lambda n, x: n + F.when(x["learn"] | (not learned), x["lengths"]).otherwise(0))
+        return F.coalesce(F.sum(each), F.lit(0))
+
+    n_tokens, n_all = slices.agg(tokens(True), tokens(False)).first()
+    answers = slices.mapInArrow(ask(1 + n_all // part_tokens), REQUESTS).groupBy("part").applyInArrow(answer, ANSWERS)
+    joined = store(slices.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(count_tokens, COUNTED), "counts")
+    vocabulary = joined.agg(F.coalesce(F.sum("vocabulary"), F.lit(0))).first()[0]
+
+    held_out = joined.mapInArrow(held_out_counts(n_tokens, vocabulary), "bucket long, pair long, word long, n long")
     seen = held_out.groupBy("bucket", "pair", "word").agg(F.sum("n")).collect()
     weights = learn_weights(np.array(seen, dtype=float).reshape(-1, 4))
-
-    scored = slices.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(
-        score(weights, n_tokens, vocabulary), "id long, n_tokens long, n_known long, base_score double, score double"
-    )
+    scored = joined.mapInArrow(score(weights, n_tokens, vocabulary), "id long, n_tokens long, n_known long, base_score double, score double")
     return scored.withColumn("train_tokens", F.lit(n_tokens).cast("long"))
 
 

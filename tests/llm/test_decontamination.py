@@ -73,12 +73,11 @@ def test_found_passages_equal_a_plain_search(spark, block_words):
     assert 50 < n_hit < len(texts)
 
 
-def test_texts_are_searched_whole_over_several_shards(monkeypatch):
-    monkeypatch.setattr(d, "SHARD_BYTES", 200)
+def test_texts_are_searched_whole_over_several_shards():
     texts = d.pa.array(["a" * 150, None, "b" * 500, "", "c" * 30, "d" * 30])
-    parts = list(d.shards(texts))
+    parts = list(d.shards(texts, 200))
     assert [t for p in parts for t in texts[p].to_pylist()] == texts.to_pylist() and len(parts) > 1
-    assert len(list(d.shards(texts[:0]))) == 1
+    assert len(list(d.shards(texts[:0], 200))) == 1
 
 
 def test_empty_tables_and_removal(spark):

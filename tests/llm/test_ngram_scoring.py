@@ -29,10 +29,10 @@ def rows():
     return [(i, t) for i, t in enumerate(odd + [chain_text(r, r.randrange(5, 200)) for _ in range(400)])] + [(None, "w1 w2"), (7, "again"), (7, "again")]
 
 
-@pytest.mark.parametrize("slice_tokens, part_keys", [(1_000_000, 2_000_000), (3_000, 5_000)])
-def test_counts_and_held_out_accuracy(spark, rows, slice_tokens, part_keys):
+@pytest.mark.parametrize("slice_bytes, part_tokens", [(10_000_000, 4_000_000), (9_000, 5_000)])
+def test_counts_and_held_out_accuracy(spark, rows, slice_bytes, part_tokens):
     df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
-    got = ngram_scoring.score_texts(df, F.col("doc_id") % 5 != 0, slice_tokens=slice_tokens, part_keys=part_keys).collect()
+    got = ngram_scoring.score_texts(df, F.col("doc_id") % 5 != 0, slice_tokens=slice_bytes, part_tokens=part_keys).collect()
 
     def tokens(text):
         lower = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
@@ -51,6 +51,34 @@ def test_counts_and_held_out_accuracy(spark, rows, slice_tokens, part_keys):
     assert sum(r["score"] for r in held_out) > 0.6 * sum(r["base_score"] for r in held_out)
 
 
+def test_scores_equal_the_mixture_over_plain_counts(spark):
+    """Made-up texts scored with weights learned from each training token's own estimates."""
+    r = random.Random(3)
+    texts = {i: chain_text(r, r.randrange(1, 80)) for i in range(120)}
+    got = ngram_scoring.score_texts(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), F.col("doc_id") % 3 > 0).collect()
+
+    tokens = {i: ["", *t.lower().split(), ""] for i, t in texts.items()}
+    learned = [pair for i, t in tokens.items() if i % 3 for pair in zip(t, t[1:], strict=False)]
+    pairs, words, total = Counter(learned), Counter(w for _, w in learned), len(learned)
+
+    def step(share):
+        return round(ngram_scoring.STEPS * math.log2(share * (len(words) + 1))) if share > 0 else ngram_scoring.NEVER
+
+    seen = Counter()
+    for a, b in learned:
+        context = words[a] - 1
+        seen[context.bit_length(), step((pairs[a, b] - 1) / max(context, 1)), step((words[b] - 1) / (total - 1))] += 1
+    weights = ngram_scoring.learn_weights(ngram_scoring.np.array([(*k, n) for k, n in seen.items()], dtype=float))
+
+    def chance(a, b):
+        return weights[words[a].bit_length()] @ [pairs[a, b] / max(words[a], 1), words[b] / total, 1 / (len(words) + 1)]
+
+    def plain(t):
+        return sum(math.log10(chance(a, b)) for a, b in zip(t, t[1:], strict=False))
+
+    assert {x["id"]: x["score"] for x in got} == pytest.approx({i: plain(t) for i, t in tokens.items()}, rel=1e-9)
+
+
 def test_model_is_a_distribution_and_learns_the_better_estimate():
     seen = ngram_scoring.np.array([[5, 40, 4, 90], [5, ngram_scoring.NEVER, 4, 10], [0, ngram_scoring.NEVER, 8, 5]], dtype=float)
     weights = ngram_scoring.learn_weights(seen)

@@ -48,12 +48,6 @@ def scorecard(rows: DataFrame, facts: DataFrame, keys: list[str]) -> DataFrame:
     return group_pairs(rows, facts, keys).groupBy(*keys).agg(*scorecard_aggregates())
 
 
-def scorecard_of_rows(rows_with_facts: DataFrame, keys: list[str]) -> DataFrame:
-    """Scorecard when the rows already carry the order facts (no join needed)."""
-    pairs = rows_with_facts.select(*keys, "order_id", *FACT_COLUMNS).distinct()
-    return pairs.groupBy(*keys).agg(*scorecard_aggregates())
-
-
 def hierarchy_scorecard(
     rows: DataFrame, facts: DataFrame, levels: list[tuple[str, list[str]]], all_keys: list[str]
 ) -> DataFrame:

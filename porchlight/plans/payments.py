@@ -92,31 +92,21 @@ def payment_method_control(spark: SparkSession, root: str) -> DataFrame:
 
     Slow manual payment methods delay approval; splitting the correlations by
     type shows whether the delivery-score link holds within each method.
-    Distinct reviewed (order, type) pairs carry the lag; review rows carry the r values.
+    Each reviewed order's lag counts once per type; the r values are over its reviews.
     """
     data = MarketData(spark, root)
     pairs = data.table("order_payments").select("order_id", "payment_type").distinct()
-    metrics = data.metrics().select(
-        "order_id", *METRIC_COLUMNS, day_diff(APPROVED, PURCHASED).alias("approval_lag")
+    metrics = data.metrics().select("order_id", *METRIC_COLUMNS, day_diff(APPROVED, PURCHASED).alias("approval_lag"))
+    # An order's few reviews travel as one row, so that its first can stand for the order.
+    reviews = data.table("order_reviews").groupBy("order_id").agg(F.collect_list(F.struct("review_score")).alias("reviews"))
+    rows = pairs.join(metrics, "order_id").join(reviews, "order_id").select(
+        "payment_type", *METRIC_COLUMNS, "approval_lag", F.posexplode("reviews").alias("at", "review")
     )
-    reviews = data.table("order_reviews").select("order_id", "review_score")
-    # One row per (pair, review); both results come from these rows, so the joins run once.
-    rows = pairs.join(metrics, "order_id").join(reviews, "order_id")
-    # Grouping by (type, order) keeps the join's order_id partitioning: no extra shuffle.
-    by_pair = (
-        rows.groupBy("payment_type", "order_id")
-        .agg(F.max("approval_lag").alias("approval_lag"))
-        .groupBy("payment_type")
-        .agg(
-            F.count(F.lit(1)).alias("order_count"),
-            round_ratio(F.sum("approval_lag"), F.count("approval_lag"), 1).alias("avg_approval_lag_days"),
-        )
-    )
-    by_review = rows.groupBy("payment_type").agg(
-        *[pearson_r(m, "review_score").alias(f"corr_{m}") for m in METRIC_COLUMNS]
-    )
-    return by_pair.join(by_review, "payment_type").select(
-        "payment_type", "order_count", "avg_approval_lag_days", *[f"corr_{m}" for m in METRIC_COLUMNS]
+    rows = rows.select("*", "review.review_score", F.when(F.col("at") == 0, F.col("approval_lag")).alias("lag_once"))
+    return rows.groupBy("payment_type").agg(
+        F.count_if(F.col("at") == 0).alias("order_count"),
+        round_ratio(F.sum("lag_once"), F.count("lag_once"), 1).alias("avg_approval_lag_days"),
+        *[pearson_r(m, "review_score").alias(f"corr_{m}") for m in METRIC_COLUMNS],
     )
 
 

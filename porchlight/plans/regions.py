@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from porchlight.functions.rounding import round_half_away, round_ratio
 from porchlight.functions.stats import pearson_r
+from porchlight.functions.times import day_diff
+from porchlight.operators.orders import CARRIER, DELIVERED
 from porchlight.operators.percentiles import nearest_rank_percentiles
-from porchlight.operators.scorecard import hierarchy_scorecard, rollup_scorecard, scorecard_of_rows
+from porchlight.operators.scorecard import hierarchy_scorecard, rollup_scorecard, scorecard_aggregates
 from porchlight.operators.variance import group_means, variance_of_means
 from porchlight.plans.context import CURRENT_ORDERS_SQL, METRICS_CTE_SQL, MarketData, pearson_sql, rounded_sql
 from porchlight.plans.sellers import scorecard_select_sql
@@ -256,18 +258,25 @@ UNION ALL SELECT 'zip', avg(v) FROM zv"""
 )
 
 
-def _route_rows(data: MarketData) -> DataFrame:
-    """Order lines with seller state, buyer state and the order facts (one snapshot pass)."""
-    lines = data.table("order_lines").select("order_id", "seller_id")
-    facts = data.facts().select("order_id", "customer_id", "delivery_delta", "order_mean_score")
+ROUTE = ["seller_state", "customer_state"]
+
+
+def route_orders(data: MarketData, orders: DataFrame) -> DataFrame:
+    """Each of ``orders`` once for every (seller state, buyer state) route that its lines take.
+
+    Both states are added before lines and orders meet, so lines are shuffled by order once.
+    """
     sellers = data.table("merchants").select("seller_id", "seller_state")
     buyers = data.table("buyers").select("customer_id", "customer_state")
-    return lines.join(facts, "order_id").join(sellers, "seller_id").join(buyers, "customer_id")
+    lines = data.table("order_lines").select("order_id", "seller_id").join(sellers, "seller_id").drop("seller_id")
+    return lines.join(orders.join(buyers, "customer_id").drop("customer_id"), "order_id").dropDuplicates(["order_id", "seller_state"])
 
 
 def state_route_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Delivery scorecard per (seller state, buyer state) route."""
-    return scorecard_of_rows(_route_rows(MarketData(spark, root)), ["seller_state", "customer_state"])
+    data = MarketData(spark, root)
+    facts = data.facts().select("order_id", "customer_id", "delivery_delta", "order_mean_score")
+    return route_orders(data, facts).groupBy(*ROUTE).agg(*scorecard_aggregates())
 
 
 ROUTE_ROWS_SQL = """, routes AS (
@@ -281,6 +290,46 @@ STATE_ROUTE_SCORECARD_SQL = (
 )
 
 
+def route_transit_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Per route, mean days in seller dispatch and in carrier transit, for late orders and for the others.
+
+    A route whose late orders differ in transit has slow carriers; one whose
+    late orders differ in dispatch has slow sellers.
+    """
+    data = MarketData(spark, root)
+    legs = data.metrics().where(F.col("delivery_delta").isNotNull()).select(
+        "order_id",
+        "customer_id",
+        (F.col("delivery_delta") > 0).alias("late"),
+        F.col("dispatch_speed").alias("dispatch"),
+        day_diff(DELIVERED, CARRIER).alias("transit"),
+    )
+    pairs = route_orders(data, legs.where("dispatch is not null and transit is not null"))
+    late = F.count_if("late")
+    means = []
+    for name, counted in (("late", F.col("late")), ("other", ~F.col("late"))):
+        for leg in ("dispatch", "transit"):
+            means.append(round_ratio(F.sum(F.when(counted, F.col(leg))), F.count_if(counted), 1).alias(f"{name}_{leg}_days"))
+    return pairs.groupBy(*ROUTE).agg(F.count(F.lit(1)).alias("order_count"), late.alias("late_count"), *means)
+
+
+ROUTE_TRANSIT_ATTRIBUTION_SQL = (
+    METRICS_CTE_SQL
+    + """, legs AS (
+    SELECT DISTINCT s.seller_state, b.customer_state, m.order_id, m.delivery_delta > 0 AS late, m.dispatch_speed AS dispatch,
+        date_diff('day', CAST(m.order_delivered_carrier_date AS DATE), CAST(m.order_delivered_customer_date AS DATE)) AS transit
+    FROM order_lines l JOIN merchants s USING (seller_id) JOIN metrics m USING (order_id) JOIN buyers b ON b.customer_id = m.customer_id
+    WHERE m.delivery_delta IS NOT NULL AND m.dispatch_speed IS NOT NULL)
+SELECT seller_state, customer_state, count(*) AS order_count, count(*) FILTER (WHERE late) AS late_count, """
+    + ", ".join(
+        rounded_sql(f"sum({leg}) FILTER (WHERE {kind})", f"count(*) FILTER (WHERE {kind})", 1) + f" AS {name}_{leg}_days"
+        for name, kind in (("late", "late"), ("other", "NOT late"))
+        for leg in ("dispatch", "transit")
+    )
+    + " FROM legs GROUP BY 1, 2"
+)
+
+
 def freight_share_by_route(spark: SparkSession, root: str) -> DataFrame:
     """Freight as a share of what buyers paid per (seller state, buyer state) route, beside its late rate.
 
@@ -342,12 +391,9 @@ def route_estimate_recalibration(spark: SparkSession, root: str) -> DataFrame:
     A route whose median is far below zero has promises to tighten; a high
     90th percentile asks for a buffer.
     """
-    pairs = (
-        _route_rows(MarketData(spark, root))
-        .select("seller_state", "customer_state", "order_id", "delivery_delta")
-        .where(F.col("delivery_delta").isNotNull())
-        .distinct()
-    )
+    data = MarketData(spark, root)
+    orders = data.metrics().select("order_id", "customer_id", "delivery_delta").where(F.col("delivery_delta").isNotNull())
+    pairs = route_orders(data, orders)
     out = nearest_rank_percentiles(
         pairs,
         ["seller_state", "customer_state"],

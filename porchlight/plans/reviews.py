@@ -1,14 +1,22 @@
-"""Review behaviour against delivery: written complaints and answer times."""
+"""Review behaviour against delivery: written complaints, answer times, and what else moves scores."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import unicodedata
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from porchlight.functions.buckets import DELTA_BUCKETS, bucket_label
 from porchlight.functions.rounding import round_ratio
 from porchlight.functions.times import day_diff, parse_time
+from porchlight.operators.orders import PURCHASED
 from porchlight.plans.context import METRICS_CTE_SQL, MarketData, rounded_sql
+from porchlight.session import work_dir
+from porchlight.sources.sink import write_table
 
 
 def comment_rate_by_delivery_bucket(spark: SparkSession, root: str) -> DataFrame:
@@ -249,3 +257,161 @@ SELECT r.seller_id, r.line_count, r.pct_delayed,
     coalesce(a.review_count, 0) AS review_count, coalesce(a.answered_count, 0) AS answered_count, a.avg_answer_days
 FROM late_rates r LEFT JOIN answered a USING (seller_id)"""
 )
+
+
+def score_drivers_beyond_delivery(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Categories, sellers and buyer states with their mean score beside the one that their deliveries explain.
+
+    A review is expected to have the mean score of all reviews in its delivery
+    bucket. It counts once for each category and seller among its order's lines
+    and for its buyer's state. A negative score_gap is worse than delivery explains.
+    """
+    out = out or work_dir(spark, "score_drivers")
+    data = MarketData(spark, root)
+    scores = data.table("order_reviews").where("review_score is not null").groupBy("order_id")
+    scores = scores.agg(F.count(F.lit(1)).alias("n"), F.sum("review_score").alias("total"))
+    bucket = bucket_label("delivery_delta", DELTA_BUCKETS).alias("bucket")
+    write_table(data.metrics().select("order_id", "customer_id", bucket).join(scores, "order_id"), f"{out}/reviewed_orders")
+    orders = spark.read.parquet(f"{out}/reviewed_orders")
+
+    names = data.table("category_names").select("product_category_name", "product_category_name_english")
+    category = F.coalesce("product_category_name_english", "product_category_name")
+    products = data.table("products").join(names, "product_category_name", "left").select("product_id", F.array(category).alias("category"))
+    lines = data.table("order_lines").select("order_id", "seller_id", "product_id").join(products, "product_id", "left")
+
+    def driver(name: str, value: Column) -> Column:
+        return F.struct(F.lit(name).alias("driver"), value.alias("value"))
+
+    # A line without a product row has no category, which differs from a category without a name.
+    both = F.array(driver("seller", F.col("seller_id")), F.when(F.col("category").isNotNull(), driver("category", F.col("category")[0])))
+    of_lines = lines.select("order_id", F.explode(both).alias("of")).where("of is not null").select("order_id", "of.driver", "of.value")
+    of_lines = of_lines.join(orders.drop("customer_id"), "order_id").dropDuplicates(["order_id", "driver", "value"]).drop("order_id")
+    buyers = data.table("buyers").select("customer_id", F.lit("customer_state").alias("driver"), F.col("customer_state").alias("value"))
+    of_buyers = buyers.join(orders, "customer_id").select(of_lines.columns)
+
+    summed = of_lines.unionAll(of_buyers).groupBy("driver", "value", "bucket").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    expected = orders.groupBy("bucket").agg((F.sum("total") / F.sum("n")).alias("mean"))
+    n, total, explained = F.sum("n"), F.sum("total"), F.sum(F.col("n") * F.col("mean"))
+    return summed.join(expected, "bucket").groupBy("driver", "value").agg(
+        n.alias("review_count"),
+        round_ratio(total, n, 2).alias("avg_review_score"),
+        round_ratio(explained, n, 2).alias("avg_expected_score"),
+        round_ratio(total - explained, n, 2).alias("score_gap"),
+    )
+
+
+SCORE_DRIVERS_BEYOND_DELIVERY_SQL = (
+    METRICS_CTE_SQL
+    + f""", scored AS (
+    SELECT r.rowid_ AS review, m.order_id, m.customer_id, r.review_score,
+        avg(r.review_score) OVER (PARTITION BY {_bucket_case_sql('m.delivery_delta')}) AS expected
+    FROM (SELECT *, row_number() OVER () AS rowid_ FROM order_reviews) r JOIN metrics m USING (order_id) WHERE r.review_score IS NOT NULL),
+drivers AS (
+    SELECT DISTINCT 'seller' AS driver, l.seller_id AS value, s.review, s.review_score, s.expected FROM scored s JOIN order_lines l USING (order_id)
+    UNION ALL
+    SELECT DISTINCT 'category', coalesce(c.product_category_name_english, p.product_category_name), s.review, s.review_score, s.expected
+    FROM scored s JOIN order_lines l USING (order_id) JOIN products p USING (product_id)
+    LEFT JOIN category_names c ON c.product_category_name = p.product_category_name
+    UNION ALL
+    SELECT 'customer_state', b.customer_state, s.review, s.review_score, s.expected FROM scored s JOIN buyers b USING (customer_id))
+SELECT driver, value, count(*) AS review_count, {rounded_sql('sum(review_score)', 'count(*)', 2)} AS avg_review_score,
+    {rounded_sql('sum(expected)', 'count(*)', 2)} AS avg_expected_score,
+    {rounded_sql('(sum(review_score) - sum(expected))', 'count(*)', 2)} AS score_gap
+FROM drivers GROUP BY 1, 2"""
+)
+
+
+def distinct_words(text: str) -> list[str]:
+    """Runs of letters in lower case without accents, each once."""
+    text = unicodedata.normalize("NFD", text.lower())
+    others = {ord(c): None if unicodedata.category(c).startswith("M") else " " for c in set(text) if not c.isalpha()}
+    return sorted(set(text.translate(others).split()))
+
+
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def review_words(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    for text in texts:
+        yield text.map(distinct_words)
+
+
+def low_review_words(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Words of reviews of punctual orders, with the share of low and of other reviews that hold them.
+
+    Words far more common among low reviews (a score of at most 2) tell what besides
+    late delivery displeases buyers. Reviews without a word don't count.
+    """
+    out = out or work_dir(spark, "low_review_words")
+    data = MarketData(spark, root)
+    reviews = data.table("order_reviews").where("review_score is not null").select(
+        "order_id", (F.col("review_score") <= 2).alias("low"), F.concat_ws("\n", "review_comment_title", "review_comment_message").alias("text")
+    )
+    rows = data.metrics().where("delivery_delta <= 0").select("order_id").join(reviews.where("text != ''"), "order_id")
+    words = rows.select("low", review_words("text").alias("words")).where(F.size("words") > 0)
+    # The empty word stands for all reviews.
+    held = words.select("low", F.explode(F.array_append("words", F.lit(""))).alias("word"))
+    write_table(held.groupBy("word").agg(F.count_if("low").alias("low"), F.count_if(~F.col("low")).alias("other")), f"{out}/word_counts")
+    counts = spark.read.parquet(f"{out}/word_counts")
+    n_low, n_other = (counts.where("word = ''").select(c).scalar() for c in ("low", "other"))
+    return counts.where("word != ''").select(
+        "word",
+        F.col("low").alias("low_reviews"),
+        F.col("other").alias("other_reviews"),
+        F.try_divide(F.col("low") * F.lit(100.0), n_low).alias("pct_low"),
+        F.try_divide(F.col("other") * F.lit(100.0), n_other).alias("pct_other"),
+    )
+
+
+def answer_lag_vs_score_change(spark: SparkSession, root: str) -> DataFrame:
+    """How scores changed from a low first to a second order, by the days the shop took to answer the first review.
+
+    A person's first two orders are those bought first (ties by order_id). Answers
+    that came only after the second purchase count as none.
+    """
+    data = MarketData(spark, root)
+    orders = data.typed_orders().where(F.col(PURCHASED).isNotNull()).join(data.table("buyers").select("customer_id", "customer_unique_id"), "customer_id")
+    orders = orders.select(F.col("customer_unique_id").alias("person"), F.struct(F.col(PURCHASED).alias("at"), "order_id").alias("order"))
+    # Only those who order again go on, so no person's orders are ever sorted.
+    again = orders.groupBy("person").agg(F.min("order").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    later = orders.join(again, "person").where(F.col("order") > F.col("first"))
+    pairs = later.groupBy("person", "first").agg(F.min("order").alias("second"))
+    both = F.array(F.struct("first.order_id", F.lit(True).alias("is_first")), F.struct("second.order_id", F.lit(False).alias("is_first")))
+    pairs = pairs.select("person", F.col("second.at").alias("again_at"), F.explode(both).alias("of")).select("person", "again_at", "of.*")
+
+    answered = parse_time("review_answer_timestamp")
+    reviews = data.table("order_reviews").select(
+        "order_id", "review_score", answered.alias("answered"), day_diff(answered, parse_time("review_creation_date")).alias("lag")
+    )
+    persons = pairs.join(reviews, "order_id").groupBy("person").agg(
+        F.avg(F.when(F.col("is_first"), F.col("review_score"))).alias("first_score"),
+        F.avg(F.when(~F.col("is_first"), F.col("review_score"))).alias("second_score"),
+        F.min(F.when(F.col("is_first") & (F.col("answered") < F.col("again_at")), F.col("lag"))).alias("answer_days"),
+    )
+    persons = persons.where("first_score <= 2 and second_score is not null")
+    n = F.count(F.lit(1))
+    return persons.groupBy("answer_days").agg(
+        n.alias("persons"),
+        round_ratio(F.sum("first_score"), n, 2).alias("avg_first_score"),
+        round_ratio(F.sum("second_score"), n, 2).alias("avg_second_score"),
+        round_ratio(F.sum(F.col("second_score") - F.col("first_score")), n, 2).alias("avg_score_change"),
+    )
+
+
+ANSWER_LAG_VS_SCORE_CHANGE_SQL = (
+    METRICS_CTE_SQL
+    + f""", numbered AS (
+    SELECT b.customer_unique_id AS person, o.order_id, o.order_purchase_timestamp AS at,
+        row_number() OVER (PARTITION BY b.customer_unique_id ORDER BY o.order_purchase_timestamp, o.order_id) AS k
+    FROM typed_orders o JOIN buyers b USING (customer_id) WHERE o.order_purchase_timestamp IS NOT NULL),
+persons AS (
+    SELECT a.person, any_value(f.order_mean_score) AS first_score, any_value(s.order_mean_score) AS second_score,
+        min(date_diff('day', CAST({_parsed_sql('r.review_creation_date')} AS DATE), CAST({_parsed_sql('r.review_answer_timestamp')} AS DATE)))
+            FILTER (WHERE {_parsed_sql('r.review_answer_timestamp')} < b.at) AS answer_days
+    FROM numbered a JOIN numbered b ON a.person = b.person AND a.k = 1 AND b.k = 2
+    JOIN review_means f ON f.order_id = a.order_id JOIN review_means s ON s.order_id = b.order_id
+    JOIN order_reviews r ON r.order_id = a.order_id
+    WHERE f.order_mean_score <= 2 AND s.order_mean_score IS NOT NULL GROUP BY 1)
+SELECT answer_days, count(*) AS persons, {rounded_sql('sum(first_score)', 'count(*)', 2)} AS avg_first_score,
+    {rounded_sql('sum(second_score)', 'count(*)', 2)} AS avg_second_score,
+    {rounded_sql('sum(second_score - first_score)', 'count(*)', 2)} AS avg_score_change
+FROM persons GROUP BY 1"""
+)

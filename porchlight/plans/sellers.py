@@ -8,13 +8,13 @@ holds a large share of all lines from overloading one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from porchlight.functions.rounding import round_ratio
 from porchlight.functions.stats import pearson_r
 from porchlight.functions.times import day_diff, parse_time
-from porchlight.operators.orders import APPROVED, CARRIER, DELIVERED
+from porchlight.operators.orders import APPROVED, CARRIER, DELIVERED, PURCHASED
 from porchlight.operators.ranking import descending_position, rank_within
 from porchlight.operators.rolling import trailing_scorecard
 from porchlight.operators.scorecard import scorecard
@@ -424,3 +424,61 @@ FROM days d JOIN pairs p ON p.seller_id = d.seller_id
     AND p.purchase_day BETWEEN d.purchase_day - INTERVAL 29 DAY AND d.purchase_day
 GROUP BY d.seller_id, d.purchase_day"""
 )
+
+
+def underperformer_follow_up(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Month by month, how sellers did who were underperforming, were not, or had too few lines to tell.
+
+    A seller's group in a month follows from its earlier lines, of which those
+    count as late that were late and delivered before the month began. Flagged
+    sellers that stay late despite interventions show up in pct_delayed. Each month's
+    underperforming sellers are written as ``<out>/underperforming_by_month``.
+    """
+    out = out or work_dir(spark, "underperformer_follow_up")
+    data = MarketData(spark, root)
+    placed_in, arrived_in = (F.trunc(F.col(c).cast("date"), "month") for c in (PURCHASED, DELIVERED))
+    late_in = F.when(F.col("delivery_delta") > 0, F.greatest(placed_in, arrived_in))
+    orders = data.metrics().where(F.col(PURCHASED).isNotNull()).select("order_id", placed_in.alias("month"), late_in.alias("late_in"))
+    lines = data.table("order_lines").select("order_id", "seller_id").join(orders, "order_id")
+    # Lines count in their month, and late ones again in the month in which that was known.
+    counted = lines.groupBy("seller_id", "month", "late_in").agg(F.count(F.lit(1)).alias("n"))
+    write_table(counted, f"{out}/seller_months")
+    counted = spark.read.parquet(f"{out}/seller_months")
+    late_lines = F.when(F.col("late_in").isNotNull(), F.col("n")).otherwise(0)
+    placed = counted.select("seller_id", "month", "n", late_lines.alias("late"), F.lit(0).alias("arrived_late"))
+    none = F.lit(0)
+    arrived = counted.where("late_in is not null").select("seller_id", "late_in", none, none, "n")
+    months = placed.unionAll(arrived).groupBy("seller_id", "month").agg(*(F.sum(c).alias(c) for c in ("n", "late", "arrived_late")))
+    before = Window.partitionBy("seller_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    seen, late = F.coalesce(F.sum("n").over(before), F.lit(0)), F.coalesce(F.sum("arrived_late").over(before), F.lit(0))
+    known = months.withColumns({"seen": seen, "seen_late": late}).where("n > 0")
+    over = F.try_divide(F.lit(100.0) * F.col("seen_late"), F.col("seen")) > UNDERPERFORMER_FACTOR * PLATFORM_LATE_PCT
+    group = F.when(F.col("seen") <= MIN_LINES_EXCLUSIVE, "too_few").when(over, "underperforming").otherwise("other")
+    known = known.select("seller_id", F.date_format("month", "yyyy-MM").alias("purchase_month"), group.alias("seller_group"), "n", "late")
+    write_table(known, f"{out}/seller_groups")
+    known = spark.read.parquet(f"{out}/seller_groups")
+    write_table(known.where("seller_group = 'underperforming'").select("purchase_month", "seller_id"), f"{out}/underperforming_by_month")
+    return known.groupBy("purchase_month", "seller_group").agg(
+        F.count(F.lit(1)).alias("seller_count"),
+        F.sum("n").alias("line_count"),
+        F.sum("late").alias("late_count"),
+        round_ratio(F.sum("late") * 100, F.sum("n"), 1).alias("pct_delayed"),
+    )
+
+
+UNDERPERFORMER_FOLLOW_UP_SQL = (
+    METRICS_CTE_SQL
+    + f""", seller_lines AS (
+    SELECT l.seller_id, date_trunc('month', m.order_purchase_timestamp) AS month, coalesce(m.delivery_delta > 0, false) AS late,
+        m.order_delivered_customer_date AS delivered
+    FROM order_lines l JOIN metrics m USING (order_id) WHERE m.order_purchase_timestamp IS NOT NULL),
+history AS (
+    SELECT a.seller_id, a.month, count(b.month) AS seen, count(*) FILTER (WHERE b.late AND b.delivered < a.month) AS seen_late
+    FROM (SELECT DISTINCT seller_id, month FROM seller_lines) a
+    LEFT JOIN seller_lines b ON a.seller_id = b.seller_id AND b.month < a.month GROUP BY 1, 2)
+SELECT strftime(month, '%Y-%m') AS purchase_month,
+    CASE WHEN seen <= 10 THEN 'too_few' WHEN 100.0::DOUBLE * seen_late / seen > 1.5::DOUBLE * 9.6::DOUBLE THEN 'underperforming' ELSE 'other' END AS seller_group,
+    count(DISTINCT seller_id) AS seller_count, count(*) AS line_count, count(*) FILTER (WHERE late) AS late_count,
+    {rounded_sql('100 * count(*) FILTER (WHERE late)', 'count(*)', 1)} AS pct_delayed
+FROM seller_lines JOIN history USING (seller_id, month) GROUP BY 1, 2"""
+)

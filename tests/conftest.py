@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 import os
 import tempfile
+from datetime import datetime
 
 import duckdb
 import pytest
@@ -90,3 +91,20 @@ def compare_with_sql(spark, job, sql: str, root_name: str = "sf0.01", places: in
     got = spark_rows(df)
     assert_same_rows(got, expected, places=places, ordered=ordered)
     return df
+
+
+# Columns that tests of built rows write; times are text as in exports.
+COLUMNS = {
+    "shop_orders": "order_id string, customer_id string, order_status string, order_purchase_timestamp string, order_approved_at string, "
+    "order_delivered_carrier_date string, order_delivered_customer_date string, order_estimated_delivery_date string, exported_at timestamp_ntz",
+    "buyers": "customer_id string, customer_unique_id string, customer_state string",
+    "merchants": "seller_id string, seller_state string",
+    "order_lines": "order_id string, seller_id string",
+}
+
+
+def write_rows(spark, root, table, rows, columns=None):
+    """Write built rows as a table; orders come as (id, buyer, purchased, delivered, promised) or with all columns."""
+    if table == "shop_orders":
+        rows = [r if len(r) > 5 else (r[0], r[1], "delivered" if r[3] else "shipped", r[2], r[2], r[2], r[3], r[4], datetime(2020, 1, 1)) for r in rows]
+    spark.createDataFrame(rows, columns or COLUMNS[table]).write.mode("overwrite").parquet(f"{root}/{table}.parquet")

@@ -24,7 +24,6 @@ from porchlight.schema import MARKET_TYPES
 from porchlight.sources.sink import TableExistsError, _hadoop_path, path_exists, write_table
 
 CSV_SUFFIX = ".csv"
-SOURCES_TABLE = "csv_sources"
 
 
 def list_csv_files(spark: SparkSession, folder: str) -> dict[str, str]:
@@ -81,28 +80,27 @@ def load_csv_folder(
 ) -> DataFrame:
     """Load every export of ``folder`` into a typed Parquet table ``<target>/<name>``.
 
-    ``<target>/csv_sources`` records path, size and time of each export before
-    the first table is written. A load of the same exports that was stopped is
-    completed without doubling rows. A finished load, or one of other exports,
-    is never touched: loading there again fails.
+    ``<target>.exports/<name>`` records path, size and time of each export before
+    its table is written. A load that was stopped is completed without doubling
+    rows, and exports that failed may have been corrected. A finished load, or one
+    of other exports, is never touched: loading there again fails.
     Returns (table_name, row_count) read from the written tables.
     """
     target = target.rstrip("/")
     files = list_csv_files(spark, folder)
-    begun = f"{target}/{SOURCES_TABLE}"
-    sources = sorted(_file_state(spark, path) for path in files.values())
-    if path_exists(spark, begun):
-        same = sorted(map(tuple, spark.read.parquet(begun).collect())) == sources
-        if not same or all(path_exists(spark, f"{target}/{name}") for name in files):
-            raise TableExistsError(f"{target} holds {'these' if same else 'other'} exports already")
-    elif existing := [name for name in files if path_exists(spark, f"{target}/{name}")]:
-        raise TableExistsError(f"tables already exist in {target}: {', '.join(existing)}")
-    elif files:
-        write_table(spark.createDataFrame(sources, "path string, bytes long, modified long"), begun)
+    loaded = [name for name in files if path_exists(spark, f"{target}/{name}")]
+    for name in loaded:
+        source = f"{target}.exports/{name}"
+        if not path_exists(spark, source) or tuple(spark.read.parquet(source).first()) != _file_state(spark, files[name]):
+            raise TableExistsError(f"{target}/{name} holds another export already")
+    if files and len(loaded) == len(files):
+        raise TableExistsError(f"{target} holds these exports already")
     parts = []
     for name, path in files.items():
         out = f"{target}/{name}"
         if not path_exists(spark, out):
+            source = spark.createDataFrame([_file_state(spark, path)], "path string, bytes long, modified long")
+            source.write.mode("overwrite").parquet(f"{target}.exports/{name}")
             typed = conform(read_csv_text(spark, path, multiline), types.get(name, {}))
             write_table(typed, out)
         parts.append(

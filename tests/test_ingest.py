@@ -111,6 +111,20 @@ def test_csv_load_resumes_only_its_own_unfinished_load(spark, scratch, monkeypat
         csv.load_csv_folder(spark, f"{scratch}/one", f"{scratch}/tables")
 
 
+def test_csv_load_can_be_finished_once_an_export_is_corrected(spark, scratch):
+    # Made-up exports; "b" is ragged at first, and one has the name of a record that loads once kept among the tables.
+    os.makedirs(f"{scratch}/exports")
+    for name, text in (("a", '"x"\n"1"\n'), ("csv_sources", '"x"\n"1"\n"2"\n"3"\n'), ("b", '"x","y"\n"1","2"\n"3"\n')):
+        with open(f"{scratch}/exports/{name}.csv", "w") as f:
+            f.write(text)
+    with pytest.raises(Exception, match="MALFORMED|FAILED_READ"):
+        csv.load_csv_folder(spark, f"{scratch}/exports", f"{scratch}/tables")
+    with open(f"{scratch}/exports/b.csv", "w") as f:
+        f.write('"x","y"\n"1","2"\n"3","4"\n')
+    loaded = csv.load_csv_folder(spark, f"{scratch}/exports", f"{scratch}/tables").collect()
+    assert {tuple(r) for r in loaded} == {("a", 1), ("b", 2), ("csv_sources", 3)}
+
+
 def test_ragged_records_fail_counts_of_splittable_files(spark, scratch):
     # A deliberately ragged export, made up for the test.
     with open(f"{scratch}/bad.csv", "w") as f:

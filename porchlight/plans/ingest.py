@@ -2,26 +2,28 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from porchlight.operators.snapshot_table import SnapshotTable
 from porchlight.plans.context import MarketData
 from porchlight.session import work_dir
+from porchlight.sources.batches import write_batch
 from porchlight.sources.sink import TableExistsError, write_table
+from porchlight.streaming.orders import read_orders
 
 
-def order_snapshot_upsert(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
-    """Merge the order exports into a persistent current-orders table and return it.
+def order_snapshot_upsert(spark: SparkSession, root: str, table: str | None = None, batch: str | None = None) -> DataFrame:
+    """Add the order exports to the table at ``table`` and return its current orders.
 
-    The exports become one more batch of the snapshot table at ``table``.
-    Merging the same exports again changes nothing; others add their orders.
+    Exports may come in any batches and any order, and again: an order's latest
+    export counts. A ``batch`` that was added under the same name is replaced.
     """
-    snapshot = SnapshotTable(spark, table or work_dir(spark, "current_orders"))
-    snapshot.upsert(MarketData(spark, root).table("shop_orders"))
-    return snapshot.read()
+    table = table or work_dir(spark, "current_orders")
+    write_batch(MarketData(spark, root).table("shop_orders"), table, batch or uuid.uuid4().hex)
+    return read_orders(spark, table)
 
 
 def same_rows(a: DataFrame, b: DataFrame):

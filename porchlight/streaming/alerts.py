@@ -1,202 +1,51 @@
-"""Overdue-order alerts from the order export stream.
+"""Alerts for orders that pass their promised date undelivered, from the stream of order exports.
 
-An order is overdue when it is open (no valid delivery time, status not
-canceled or unavailable), has a valid promised date, and that date is before
-the day of the newest export seen so far.
-
-A stateful operator keyed by order_id keeps each order's newest export in
-Spark's checkpointed state store. It reports an order only when its open
-status or open details change, so the open-orders table holds orders that
-were ever open, not every order; older exports arriving late are ignored.
-Each epoch then merges those changes, advances the newest export time, and
-appends to the alert log the newly overdue orders not alerted before, so each
-order is alerted once even when an epoch is replayed. Only orders that
-changed, or whose promised day the newest export time has just passed, are
-examined; the open table is compacted every ``compact_every`` epochs. An order delivered by
-a later export closes and leaves the overdue set.
+Exports are only appended. After each epoch those orders are looked at that had an
+export in it, or whose promised day has just passed, and each order that is
+overdue and was not alerted before is added to the alert log.
 """
 
 from __future__ import annotations
 
-import datetime
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from porchlight.operators.orders import DELIVERED, ESTIMATED, conform_order_times, latest_per_key
-from porchlight.operators.snapshot_table import SnapshotTable
-from porchlight.sources.sink import list_children, write_table
-from porchlight.streaming.common import ORDER_EXPORT_SCHEMA, EpochTable, parquet_stream, require_own_output, run_to_end
-
-ALERT_SCHEMA = "order_id string, customer_id string, order_status string, days_overdue bigint"
-CHANGE_SCHEMA = (
-    "order_id string, version long, changed int, is_open int, customer_id string, order_status string, promised_day int"
-)
-STATE_SCHEMA = "version long, is_open int, customer_id string, order_status string, promised_day int"
-EPOCH = datetime.datetime(1970, 1, 1)
-
-
-def open_facts(exports: DataFrame) -> DataFrame:
-    """Per export row: its version, whether it leaves the order open, and the promised day."""
-    typed = conform_order_times(exports)
-    is_open = (
-        F.col(DELIVERED).isNull()
-        & ~F.col("order_status").isin("canceled", "unavailable")
-        & F.col(ESTIMATED).isNotNull()
-    )
-    return typed.select(
-        "order_id",
-        F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col("exported_at")).alias("version"),
-        is_open.cast("int").alias("is_open"),
-        "customer_id",
-        "order_status",
-        F.coalesce(F.unix_date(F.col(ESTIMATED).cast("date")), F.lit(0)).alias("promised_day"),
-    )
-
-
-def track_open(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep one order's newest export; report it, flagged when its open status or details change."""
-    newest = None
-    for pdf in batches:
-        row = pdf.loc[pdf["version"].idxmax()]
-        if newest is None or row["version"] > newest["version"]:
-            newest = row
-    if newest is None:
-        return
-    new = (int(newest["version"]), int(newest["is_open"]), newest["customer_id"], newest["order_status"], int(newest["promised_day"]))
-    changed = 0
-    if state.exists:
-        old = state.get
-        if new[0] <= old[0]:
-            changed = -1
-        elif new[1] or old[1]:
-            changed = int(new[1:] != tuple(old[1:]))
-    else:
-        changed = new[1]
-    if changed >= 0:
-        state.update(new)
-    # Every order in the batch is reported so the epoch knows the newest export time.
-    yield pd.DataFrame(
-        [{"order_id": key[0], "version": new[0], "changed": max(changed, 0), "is_open": new[1],
-          "customer_id": new[2], "order_status": new[3], "promised_day": new[4]}]
-    )
-
-
-_DAY_MICROS = 86_400_000_000
-
+from pyspark.sql import types as T
 
-def _day_of(version) -> Column:
-    # Versions count microseconds from a zone-less midnight, so whole days divide out exactly.
-    return F.floor(F.lit(version) / F.lit(_DAY_MICROS)).cast("int")
+from porchlight.functions.times import parse_time
+from porchlight.operators.orders import ESTIMATED, conform_order_times, current_orders
+from porchlight.plans.logistics import overdue_orders
+from porchlight.sources.batches import read_batches, write_batch
+from porchlight.streaming.common import ORDER_EXPORT_SCHEMA, append_stream
+from porchlight.streaming.orders import read_orders
 
+ALERT_SCHEMA = T.StructType([ORDER_EXPORT_SCHEMA[c] for c in ("order_id", "customer_id", "order_status")]).add("days_overdue", T.LongType())
 
-def overdue_from_open(open_orders: DataFrame, as_of_version) -> DataFrame:
-    as_of_day = _day_of(as_of_version)
-    return open_orders.where((F.col("is_open") == 1) & (F.col("promised_day") < as_of_day)).select(
-        "order_id",
-        "customer_id",
-        "order_status",
-        (as_of_day - F.col("promised_day")).cast("bigint").alias("days_overdue"),
-    )
 
+def newly_overdue(exports: DataFrame, batch: str) -> DataFrame:
+    """Overdue orders that may not have been overdue before ``batch``."""
+    now = exports.select(F.max("exported_at")).scalar()
+    before = exports.where(F.col("batch") != batch).select(F.max("exported_at")).scalar()
+    promised = parse_time(ESTIMATED).cast("date")
+    just_passed = (promised < now.cast("date")) & (promised >= before.cast("date"))
+    orders = exports.where((F.col("batch") == batch) | just_passed).select("order_id").distinct()
+    latest = current_orders(exports.drop("batch").join(orders, "order_id", "left_semi"))
+    return overdue_orders(conform_order_times(latest), now)
 
-def newly_due(open_table: SnapshotTable, changed: DataFrame, prev_version, as_of_version) -> DataFrame:
-    """Overdue orders that may not have been overdue at the previous epoch.
 
-    An order unchanged since the previous epoch whose promised day was
-    already before the previous newest-export day was checked then, so only
-    two kinds of order need a look: those whose state changed in this epoch,
-    and open ones whose promised day falls between the previous and the new
-    newest-export day. Only their rows are merged to their latest state.
-    """
-    window = (F.col("is_open") == 1) & (F.col("promised_day") < _day_of(as_of_version))
-    if prev_version is not None:
-        window = window & (F.col("promised_day") >= _day_of(prev_version))
-    rows = open_table.rows()
-    keys = rows.where(window).select("order_id").unionByName(changed.select("order_id")).distinct()
-    latest = latest_per_key(rows.join(keys, "order_id", "left_semi"), open_table.key, open_table.version)
-    return overdue_from_open(latest, as_of_version)
+def alert(spark: SparkSession, out: str, batch: str) -> None:
+    """Log the orders that a batch makes overdue; doing it again for the batch changes nothing."""
+    alerted = read_alert_log(spark, out).where(F.col("batch") != batch)
+    fresh = newly_overdue(read_batches(spark, f"{out}/orders", ORDER_EXPORT_SCHEMA), batch)
+    write_batch(fresh.join(alerted, "order_id", "left_anti"), f"{out}/alerts", batch)
 
 
-def _alert_log(spark: SparkSession, path: str, before: int) -> DataFrame | None:
-    """Alerts of epochs before ``before``, read as one table partitioned by epoch folder."""
-    if not any(n.startswith("epoch=") for n in list_children(spark, path)):
-        return None
-    log = spark.read.schema(f"{ALERT_SCHEMA}, alert_epoch int, epoch int").option("basePath", path).parquet(path)
-    return log.where(F.col("epoch") < F.lit(before)).drop("epoch")
-
-
-def alert_epoch(open_table: SnapshotTable, newest: EpochTable, alerts: str, compact_every: int | None = None):
-    def handle(reports: DataFrame, epoch_id: int) -> None:
-        epoch = int(epoch_id)
-        spark = reports.sparkSession
-        changes = reports.where(F.col("changed") == 1).drop("changed")
-        open_table.upsert(changes, epoch)
-        previous = newest.latest_before(epoch)
-        # Both newest export times are one-row scalar subqueries, not values on the driver.
-        prev_version = None if previous is None else previous.select(F.max("version")).scalar()
-        batch_max = reports.agg(F.max("version").alias("version"))
-        merged = batch_max if previous is None else previous.unionByName(batch_max)
-        newest.write(merged.agg(F.max("version").alias("version")), epoch)
-        target = f"{alerts}/epoch={epoch:012d}"
-        if target.rsplit("/", 1)[1] in list_children(spark, alerts):
-            return
-        as_of = newest.read().select(F.max("version")).scalar()
-        if not open_table.committed_batches():
-            fresh = spark.createDataFrame([], ALERT_SCHEMA)
-        else:
-            due = newly_due(open_table, open_table.batch(epoch), prev_version, as_of)
-            seen = _alert_log(spark, alerts, epoch)
-            if seen is None:
-                fresh = due
-            else:
-                # Restrict the log to this epoch's few candidates before comparing, so
-                # the log is scanned but never shuffled.
-                alerted = seen.select("order_id").join(due.select("order_id"), "order_id", "left_semi")
-                fresh = due.join(alerted, "order_id", "left_anti")
-        write_table(fresh.withColumn("alert_epoch", F.lit(epoch)), target)
-        if compact_every and (epoch + 1) % compact_every == 0:
-            open_table.compact()
-
-    return handle
-
-
-def current_overdue(open_table: SnapshotTable, newest: EpochTable) -> DataFrame:
-    as_of = newest.read("version long").select(F.max("version")).scalar()
-    if not open_table.committed_batches():
-        return open_table.spark.createDataFrame([], ALERT_SCHEMA)
-    return overdue_from_open(open_table.read(), as_of)
-
-
-def stream_overdue_alerts(
-    spark: SparkSession,
-    source: str,
-    out: str,
-    checkpoint: str,
-    max_files_per_trigger: int | None = None,
-    compact_every: int | None = 50,
-) -> DataFrame:
-    """Run the alert stream over every export file now in ``source``; return the overdue set.
-
-    ``<out>/open`` holds orders that were ever open (latest state each),
-    ``<out>/newest`` the newest export time per epoch, and ``<out>/alerts``
-    the once-per-order alert log.
-    """
-    require_own_output(spark, out, checkpoint)
-    open_table = SnapshotTable(spark, f"{out}/open", key="order_id", version="version", cluster_by="promised_day")
-    newest = EpochTable(spark, f"{out}/newest")
-    stream = parquet_stream(spark, source, ORDER_EXPORT_SCHEMA, max_files_per_trigger)
-    reports = open_facts(stream).groupBy("order_id").applyInPandasWithState(
-        track_open, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    handle = alert_epoch(open_table, newest, f"{out}/alerts", compact_every)
-    run_to_end(reports.writeStream.outputMode("append").foreachBatch(handle), checkpoint)
-    return current_overdue(open_table, newest)
+def read_alert_log(spark: SparkSession, out: str) -> DataFrame:
+    """Every alert given so far, one per order, with its batch."""
+    return read_batches(spark, f"{out}/alerts", ALERT_SCHEMA)
 
 
-def read_alert_log(spark: SparkSession, out: str) -> DataFrame:
-    log = _alert_log(spark, f"{out}/alerts", 1 << 62)
-    return log if log is not None else spark.createDataFrame([], ALERT_SCHEMA + ", alert_epoch int")
+def stream_overdue_alerts(spark: SparkSession, source: str, out: str, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Take every export file now in ``source`` into ``<out>/orders``, log alerts, and return the orders now overdue."""
+    append_stream(spark, source, ORDER_EXPORT_SCHEMA, f"{out}/orders", checkpoint, max_files_per_trigger, lambda batch: alert(spark, out, batch))
+    orders = read_orders(spark, f"{out}/orders")
+    return overdue_orders(conform_order_times(orders), orders.select(F.max("exported_at")).scalar())

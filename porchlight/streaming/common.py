@@ -1,15 +1,15 @@
-"""Stream sources and epoch-versioned result tables."""
+"""Streams of new Parquet files that end up as batches of a table."""
 
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from porchlight.sources.sink import list_children, path_exists, write_table
-
-_WIDTH = 12
+from porchlight.sources.batches import write_batch
+from porchlight.sources.sink import list_children, path_exists
 
 ORDER_EXPORT_SCHEMA = T.StructType(
     [
@@ -38,69 +38,39 @@ REVIEW_SCHEMA = T.StructType(
 )
 
 
-def parquet_stream(spark: SparkSession, source: str, schema: T.StructType, max_files_per_trigger: int | None = None):
-    """New Parquet files arriving in ``source``, oldest first."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source)
-
-
-class EpochTable:
-    """A small result table rewritten whole for each stream epoch.
-
-    ``<path>/epoch=<n>`` holds the full result after epoch n; the newest is
-    current. Writing an epoch that exists is skipped, so a replayed epoch
-    changes nothing.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def epochs(self) -> list[int]:
-        return sorted(
-            int(n.split("=", 1)[1]) for n in list_children(self.spark, self.path) if n.startswith("epoch=")
-        )
-
-    def location(self, epoch: int) -> str:
-        return f"{self.path}/epoch={epoch:0{_WIDTH}d}"
-
-    def has(self, epoch: int) -> bool:
-        return path_exists(self.spark, self.location(epoch))
-
-    def latest_before(self, epoch: int) -> DataFrame | None:
-        earlier = [e for e in self.epochs() if e < epoch]
-        return self.spark.read.parquet(self.location(earlier[-1])) if earlier else None
-
-    def write(self, df: DataFrame, epoch: int) -> None:
-        if not self.has(epoch):
-            write_table(df, self.location(epoch))
-
-    def read(self, empty_schema: str | None = None) -> DataFrame:
-        epochs = self.epochs()
-        if not epochs:
-            if empty_schema is None:
-                raise FileNotFoundError(f"no epochs in {self.path}")
-            return self.spark.createDataFrame([], empty_schema)
-        return self.spark.read.parquet(self.location(epochs[-1]))
-
-
 def query_id(spark: SparkSession, checkpoint: str) -> str:
     """The id that Spark gave the query of a checkpoint folder when it first started."""
     return json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
 
 
 def require_own_output(spark: SparkSession, out: str, checkpoint: str) -> None:
-    """Refuse to start a query anew over the epochs of another, which it would take for its own."""
+    """Refuse to read a source anew into the table of another query, which would double its rows."""
     if list_children(spark, out) and not path_exists(spark, f"{checkpoint.rstrip('/')}/metadata"):
         raise ValueError(f"{out} holds results of a query with another checkpoint than {checkpoint}")
 
 
-def run_to_end(writer, checkpoint: str):
-    """Start a stream that processes everything available now, then stops; wait for it."""
+def append_stream(
+    spark: SparkSession, source: str, schema: T.StructType, table: str, checkpoint: str,
+    max_files_per_trigger: int | None = None, after: Callable[[str], None] | None = None,
+) -> None:
+    """Append every Parquet file now in ``source`` to ``table``, oldest first, then stop.
+
+    Each epoch is a batch named by its query and number. ``after`` is called with
+    that name once the batch is written, and again if the epoch is repeated.
+    Progress lives in ``checkpoint``; run again to go on.
+    """
+
+    def handle(rows: DataFrame, epoch: int) -> None:
+        batch = f"{query_id(spark, checkpoint)}-{epoch}"
+        write_batch(rows, table, batch)
+        if after:
+            after(batch)
+
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    writer = reader.parquet(source).writeStream.foreachBatch(handle)
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return query

@@ -1,60 +1,29 @@
-"""Mean review score per delivery bucket kept current as reviews stream in.
-
-Streamed reviews are joined to a static table of current orders with their
-delivery delta (a stream-static join), and the bucket sums live in Spark's
-checkpointed aggregation state, so a restart continues from the last
-committed epoch and never counts a review twice. With at most eleven
-buckets the complete result is rewritten each epoch.
-"""
+"""Mean review score per delivery bucket, renewed as reviews stream in."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from porchlight.functions.buckets import DELTA_BUCKETS, bucket_label
-from porchlight.functions.rounding import round_ratio
-from porchlight.streaming.common import REVIEW_SCHEMA, EpochTable, parquet_stream, require_own_output, run_to_end
-
-BUCKET_SCHEMA = "delivery_delta_bucket string, order_count long, score_sum long, score_count long"
-
 
-def write_buckets(table: EpochTable):
-    def handle(totals: DataFrame, epoch_id: int) -> None:
-        table.write(totals, int(epoch_id))
-
-    return handle
+from porchlight.functions.buckets import DELTA_BUCKETS
+from porchlight.operators.distribution import outcome_by_bucket
+from porchlight.sources.batches import read_batches
+from porchlight.streaming.common import REVIEW_SCHEMA, append_stream, require_own_output
 
 
 def stream_review_buckets(
-    spark: SparkSession,
-    source: str,
-    metrics: DataFrame,
-    out: str,
-    checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, source: str, metrics: DataFrame, out: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Run the review stream over every file now in ``source`` against ``metrics`` (current orders)."""
-    require_own_output(spark, out, checkpoint)
-    table = EpochTable(spark, out)
-    reviews = parquet_stream(spark, source, REVIEW_SCHEMA, max_files_per_trigger).select("order_id", "review_score")
-    joined = reviews.join(metrics.select("order_id", "delivery_delta"), "order_id")
-    totals = joined.groupBy(bucket_label("delivery_delta", DELTA_BUCKETS).alias("delivery_delta_bucket")).agg(
-        F.count(F.lit(1)).alias("order_count"),
-        F.sum("review_score").alias("score_sum"),
-        F.count("review_score").alias("score_count"),
-    )
-    run_to_end(totals.writeStream.outputMode("complete").foreachBatch(write_buckets(table)), checkpoint)
-    return read_buckets(table)
+    """Take every review file now in ``source`` into ``<out>/reviews`` and renew ``<out>/buckets``.
 
-
-def read_buckets(table: EpochTable) -> DataFrame:
-    return (
-        table.read(BUCKET_SCHEMA)
-        .select(
-            "delivery_delta_bucket",
-            "order_count",
-            round_ratio(F.col("score_sum"), F.col("score_count"), 2).alias("avg_review_score"),
-        )
-        .orderBy("delivery_delta_bucket")
-    )
+    Reviews are matched to ``metrics`` (current orders) as these are now, so a
+    review also counts if its order arrives later. Repeated reviews count each, so
+    the same files must not be read again under a new checkpoint.
+    """
+    require_own_output(spark, out, checkpoint)
+    append_stream(spark, source, REVIEW_SCHEMA, f"{out}/reviews", checkpoint, max_files_per_trigger)
+    reviews = read_batches(spark, f"{out}/reviews", REVIEW_SCHEMA).select("order_id", "review_score")
+    reviewed = metrics.select("order_id", "delivery_delta").join(reviews, "order_id")
+    buckets = outcome_by_bucket(reviewed, "delivery_delta", "review_score", DELTA_BUCKETS, "delivery_delta_bucket")
+    buckets.write.mode("overwrite").parquet(f"{out}/buckets")
+    # Not the written table, as the next run replaces its files.
+    return buckets

@@ -7,13 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from porchlight.functions.times import day_diff, parse_time
-from porchlight.operators.snapshot_table import SnapshotTable
 from porchlight.plans import ingest, logistics
 from porchlight.sources import csv
+from porchlight.sources.batches import write_batch
 from porchlight.sources.sink import TableExistsError, write_table
 from porchlight.sources.tables import read_table
-from porchlight.streaming.daily import stream_daily_late_counts
-from porchlight.streaming.orders import ingest_order_stream
+from porchlight.streaming.orders import ingest_order_stream, read_orders
+from porchlight.streaming.reviews import stream_review_buckets
 from tests.conftest import assert_same_rows, spark_rows, table_root
 
 
@@ -39,15 +39,9 @@ def test_snapshot_upserts_in_any_order(spark, scratch, root_name):
     shop = spark.read.parquet(f"{root}/shop_orders.parquet")
     expected = spark_rows(logistics.order_snapshot(spark, root))
     batches = shop.randomSplit([1.0] * 5, seed=7)
-    table = SnapshotTable(spark, f"{scratch}/t")
-    for i in (3, 0, 4):
-        assert table.upsert(batches[i], i)
-    assert not table.upsert(batches[0], 0)
-    table.compact()
-    for i in (2, 1):
-        table.upsert(batches[i], i)
-    assert not table.upsert(batches[2], 2)
-    assert_same_rows(spark_rows(table.read()), expected)
+    for i in (3, 0, 4, 0, 2, 1, 2):
+        write_batch(batches[i], f"{scratch}/t", str(i))
+    assert_same_rows(spark_rows(read_orders(spark, f"{scratch}/t")), expected)
 
 
 def test_snapshot_job_is_idempotent(spark, scratch):
@@ -73,13 +67,13 @@ def test_new_checkpoint_on_an_existing_table_loses_no_order(spark, scratch):
         exports.write.parquet(f"{scratch}/exports{i}")
         table = ingest_order_stream(spark, f"{scratch}/exports{i}", f"{scratch}/orders", f"{scratch}/checkpoint{i}")
         want |= {r[0] for r in exports.select("order_id").collect() if r[0] is not None}
-    assert {r[0] for r in table.read().select("order_id").collect() if r[0] is not None} == want
+    assert {r[0] for r in table.select("order_id").collect() if r[0] is not None} == want
 
 
-def test_other_streams_refuse_a_new_checkpoint_on_existing_output(spark, scratch):
-    spark.range(1).write.parquet(f"{scratch}/out/epoch=000000000000")
+def test_reviews_refuse_a_new_checkpoint_on_existing_output(spark, scratch):
+    spark.range(1).write.parquet(f"{scratch}/out/reviews/batch=other-0")
     with pytest.raises(ValueError, match="another checkpoint"):
-        stream_daily_late_counts(spark, f"{scratch}/exports", f"{scratch}/out", f"{scratch}/new")
+        stream_review_buckets(spark, f"{scratch}/exports", spark.range(1), f"{scratch}/out", f"{scratch}/new")
 
 
 def test_rewritten_table_reads_with_its_new_columns(spark, scratch):

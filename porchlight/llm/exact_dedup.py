@@ -14,6 +14,7 @@ about 40 bytes a row whatever the length of the texts.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,14 +45,11 @@ def _bits(digest: Column) -> tuple[Column, Column]:
     return F.pmod(F.xxhash64(digest, F.lit(1)), F.lit(BLOCK_BITS)), F.pmod(F.xxhash64(digest, F.lit(2)), F.lit(BLOCK_BITS))
 
 
-def repeat_filter(digests: DataFrame, n_rows: int) -> DataFrame | None:
+def repeat_filter(digests: DataFrame, blocks: int) -> DataFrame:
     """Bloom filter blocks (``block``, ``bitmap``) of bits that two or more rows set.
 
-    ``digests`` has one column. None if the filter would pass its size bound.
+    ``digests`` has one column.
     """
-    blocks = max(1, math.ceil(n_rows * BITS_PER_ROW / BLOCK_BITS))
-    if blocks > MAX_BLOCKS:
-        return None
     digest = digests[digests.columns[0]]
     return (
         digests.select(F.pmod(F.xxhash64(digest), F.lit(blocks)).alias("block"), F.explode(F.array_distinct(F.array(*_bits(digest)))).alias("bit"))
@@ -60,7 +58,6 @@ def repeat_filter(digests: DataFrame, n_rows: int) -> DataFrame | None:
         .where("count > 1")
         .groupBy("block")
         .agg(F.bitmap_construct_agg("bit").alias("bitmap"))
-        .withColumn("blocks", F.lit(blocks))
     )
 
 
@@ -70,18 +67,29 @@ def _is_set(bitmap: Column, bit: Column) -> Column:
 
 
 def flag_possible_repeats(df: DataFrame, digest: str, n_rows: int, into: str) -> DataFrame:
-    """``df`` with a boolean: false only if no other row has the same digest."""
-    found = repeat_filter(df.select(column(digest)), n_rows)
-    if found is None:
-        return df.withColumn(into, F.lit(True))
+    """``df`` with a boolean: false only if no other row has the same digest.
+
+    The filter grows with the rows. Beyond MAX_BLOCKS it is cut into ranges of
+    blocks, and each range is sent to the tasks with the rows that need it.
+    """
     blocks = max(1, math.ceil(n_rows * BITS_PER_ROW / BLOCK_BITS))
     block, bitmap = spare(df, "block", "bitmap")
-    found = found.select(F.col("block").alias(block), F.col("bitmap").alias(bitmap))
     value = column(digest)
-    rows = df.withColumn(block, F.pmod(F.xxhash64(value), F.lit(blocks))).join(F.broadcast(found), block, "left")
+    found = repeat_filter(df.select(value), blocks)
+    if blocks > MAX_BLOCKS:
+        found = store(found, "repeat-filter")
+    found = found.select(F.col("block").alias(block), F.col("bitmap").alias(bitmap))
+    numbered = df.withColumn(block, F.pmod(F.xxhash64(value), F.lit(blocks)))
     first, second = _bits(value)
-    both = _is_set(F.col(bitmap), first) & _is_set(F.col(bitmap), second)
-    return rows.withColumn(into, F.coalesce(both, F.lit(False))).drop(block, bitmap)
+    both = F.coalesce(_is_set(F.col(bitmap), first) & _is_set(F.col(bitmap), second), F.lit(False))
+
+    def flagged(rows: DataFrame, part: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(part), block, "left").withColumn(into, both).drop(block, bitmap)
+
+    if blocks <= MAX_BLOCKS:
+        return flagged(numbered, found)
+    ranges = [F.col(block).between(low, low + MAX_BLOCKS - 1) for low in range(0, blocks, MAX_BLOCKS)]
+    return reduce(DataFrame.unionAll, (flagged(numbered.where(r), found.where(r)) for r in ranges))
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, n_rows: int) -> DataFrame:

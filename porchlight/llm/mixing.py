@@ -69,13 +69,13 @@ def mix_sources(
     source has no blocks left its slots stay free, and the others keep their
     ratio. Sources missing from ``weights`` come after all others. A NULL
     source counts as one with an empty name. Rows of a source are in hash
-    order of ``order_by``. The list of sources must fit the driver.
+    order of ``order_by``. The list of sources must fit the driver. The new columns
+    come last; where ``df`` has one of their names, the new name gets an underscore.
     """
     name, cell, cells, hashed, before, local, share, turn, cycle, start = spare(
         df, "name", "cell", "cells", "hashed", "before", "local", "share", "turn", "cycle", "start"
     )
-    target, block, slot = into
-    df = df.drop(*into)
+    target, block, slot = spare(df, *into)
     keyed = df.withColumn(name, F.coalesce(column(source).cast("string"), F.lit("")))
     sizes = {r[0]: r[1] for r in keyed.groupBy(name).count().collect()}
     if weights is None:
@@ -111,9 +111,10 @@ def mix_sources(
     )
 
 
-def in_mixed_order(mixed: DataFrame, columns: list[str], slot: str = "slot") -> DataFrame:
-    """The columns with rows sorted by slot across partitions, so written files hold the mix in order."""
-    ordered = mixed.repartitionByRange(F.col(slot)).sortWithinPartitions(slot)
+def in_mixed_order(mixed: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns with rows sorted by slot (the last column) across partitions, so written files hold the mix in order."""
+    slot = column(mixed.columns[-1])
+    ordered = mixed.repartitionByRange(slot).sortWithinPartitions(slot)
     return ordered.select(*[column(c) for c in columns])
 
 

@@ -35,9 +35,10 @@ def plain_groups(rows):
     return groups
 
 
-@pytest.mark.parametrize("max_blocks", [16_384, 0])
-def test_copies_equal_plain_grouping(spark, monkeypatch, max_blocks):
+@pytest.mark.parametrize("max_blocks, bits_per_row", [(16_384, 16), (2, 10_000)])
+def test_copies_equal_plain_grouping(spark, monkeypatch, max_blocks, bits_per_row):
     monkeypatch.setattr(exact_dedup, "MAX_BLOCKS", max_blocks)
+    monkeypatch.setattr(exact_dedup, "BITS_PER_ROW", bits_per_row)
     got = exact_dedup.mark_copies(spark.createDataFrame(ROWS, DOCS)).collect()
     assert len(got) == len(ROWS)
     want = Counter()
@@ -65,6 +66,16 @@ def test_only_possible_repeats_are_flagged(spark):
     assert len(ids) < 700
 
 
+def test_filters_beyond_their_size_are_cut_into_ranges(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "MAX_BLOCKS", 2)
+    monkeypatch.setattr(exact_dedup, "BITS_PER_ROW", 60)
+    df = spark.range(5_000).select(F.unhex(F.sha2((F.col("id") % 4_900).cast("string"), 256)).alias("digest"), "id")
+    flagged = exact_dedup.flag_possible_repeats(df, "digest", 5_000, "repeated").collect()
+    repeated = {r["id"] for r in flagged if r["repeated"]}
+    assert sorted(r["id"] for r in flagged) == list(range(5_000))
+    assert repeated >= {*range(100), *range(4_900, 5_000)} and len(repeated) < 700
+
+
 def check_shards(got, shards, total, largest):
     slots, sizes = defaultdict(list), Counter()
     for r in got:
@@ -124,3 +135,11 @@ def test_mix_keeps_all_rows_and_the_target_shares(spark):
 
 def test_mix_of_an_empty_table(spark):
     assert mixing.mix_sources(spark.createDataFrame([], "doc_id long, source string, slot int")).count() == 0
+
+
+def test_mix_leaves_columns_with_its_names_alone(spark):
+    df = spark.createDataFrame([(i, "a", "mine", "yours", i) for i in range(30)], "doc_id long, source string, slot string, target string, Block int")
+    mixed = mixing.mix_sources(df)
+    assert mixed.columns == [*df.columns, "target_", "block_", "slot_"]
+    ordered = mixing.in_mixed_order(mixed, df.columns)
+    assert ordered.columns == df.columns and sorted(map(tuple, ordered.collect())) == sorted(map(tuple, df.collect()))

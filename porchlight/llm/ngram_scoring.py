@@ -28,9 +28,9 @@ from porchlight.llm.tables import column, store
 from porchlight.llm.word_bytes import cut_words, hash_words, shards
 from porchlight.sources.tables import read_table
 
-SLICE_BYTES = 10_000_000
+SLICE_BYTES = 7_000_000
 # Tokens of all texts for each part of the hash space; it gets about half as many distinct pairs.
-PART_TOKENS = 4_000_000
+PART_TOKENS = 2_500_000
 # Pairs are counted under 48-bit hashes: of a trillion pairs, one in 300 would share its count.
 PAIR_BITS = 48
 # Contexts are in one bucket if their counts have the same number of binary digits.
@@ -72,8 +72,13 @@ def cut_slices(slice_bytes: int):
                 is_word = np.ones(len(hashes), bool)
                 is_word[np.cumsum(lengths) - 1] = False
                 hashes[is_word] = hash_words(words)
-                found, tokens = np.unique(hashes, return_inverse=True)
-                yield one_row(SLICES, [number, batch["id"][part], batch["learn"][part], lengths.astype(np.int32), pack(found), pack(tokens)])
+                found, tokens, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+                # Frequent words get small numbers, which pack best.
+                by_count = np.argsort(-counts, kind="stable")
+                number_of = np.empty(len(found), np.int32)
+                number_of[by_count] = np.arange(len(found))
+                row = [batch["id"][part], batch["learn"][part], lengths.astype(np.int32), pack(found[by_count]), pack(number_of[tokens])]
+                yield one_row(SLICES, [number, *row])
                 number += 1
 
     return cut
@@ -100,6 +105,7 @@ class Slice:
         self.words, self.tokens = unpack(table["words"][at].as_py()), unpack(table["tokens"][at].as_py()).astype(np.int32)
         self.learned = np.repeat(table["learn"][at].values.to_numpy(zero_copy_only=False).astype(bool), lengths)
         joined = mix(mix(before(self.words[self.tokens], lengths), 1) + self.words[self.tokens]) >> U64(64 - PAIR_BITS)
+        self.word_order = np.argsort(self.words)
         self.pairs, self.pair_of = np.unique(joined, return_inverse=True)
 
 
@@ -121,13 +127,13 @@ def ask(n_parts: int):
         for batch in batches:
             for at in range(batch.num_rows):
                 s = Slice(batch, at)
-                word_counts = np.bincount(s.tokens[s.learned], minlength=len(s.words))
+                words, word_counts = s.words[s.word_order], np.bincount(s.tokens[s.learned], minlength=len(s.words))[s.word_order]
                 pair_counts = np.bincount(s.pair_of[s.learned], minlength=len(s.pairs))
-                w, p = parts_of(s.words, 64, n_parts), parts_of(s.pairs, PAIR_BITS, n_parts)
+                w, p = parts_of(words, 64, n_parts), parts_of(s.pairs, PAIR_BITS, n_parts)
                 for i in range(n_parts):
                     a, b = slice(w[i], w[i + 1]), slice(p[i], p[i + 1])
                     if a.stop > a.start or b.stop > b.start:
-                        row = [s.words[a], word_counts[a], s.pairs[b], pair_counts[b]]
+                        row = [words[a], word_counts[a], s.pairs[b], pair_counts[b]]
                         yield one_row(REQUESTS, [batch["slice"][at].as_py(), np.int32(i), *map(pack, row)])
 
     return requests
@@ -160,6 +166,7 @@ def count_tokens(table: pa.Table, answers: pa.Table) -> pa.Table:
     """A slice with the counts of each token's word and of its pair with the word before."""
     s, answers = Slice(table), answers.sort_by("part")
     words, pairs = (np.concatenate([unpack(x.as_py()) for x in answers[c]]) for c in ("word_counts", "pair_counts"))
+    words = words[np.argsort(s.word_order)]
     row = [*(table[c][0].values for c in ("ids", "learn", "lengths")), pack(words[s.tokens]), pack(pairs[s.pair_of])]
     return pa.Table.from_batches([one_row(COUNTED, [*row, sum(answers["vocabulary"].to_pylist())])])
 

@@ -32,7 +32,7 @@ def rows():
 @pytest.mark.parametrize("slice_bytes, part_tokens", [(10_000_000, 4_000_000), (9_000, 5_000)])
 def test_counts_and_held_out_accuracy(spark, rows, slice_bytes, part_tokens):
     df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
-    got = ngram_scoring.score_texts(df, F.col("doc_id") % 5 != 0, slice_tokens=slice_bytes, part_tokens=part_keys).collect()
+    got = ngram_scoring.score_texts(df, F.col("doc_id") % 5 != 0, slice_bytes=slice_bytes, part_tokens=part_tokens).collect()
 
     def tokens(text):
         lower = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")

@@ -35,10 +35,10 @@ def plain_groups(rows):
     return groups
 
 
-@pytest.mark.parametrize("max_blocks, bits_per_row", [(16_384, 16), (2, 10_000)])
-def test_copies_equal_plain_grouping(spark, monkeypatch, max_blocks, bits_per_row):
+@pytest.mark.parametrize("max_blocks, blocks", [(16_384, 1), (2, 5)])
+def test_copies_equal_plain_grouping(spark, monkeypatch, max_blocks, blocks):
     monkeypatch.setattr(exact_dedup, "MAX_BLOCKS", max_blocks)
-    monkeypatch.setattr(exact_dedup, "BITS_PER_ROW", bits_per_row)
+    monkeypatch.setattr(exact_dedup, "BITS_PER_ROW", blocks * exact_dedup.BLOCK_BITS / len(ROWS))
     got = exact_dedup.mark_copies(spark.createDataFrame(ROWS, DOCS)).collect()
     assert len(got) == len(ROWS)
     want = Counter()

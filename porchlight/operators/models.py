@@ -35,15 +35,17 @@ def fit_and_score(
     out_col: str,
     reg: float = 0.01,
     work_table: str | None = None,
+    holdout: Column | None = None,
 ) -> DataFrame:
     """Fit on labelled rows outside the holdout; score every row with P(label = 1).
 
+    ``holdout`` tells which rows are held out (default: a fifth by hash of the id).
     Returns id, the label (NULL where unknown), the holdout flag and out_col.
     """
     prepared = rows.withColumns(
         {c: F.coalesce(F.col(c).cast("string"), F.lit("unknown")) for c in categorical}
         | {c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in numeric}
-        | {"holdout": holdout_flag(id_col), label: F.col(label).cast("double")}
+        | {"holdout": holdout_flag(id_col) if holdout is None else holdout, label: F.col(label).cast("double")}
     )
     stages = [
         StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in categorical

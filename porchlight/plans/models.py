@@ -7,14 +7,15 @@ from training.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from porchlight.functions.times import day_diff
-from porchlight.operators.models import fit_and_score, holdout_flag
-from porchlight.operators.orders import APPROVED, CARRIER, ESTIMATED, PURCHASED
+from porchlight.operators.models import fit_and_score
+from porchlight.operators.orders import APPROVED, CARRIER, DELIVERED, ESTIMATED, PURCHASED
 from porchlight.plans.context import MarketData
 from porchlight.session import work_dir
+from porchlight.sources.sink import write_table
 
 # Payment methods given their own indicator feature.
 PAYMENT_TYPES = ("credit_card", "boleto", "voucher", "debit_card")
@@ -77,60 +78,77 @@ def low_score_model(spark: SparkSession, root: str) -> DataFrame:
     return low_score_scores(spark, root).select("order_id", "p_low")
 
 
-def smoothed_rate(train: DataFrame, keys: list[str], label: str, prior, weight: float, name: str) -> DataFrame:
-    """Per group of ``keys``: the label rate on training rows, shrunk toward ``prior`` by ``weight`` rows.
+def known_late_rate(orders: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """``orders`` with the number of earlier deliveries of the same ``keys`` and how many were late.
 
-    ``prior`` is a column or an aggregate expression evaluated within the aggregation.
+    Only deliveries before the day of an order's own handoff count. They are summed
+    per day first, so a running sum sees one row per group and day.
     """
-    return train.groupBy(*keys).agg(
-        ((F.sum(label) + F.lit(weight) * prior) / (F.count(F.lit(1)) + F.lit(weight))).alias(name)
+    none = F.lit(0).cast("long")
+    delivered = orders.where("is_late is not null").groupBy(*keys, F.col("delivered_day").alias("day"))
+    delivered = delivered.agg(F.count(F.lit(1)).alias("n"), F.sum("is_late").alias("late"))
+    asked = orders.select(*keys, F.col("handoff_day").alias("day")).distinct().select("*", none.alias("n"), none.alias("late"))
+    days = delivered.unionByName(asked).groupBy(*keys, "day").agg(F.sum("n").alias("n"), F.sum("late").alias("late"))
+    before = Window.partitionBy(*keys).orderBy(F.unix_date("day")).rangeBetween(Window.unboundedPreceding, -1)
+    known = days.select(
+        *keys,
+        F.col("day").alias("handoff_day"),
+        F.coalesce(F.sum("n").over(before), none).alias(f"{name}_known"),
+        F.coalesce(F.sum("late").over(before), none).alias(f"{name}_late"),
     )
+    return orders.join(known, [*keys, "handoff_day"], "left")
 
 
-def late_delivery_scores(spark: SparkSession, root: str, smoothing: float = 20.0) -> DataFrame:
-    """Scores with label and holdout flag, for evaluation.
+def late_delivery_features(spark: SparkSession, root: str, smoothing: float = 20.0) -> DataFrame:
+    """What is known of each order when the carrier takes it over, and whether it came late.
 
-    Besides the order's own timing at handoff, the model sees how often the
-    order's main seller, its route and the buyer's state delivered late
-    before, measured on training orders only so the holdout stays unseen.
+    Besides its own timing that is how often its main seller, its route and its
+    buyer's state had delivered late until the day before. Small groups are
+    drawn toward the rate of all orders known by then, as if ``smoothing`` more
+    orders had gone that way.
     """
     data = MarketData(spark, root)
     ctx = _order_context(data).where(
         F.col(CARRIER).isNotNull() & F.col(ESTIMATED).isNotNull() & F.col(PURCHASED).isNotNull()
     )
     main_seller = data.table("order_lines").groupBy("order_id").agg(F.min("seller_id").alias("main_seller"))
-    rows = ctx.join(main_seller, "order_id", "left").withColumns(
-        {
-            "approval_days": day_diff(APPROVED, PURCHASED),
-            "dispatch_days": day_diff(CARRIER, APPROVED),
-            "promised_days": day_diff(ESTIMATED, PURCHASED),
-            "slack_at_handoff": day_diff(ESTIMATED, CARRIER),
-            "purchase_month": F.month(PURCHASED).cast("string"),
-            "is_late": F.when(F.col("delivery_delta").isNotNull(), (F.col("delivery_delta") > 0).cast("int")),
-            "seller_state": F.coalesce("seller_state", F.lit("unknown")),
-            "customer_state": F.coalesce("customer_state", F.lit("unknown")),
-        }
+    orders = ctx.join(main_seller, "order_id", "left").select(
+        "order_id", "line_count", "seller_count", "items_value", "freight_value", "cross_state",
+        day_diff(APPROVED, PURCHASED).alias("approval_days"),
+        day_diff(CARRIER, APPROVED).alias("dispatch_days"),
+        day_diff(ESTIMATED, PURCHASED).alias("promised_days"),
+        day_diff(ESTIMATED, CARRIER).alias("slack_at_handoff"),
+        F.month(PURCHASED).cast("string").alias("purchase_month"),
+        F.when(F.col("delivery_delta").isNotNull(), (F.col("delivery_delta") > 0).cast("int")).alias("is_late"),
+        *(F.coalesce(c, F.lit("unknown")).alias(c) for c in ("main_seller", "seller_state", "customer_state")),
+        F.col(CARRIER).cast("date").alias("handoff_day"),
+        F.col(DELIVERED).cast("date").alias("delivered_day"),
+        F.lit("all").alias("everywhere"),
     )
-    is_train = ~holdout_flag("order_id") & F.col("is_late").isNotNull()
-    # The training late rate is one scalar subquery held in one column, so its uses below
-    # refer to that column instead of each copying the subquery.
-    rows = rows.withColumn("_prior", rows.where(is_train).select(F.avg("is_late")).scalar())
-    train = rows.where(is_train)
-    for keys, name in (
-        (["main_seller"], "seller_late_rate"),
-        (["seller_state", "customer_state"], "route_late_rate"),
-        (["customer_state"], "state_late_rate"),
-    ):
-        rates = smoothed_rate(train, keys, "is_late", F.any_value("_prior"), smoothing, name)
-        rows = rows.join(rates, keys, "left").withColumn(name, F.coalesce(F.col(name), F.col("_prior")))
-    rows = rows.drop("_prior")
+    # Written once, as each rate reads it again.
+    rows = spark.read.parquet(write_table(orders, f"{work_dir(spark, 'late_delivery_model')}/orders"))
+    groups = {"all": ["everywhere"], "seller": ["main_seller"], "route": ["seller_state", "customer_state"], "state": ["customer_state"]}
+    for name, keys in groups.items():
+        rows = known_late_rate(rows, keys, name)
+    prior = F.coalesce(F.try_divide("all_late", "all_known"), F.lit(0.0))
+    rates = {
+        f"{name}_late_rate": (F.col(f"{name}_late") + smoothing * prior) / (F.col(f"{name}_known") + smoothing)
+        for name in groups if name != "all"
+    }
+    return rows.withColumns(rates).drop("everywhere", "delivered_day", *(f"{n}_{c}" for n in groups for c in ("late", "known")))
+
+
+def late_delivery_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Scores with label and holdout flag, for evaluation. The last fifth of the orders handed over is held out."""
+    rows = late_delivery_features(spark, root)
+    last = rows.select(F.percentile_approx(F.unix_date("handoff_day"), 0.8)).scalar()
     numeric = [
         "approval_days", "dispatch_days", "promised_days", "slack_at_handoff", "line_count", "seller_count",
         "items_value", "freight_value", "cross_state", "seller_late_rate", "route_late_rate", "state_late_rate",
     ]
     return fit_and_score(
         rows, "order_id", "is_late", numeric, ["customer_state", "seller_state", "purchase_month"], "p_late",
-        work_table=f"{work_dir(spark, 'late_delivery_model')}/features",
+        work_table=f"{work_dir(spark, 'late_delivery_model')}/features", holdout=F.unix_date("handoff_day") > last,
     )
 
 

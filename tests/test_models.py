@@ -1,12 +1,14 @@
 """Prediction jobs are judged on held-out orders; the shrunk late rate against a brute-force version."""
 
+from datetime import datetime
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from porchlight.operators.models import holdout_auc
 from porchlight.plans import models, sellers
-from tests.conftest import duck, table_root
+from tests.conftest import duck, table_root, write_rows
 
 
 @pytest.mark.parametrize("root_name", ["sf0.01"])
@@ -23,6 +25,30 @@ def test_late_delivery_model_beats_chance(spark):
     assert holdout_auc(scored, "is_late") > 0.6
 
 
+def test_features_of_a_handoff_ignore_what_comes_later(spark, scratch):
+    # Made-up orders of one seller: "a" arrives late before "b" is handed over, "c" on the day of b's handoff or later.
+    def features(c_delivered):
+        times = {"a": ("02", "09"), "b": ("10", "20"), "c": ("03", c_delivered)}
+        orders = [
+            (i, "c", "delivered", "2018-01-01 08:00:00", "2018-01-01 09:00:00", f"2018-01-{handoff} 08:00:00", f"2018-01-{arrival} 08:00:00", "2018-01-05 00:00:00", datetime(2018, 3, 1))
+            for i, (handoff, arrival) in times.items()
+        ]
+        write_rows(spark, scratch, "shop_orders", orders)
+        write_rows(spark, scratch, "buyers", [("c", "p", "SP")])
+        write_rows(spark, scratch, "merchants", [("s", "SP")])
+        write_rows(spark, scratch, "order_lines", [(i, "s", 1.0, 1.0) for i in times], "order_id string, seller_id string, price double, freight_value double")
+        payments = "order_id string, payment_type string, payment_installments int"
+        write_rows(spark, scratch, "order_payments", [("a", "boleto", 1)], payments)
+        return {r["order_id"]: r for r in models.late_delivery_features(spark, scratch, smoothing=1.0).collect()}
+
+    late, later = features("10"), features("30")
+    for order in "ab":
+        assert late[order] == later[order]
+    assert late["a"]["seller_late_rate"] == 0.0 and late["b"]["seller_late_rate"] == 1.0
+    in_time = features("04")
+    assert in_time["a"] == late["a"] and in_time["b"]["seller_late_rate"] == pytest.approx(0.5)
+
+
 @pytest.mark.parametrize("root_name", ["sf0.01", "odd"])
 def test_shrunk_late_rate_matches_brute_force(spark, root_name):
     root = table_root(root_name)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from porchlight.functions.rounding import round_half_away, round_ratio
@@ -330,6 +330,74 @@ SELECT seller_state, customer_state, count(*) AS order_count, count(*) FILTER (W
 )
 
 
+# Shipments are compared with others that travel as far, to this many kilometres.
+BAND_KM = 100
+
+
+def distance_km(lat_a: str, lng_a: str, lat_b: str, lng_b: str) -> Column:
+    """Great-circle distance of two positions in degrees."""
+    a, b = F.radians(lat_a), F.radians(lat_b)
+    across = F.pow(F.sin((b - a) / 2), 2) + F.cos(a) * F.cos(b) * F.pow(F.sin((F.radians(lng_b) - F.radians(lng_a)) / 2), 2)
+    return 2 * 6371 * F.asin(F.sqrt(F.least(across, F.lit(1.0))))
+
+
+def route_pace_for_distance(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Per route, mean carrier days beside the mean of all shipments that travel as far.
+
+    Distances lie between the median positions of both zip prefixes. A route far
+    slower than expected has a carrier to renegotiate with or to switch.
+    """
+    out = out or work_dir(spark, "route_pace_for_distance")
+    data = MarketData(spark, root)
+    points, zip_code = data.table("zip_points").where("geolocation_zip_code_prefix is not null").distinct(), "geolocation_zip_code_prefix"
+    lat, lng = (nearest_rank_percentiles(points, [zip_code], f"geolocation_{c}", {c: 50}).select(zip_code, c) for c in ("lat", "lng"))
+    write_table(lat.join(lng, zip_code), f"{out}/zip_positions")
+    places = spark.read.parquet(f"{out}/zip_positions")
+
+    def placed(table: str, key: str, side: str) -> DataFrame:
+        at = places.select(F.col(zip_code).alias(f"{side}_zip_code_prefix"), F.col("lat").alias(f"{side}_lat"), F.col("lng").alias(f"{side}_lng"))
+        return data.table(table).join(at, f"{side}_zip_code_prefix").select(key, f"{side}_state", f"{side}_lat", f"{side}_lng")
+
+    transit = day_diff(DELIVERED, CARRIER).alias("transit")
+    orders = data.typed_orders().select("order_id", "customer_id", transit).where("transit is not null").join(placed("buyers", "customer_id", "customer"), "customer_id")
+    lines = data.table("order_lines").select("order_id", "seller_id").join(placed("merchants", "seller_id", "seller"), "seller_id")
+    shipments = lines.join(orders, "order_id").dropDuplicates(["order_id", "seller_id"])
+    shipments = shipments.withColumn("km", distance_km("seller_lat", "seller_lng", "customer_lat", "customer_lng"))
+    # From here on the rows are bounded by routes and distances.
+    counted = shipments.groupBy(*ROUTE, F.floor(F.col("km") / BAND_KM).alias("band")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("km").alias("km"), F.sum("transit").alias("transit")
+    )
+    write_table(counted, f"{out}/route_bands")
+    counted = spark.read.parquet(f"{out}/route_bands")
+    bands = counted.groupBy("band").agg((F.sum("transit") / F.sum("n")).alias("expected"))
+    n = F.sum("n")
+    return counted.join(bands, "band").groupBy(*ROUTE).agg(
+        n.alias("shipments"),
+        (F.sum("km") / n).alias("avg_distance_km"),
+        (F.sum("transit") / n).alias("avg_transit_days"),
+        (F.sum(F.col("expected") * F.col("n")) / n).alias("avg_expected_days"),
+    )
+
+
+ROUTE_PACE_FOR_DISTANCE_SQL = (
+    METRICS_CTE_SQL
+    + """, places AS (
+    SELECT geolocation_zip_code_prefix AS zip, quantile_disc(geolocation_lat, 0.5) AS lat, quantile_disc(geolocation_lng, 0.5) AS lng
+    FROM (SELECT DISTINCT * FROM zip_points WHERE geolocation_zip_code_prefix IS NOT NULL) GROUP BY 1),
+shipped AS (
+    SELECT DISTINCT l.seller_id, l.order_id, s.seller_state, b.customer_state,
+        date_diff('day', CAST(o.order_delivered_carrier_date AS DATE), CAST(o.order_delivered_customer_date AS DATE)) AS transit,
+        2 * 6371 * asin(sqrt(pow(sin(radians(q.lat - p.lat) / 2), 2)
+            + cos(radians(p.lat)) * cos(radians(q.lat)) * pow(sin(radians(q.lng - p.lng) / 2), 2))) AS km
+    FROM order_lines l JOIN merchants s USING (seller_id) JOIN typed_orders o USING (order_id) JOIN buyers b USING (customer_id)
+    JOIN places p ON p.zip = s.seller_zip_code_prefix JOIN places q ON q.zip = b.customer_zip_code_prefix
+    WHERE o.order_delivered_carrier_date IS NOT NULL AND o.order_delivered_customer_date IS NOT NULL),
+compared AS (SELECT *, avg(transit) OVER (PARTITION BY floor(km / 100)) AS expected FROM shipped)
+SELECT seller_state, customer_state, count(*) AS shipments, avg(km) AS avg_distance_km, avg(transit) AS avg_transit_days,
+    avg(expected) AS avg_expected_days FROM compared GROUP BY 1, 2"""
+)
+
+
 def freight_share_by_route(spark: SparkSession, root: str) -> DataFrame:
     """Freight as a share of what buyers paid per (seller state, buyer state) route, beside its late rate.
 

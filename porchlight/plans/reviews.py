@@ -5,6 +5,7 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import types as T
 from porchlight.functions.buckets import DELTA_BUCKETS, bucket_label
 from porchlight.functions.rounding import round_ratio
 from porchlight.functions.times import day_diff, parse_time
-from porchlight.operators.orders import PURCHASED
+from porchlight.operators.orders import APPROVED, CARRIER, DELIVERED, PURCHASED
 from porchlight.plans.context import METRICS_CTE_SQL, MarketData, rounded_sql
 from porchlight.session import work_dir
 from porchlight.sources.sink import write_table
@@ -415,3 +416,41 @@ SELECT answer_days, count(*) AS persons, {rounded_sql('sum(first_score)', 'count
     {rounded_sql('sum(second_score - first_score)', 'count(*)', 2)} AS avg_score_change
 FROM persons GROUP BY 1"""
 )
+
+
+SCORE_FACTS = ("approval_days", "dispatch_days", "transit_days", "is_late", "items_value", "freight_value")
+# Facts of each model, which explains scores by these facts together.
+SCORE_MODELS = {"delivery": SCORE_FACTS[:4], "delivery_and_price": SCORE_FACTS}
+
+
+def score_effects(spark: SparkSession, root: str) -> DataFrame:
+    """How much a day of approval, dispatch or transit, a late delivery and price each change the score, others held equal.
+
+    Least squares over delivered and reviewed orders with whole timelines. One
+    pass gathers how all facts vary together; the equations have six unknowns
+    at most. Effects and r_squared are NULL where there is nothing to compare.
+    """
+    data = MarketData(spark, root)
+    lines = data.table("order_lines").groupBy("order_id").agg(F.sum("price").alias("items_value"), F.sum("freight_value").alias("freight_value"))
+    scores = data.table("order_reviews").groupBy("order_id").agg(F.avg("review_score").alias("score")).where("score is not null")
+    orders = data.metrics().select(
+        "order_id",
+        day_diff(APPROVED, PURCHASED).alias("approval_days"),
+        day_diff(CARRIER, APPROVED).alias("dispatch_days"),
+        day_diff(DELIVERED, CARRIER).alias("transit_days"),
+        (F.col("delivery_delta") > 0).cast("int").alias("is_late"),
+    )
+    rows = orders.dropna().join(lines, "order_id").join(scores, "order_id")
+    names = [*SCORE_FACTS, "score"]
+    together = rows.agg(*(F.covar_pop(F.col(a).cast("double"), F.col(b).cast("double")) for a in names for b in names)).first()
+    varied = np.array([0.0 if v is None else v for v in together]).reshape(len(names), -1)
+    found = []
+    for model, facts in SCORE_MODELS.items():
+        at = [names.index(f) for f in facts]
+        # Facts are compared in units of their own spread, as money and days differ much.
+        spread = np.sqrt(np.maximum(np.diag(varied)[at], 0))
+        unit = np.where(spread > 0, spread, 1)
+        effects = np.linalg.lstsq(varied[np.ix_(at, at)] / np.outer(unit, unit), varied[at, -1] / unit, rcond=1e-12)[0] / unit
+        explained = float(effects @ varied[at, -1] / varied[-1, -1]) if varied[-1, -1] > 0 else None
+        found += [(model, fact, float(effect) if together[0] is not None else None, explained) for fact, effect in zip(facts, effects, strict=True)]
+    return spark.createDataFrame(found, "model string, fact string, effect double, r_squared double")

@@ -3,9 +3,11 @@
 import unicodedata
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from porchlight.plans import cities, reviews, sellers
+from porchlight.plans.context import METRICS_CTE_SQL
 from tests.conftest import compare_with_sql, duck, table_root, write_rows
 
 CASES = [
@@ -94,3 +96,24 @@ def test_cities_equal_plain_grouping(spark, root_name, scratch):
     assert {(r["state"], r["city_text"]): (r["city"], r["row_count"]) for r in found} == want
     buyers = spark.read.parquet(f"{scratch}/out/buyers")
     assert buyers.where("city is null").count() == 0 and buyers.count() == spark.read.parquet(f"{root}/buyers.parquet").count()
+
+
+@pytest.mark.parametrize("root_name", ["sf0.01", "odd"])
+def test_score_effects_equal_least_squares_over_all_rows(spark, root_name):
+    root = table_root(root_name)
+    rows = duck(root).execute(
+        METRICS_CTE_SQL
+        + """SELECT date_diff('day', CAST(order_purchase_timestamp AS DATE), CAST(order_approved_at AS DATE)), dispatch_speed,
+            date_diff('day', CAST(order_delivered_carrier_date AS DATE), CAST(order_delivered_customer_date AS DATE)),
+            (delivery_delta > 0)::INT, price, freight, order_mean_score
+        FROM facts JOIN (SELECT order_id, sum(price) AS price, sum(freight_value) AS freight FROM order_lines GROUP BY 1) USING (order_id)
+        WHERE order_mean_score IS NOT NULL AND total_wait IS NOT NULL AND delivery_delta IS NOT NULL AND dispatch_speed IS NOT NULL"""
+    ).fetchall()
+    x, y = np.array(rows, float)[:, :-1], np.array(rows, float)[:, -1]
+    found = {(r["model"], r["fact"]): (r["effect"], r["r_squared"]) for r in reviews.score_effects(spark, root).collect()}
+    assert len(found) == 10
+    for model, facts in reviews.SCORE_MODELS.items():
+        design = np.column_stack([np.ones(len(x)), x[:, : len(facts)]])
+        fitted = np.linalg.lstsq(design, y)[0]
+        r_squared = 1 - ((y - design @ fitted) ** 2).sum() / ((y - y.mean()) ** 2).sum()
+        assert [found[model, f] for f in facts] == [pytest.approx((effect, r_squared), rel=1e-6) for effect in fitted[1:]]

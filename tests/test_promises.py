@@ -11,6 +11,7 @@ CASES = [
     (promises.at_risk_open_orders, promises.AT_RISK_OPEN_ORDERS_SQL),
     (promises.promise_recalibration_backtest, promises.PROMISE_RECALIBRATION_BACKTEST_SQL),
     (regions.route_transit_attribution, regions.ROUTE_TRANSIT_ATTRIBUTION_SQL),
+    (regions.route_pace_for_distance, regions.ROUTE_PACE_FOR_DISTANCE_SQL),
     (regions.state_route_scorecard, regions.STATE_ROUTE_SCORECARD_SQL),
     (regions.route_estimate_recalibration, regions.ROUTE_ESTIMATE_RECALIBRATION_SQL),
     (payments.payment_method_control, payments.PAYMENT_METHOD_CONTROL_SQL),

@@ -1,14 +1,15 @@
 """Main text of web pages by two passes over their blocks.
 
-The first pass decides blocks from markup where it speaks (an article, a menu,
-a cookie notice), else from length, link density and stop-word density. In
-the second pass, blocks too short to judge take the label of the nearest
-decided block.
+Markup tells hidden parts and known surroundings (a menu, a cookie notice, all
+outside a marked article). The first pass decides the other blocks by length, link
+density and, where no article is marked, stop-word density. In the second
+pass, blocks too short to judge take the label of the nearest decided block.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -76,6 +77,8 @@ class BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, str]] = []  # tags and what they mark
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # where each tag is open
+        self.block_places: list[int] = []
         self.marks = dict.fromkeys(("article", "frame", "hidden", "item", "link"), 0)
         self.blocks: list[Block] = []
         self.new_block = True
@@ -91,6 +94,9 @@ class BlockReader(HTMLParser):
             self._close()
         mark = self._mark(tag, dict(attrs))
         self.n_links += mark == "link"
+        self.places[tag].append(len(self.open))
+        if tag in BLOCK_TAGS:
+            self.block_places.append(len(self.open))
         self.open.append((tag, mark))
         if mark:
             self.marks[mark] += 1
@@ -105,7 +111,10 @@ class BlockReader(HTMLParser):
         return {"article": "article", "main": "article", "li": "item", "a": "link"}.get(tag, "")
 
     def _close(self) -> None:
-        _, mark = self.open.pop()
+        tag, mark = self.open.pop()
+        self.places[tag].pop()
+        if tag in BLOCK_TAGS:
+            self.block_places.pop()
         if mark:
             self.marks[mark] -= 1
 
@@ -113,13 +122,10 @@ class BlockReader(HTMLParser):
         if tag in BLOCK_TAGS:
             self.new_block = True
         # An end tag closes what was left open inside it, but inline tags never close blocks.
-        for depth, (name, _) in enumerate(reversed(self.open), 1):
-            if name == tag:
-                for _ in range(depth):
-                    self._close()
-                return
-            if name in BLOCK_TAGS and tag not in BLOCK_TAGS:
-                return
+        if not self.places[tag] or tag not in BLOCK_TAGS and self.block_places and self.block_places[-1] > self.places[tag][-1]:
+            return
+        for _ in range(len(self.open) - self.places[tag][-1]):
+            self._close()
 
     def handle_data(self, data: str) -> None:
         if self.marks["hidden"]:
@@ -133,14 +139,19 @@ class BlockReader(HTMLParser):
             self.blocks[-1].links.add(self.n_links)
 
 
+def surrounds(block: Block) -> bool:
+    """Whether markup names the block as none of the article, or it is a row of links."""
+    # A single link may be the article's heading.
+    return block.frame or (block.item or len(block.links) > 1) and block.link_chars > 0.8 * len(block.text)
+
+
 def first_label(block: Block) -> bool | None:
     """True for main text, False for what surrounds it, None if undecided."""
-    link_share = block.link_chars / len(block.text)
-    # A single link may be the article's heading.
-    if block.frame or (block.item or len(block.links) > 1) and link_share > 0.8:
+    if surrounds(block):
         return False
     if block.article:
-        return True
+        return True if len(block.text) - block.link_chars >= SHORT_CHARS else None
+    link_share = block.link_chars / len(block.text)
     if link_share > MAX_LINK_SHARE:
         return False
     if len(block.text) < SHORT_CHARS:
@@ -177,10 +188,11 @@ def extract_main_text(html: str | None) -> str:
         block.text = " ".join("".join(block.parts).split())
         if block.text:
             blocks.append(block)
-    # Where a page marks its article, unmarked blocks outside surround it.
-    marked = any(b.article and not b.frame for b in blocks)
-    labels = [False if marked and not b.article else first_label(b) for b in blocks]
-    return "\n".join(b.text for b, good in zip(blocks, nearest_labels(labels), strict=True) if good)
+    if any(b.article and not b.frame for b in blocks):
+        # What lies outside a marked article, or is set apart within it, says nothing about its short blocks.
+        blocks = [b for b in blocks if b.article and not surrounds(b)]
+    labels = nearest_labels([first_label(b) for b in blocks])
+    return "\n".join(b.text for b, good in zip(blocks, labels, strict=True) if good)
 
 
 @F.arrow_udf(StringType())
@@ -190,7 +202,7 @@ def _main_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 
 def main_text(df: DataFrame, html: str = "html", into: str = "text") -> DataFrame:
-    """``df`` with the main text of each page."""
+    """``df`` with the main text of each page; empty for NULL pages."""
     return df.withColumn(into, _main_text(column(html)))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from porchlight.llm.main_text import extract_main_text, main_text, nearest_labels
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{margin:0}</style><script>var t="</p>";</script></head>
@@ -37,3 +39,10 @@ def test_odd_pages(spark):
     pages = [(1, None), (2, ""), (3, "<p>"), (4, "plain text"), (5, "</div></p><b>a</i> b"), (6, "<article>" + "<p>word word</p>" * 20_000), (7, "<script>never closed")]
     got = {r["text"]: r["main"] for r in main_text(spark.createDataFrame(pages, "text int, html string"), into="main").collect()}
     assert got == {1: "", 2: "", 3: "", 4: "plain text", 5: "a b", 6: "\n".join(["word word"] * 20_000), 7: ""}
+
+
+def test_time_grows_with_the_page_and_not_with_its_square():
+    pages = ["<b>" * 20_000 + "</i>" * 20_000 + "text", "<i><p>" + "<b>" * 20_000 + "</i>" * 20_000 + "text"]
+    started = time.process_time()
+    assert [extract_main_text(p) for p in pages] == ["text", "text"]
+    assert time.process_time() - started < 5

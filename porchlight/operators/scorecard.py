@@ -58,7 +58,7 @@ def hierarchy_scorecard(
     group whose key is NULL. Each level counts an order once per group, even
     when the order has several rows in it.
     """
-    base = rows.select(*all_keys, "order_id").join(facts.select("order_id", *FACT_COLUMNS), "order_id")
+    base = group_pairs(rows, facts, all_keys)
     variants = F.array(
         *[
             F.struct(

@@ -41,8 +41,12 @@ class MarketData:
         return self._memo("current", lambda: current_orders(self.table("shop_orders")))
 
     def typed_orders(self) -> DataFrame:
-        """Current orders with parsed milestone times."""
-        return self._memo("typed", lambda: conform_order_times(self.current_orders()))
+        """Current orders with parsed milestone times.
+
+        Times are parsed before exports are reduced: as fixed-width values they
+        can be aggregated by hash, while texts force a sort.
+        """
+        return self._memo("typed", lambda: current_orders(conform_order_times(self.table("shop_orders"))))
 
     def metrics(self) -> DataFrame:
         """Current orders with parsed times and the four delivery metrics."""

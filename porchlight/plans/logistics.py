@@ -80,14 +80,13 @@ def overdue_orders(typed_current: DataFrame, as_of) -> DataFrame:
 
 
 def timeline_failures(current: DataFrame) -> DataFrame:
-    """Current orders with the first timeline rule they fail (NULL when none)."""
-    texts = current.select("order_id", "order_status", *[F.col(c).alias(f"_txt_{c}") for c in ORDER_TIME_COLUMNS])
-    typed = texts.withColumns({c: parse_time(f"_txt_{c}") for c in ORDER_TIME_COLUMNS})
-    p, a, c, d = (F.col(x) for x in (PURCHASED, APPROVED, CARRIER, DELIVERED))
+    """Current orders, times still text, with the first timeline rule they fail as ``reason`` (NULL when none)."""
+    typed = current.withColumns({f"_time_{c}": parse_time(c) for c in ORDER_TIME_COLUMNS})
+    p, a, c, d = (F.col(f"_time_{x}") for x in (PURCHASED, APPROVED, CARRIER, DELIVERED))
     bad_time = reduce(
         lambda acc, x: acc | x,
         [
-            F.col(f"_txt_{col}").isNotNull() & (F.col(f"_txt_{col}") != "") & F.col(col).isNull()
+            F.col(col).isNotNull() & (F.col(col) != "") & F.col(f"_time_{col}").isNull()
             for col in ORDER_TIME_COLUMNS
         ],
     )
@@ -100,7 +99,7 @@ def timeline_failures(current: DataFrame) -> DataFrame:
         .when(out_of_order, F.lit("out_of_order"))
         .when((delivered_status & d.isNull()) | (d.isNotNull() & ~delivered_status), F.lit("status_mismatch"))
     )
-    return typed.select("order_id", reason.alias("reason"))
+    return typed.select(*current.columns, reason.alias("reason"))
 
 
 # ---------------------------------------------------------------- jobs
@@ -348,8 +347,7 @@ def order_timeline_validation(spark: SparkSession, root: str, out: str | None =
     quarantine table as written.
     """
     out = out or work_dir(spark, "order_timeline_validation")
-    current = MarketData(spark, root).current_orders()
-    checked = current.join(timeline_failures(current), "order_id")
+    checked = timeline_failures(MarketData(spark, root).current_orders())
     # The rules run once: both outputs are cut from one written table.
     write_table(checked, f"{out}/checked")
     written = spark.read.parquet(f"{out}/checked")

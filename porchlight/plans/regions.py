@@ -68,11 +68,13 @@ city_means AS (
 STATE_MEANS_SQL = METRICS_CTE_SQL + GEO_ROWS_SQL + "SELECT * FROM state_means"
 
 
+def _correlate_means(state_means: DataFrame) -> DataFrame:
+    return state_means.agg(pearson_r("avg_delivery_delta", "avg_review_score").alias("corr_state_delta_vs_review"))
+
+
 def state_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Pearson r between state mean delta and state mean score."""
-    return _state_means(MarketData(spark, root)).agg(
-        pearson_r("avg_delivery_delta", "avg_review_score").alias("corr_state_delta_vs_review")
-    )
+    return _correlate_means(_state_means(MarketData(spark, root)))
 
 
 STATE_CORRELATION_SQL = (
@@ -92,15 +94,15 @@ def city_means(spark: SparkSession, root: str) -> DataFrame:
 CITY_MEANS_SQL = METRICS_CTE_SQL + GEO_ROWS_SQL + "SELECT * FROM city_means"
 
 
-def _within(data: MarketData) -> DataFrame:
+def _within(city_means: DataFrame) -> DataFrame:
     return variance_of_means(
-        _city_means(data), ["customer_state"], {"var_reviews": "avg_review_score", "var_delivery_delta": "avg_delivery_delta"}
+        city_means, ["customer_state"], {"var_reviews": "avg_review_score", "var_delivery_delta": "avg_delivery_delta"}
     ).orderBy(F.col("var_reviews").desc_nulls_last(), F.col("customer_state"))
 
 
 def within_state_variance(spark: SparkSession, root: str) -> DataFrame:
     """Population variance of city means inside each state, highest score variance first."""
-    return _within(MarketData(spark, root))
+    return _within(_city_means(MarketData(spark, root)))
 
 
 WITHIN_STATE_VARIANCE_SQL = (
@@ -111,9 +113,9 @@ FROM city_means GROUP BY customer_state ORDER BY var_reviews DESC NULLS LAST, cu
 )
 
 
-def _between(data: MarketData) -> DataFrame:
+def _between(state_means: DataFrame) -> DataFrame:
     return variance_of_means(
-        _state_means(data),
+        state_means,
         [],
         {"var_between_state_reviews": "avg_review_score", "var_between_state_deltas": "avg_delivery_delta"},
     )
@@ -121,7 +123,7 @@ def _between(data: MarketData) -> DataFrame:
 
 def between_state_variance(spark: SparkSession, root: str) -> DataFrame:
     """Population variance of the state means (means from review rows, not city means)."""
-    return _between(MarketData(spark, root))
+    return _between(_state_means(MarketData(spark, root)))
 
 
 BETWEEN_STATE_VARIANCE_SQL = (
@@ -135,17 +137,25 @@ FROM state_means"""
 def regional_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """State correlation, within-state and between-state variance as one long table.
 
-    Each result is written as ``<out>/<section>``; returns (section,
-    customer_state, metric, value).
+    Reviews are joined to orders and buyers once and reduced to sums per city
+    (``<out>/city_sums``), from which every result is computed. Each result is
+    written as ``<out>/<section>``; returns (section, customer_state, metric,
+    value).
     """
     out = out or work_dir(spark, "regional_report")
-    data = MarketData(spark, root)
+    sums = [f(c).alias(f"{c}_{f.__name__}") for c in MEANS.values() for f in (F.sum, F.count)]
+    by_city = review_geo_rows(MarketData(spark, root)).groupBy("customer_state", "customer_city").agg(*sums)
+    write_table(by_city, f"{out}/city_sums")
+    cities = spark.read.parquet(f"{out}/city_sums")
+
+    def means(*keys: str) -> DataFrame:
+        mean = {alias: F.try_divide(F.sum(f"{c}_sum").cast("double"), F.sum(f"{c}_count")) for alias, c in MEANS.items()}
+        return cities.groupBy(*keys).agg(*[value.alias(alias) for alias, value in mean.items()])
+
     results = {
-        "state_correlation": _state_means(data).agg(
-            pearson_r("avg_delivery_delta", "avg_review_score").alias("corr_state_delta_vs_review")
-        ),
-        "within_state_variance": _within(data),
-        "between_state_variance": _between(data),
+        "state_correlation": _correlate_means(means("customer_state")),
+        "within_state_variance": _within(means("customer_state", "customer_city")),
+        "between_state_variance": _between(means("customer_state")),
     }
     parts = []
     for section, df in results.items():

@@ -10,16 +10,19 @@ cycle, so one cycle is planned once and repeats for any number of blocks.
 from __future__ import annotations
 
 import heapq
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
 from porchlight.llm.tables import column, spare
 from porchlight.sources.tables import read_table
 
 BLOCK_ROWS = 64
-# Rows numbered in one task.
-CELL_ROWS = 100_000
+# Rows numbered in one task, and bytes of their texts.
+CELL_ROWS = 10_000
+CELL_BYTES = 64 << 20
 
 
 def cycle_shares(weights: dict[str, float], slots: int = 1_000) -> dict[str, int]:
@@ -77,7 +80,11 @@ def mix_sources(
     )
     target, block, slot = spare(df, *into)
     keyed = df.withColumn(name, F.coalesce(column(source).cast("string"), F.lit("")))
-    sizes = {r[0]: r[1] for r in keyed.groupBy(name).count().collect()}
+    texts = [column(f.name) for f in df.schema if isinstance(f.dataType, StringType | BinaryType)]
+    n_bytes = reduce(Column.__add__, [F.coalesce(F.octet_length(t), F.lit(0)).cast("long") for t in texts], F.lit(0).cast("long"))
+    measured = keyed.groupBy(name).agg(F.count("*"), F.sum(n_bytes)).collect()
+    sizes = {s: n for s, n, _ in measured}
+    n_cells = {s: max(-(-n // CELL_ROWS), -(-size // CELL_BYTES)) for s, n, size in measured}
     if weights is None:
         weights = {s: n**smoothing for s, n in sizes.items()}
     mixed = {s: weights[s] for s in sizes if weights.get(s, 0) > 0}
@@ -90,7 +97,7 @@ def mix_sources(
     slots = max(1, sum(shares.values()))
     after = slots * (1 + max((-(-sizes[s] // (block_rows * shares[s])) for s in shares), default=0))
     per_source = spark.createDataFrame(
-        [(s, -(-n // CELL_ROWS), *((shares[s], slots, 0) if s in shares else (1, len(late), after))) for s, n in sizes.items()],
+        [(s, n_cells[s], *((shares[s], slots, 0) if s in shares else (1, len(late), after))) for s in sizes],
         f"{name} string, {cells} int, {share} long, {cycle} long, {start} long",
     )
 

@@ -14,15 +14,17 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from porchlight.llm.tables import column, spare, text_or_empty
+from porchlight.llm.tables import column, spare, store, text_or_empty
 from porchlight.sources.tables import read_table
 
 SPACE = "\\x20\\x09-\\x0D"
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 
-# Rows whose texts time the rules. They set the order of rules only.
-SAMPLE_ROWS = 400
+# About so many rows time the rules, in so many tasks. They set the order of rules only.
+SAMPLE_ROWS = 4_000
+SAMPLE_PARTS = 8
+SAMPLE_SEED = 1
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -87,18 +89,24 @@ RULES: dict[str, Callable[[Column, Column], Column]] = {
 
 
 def order_rules(df: DataFrame, text: str, rules: list[str]) -> list[str]:
-    """The rules by share rejected per second on the first rows of ``df``."""
-    rows = df.select(column(text).cast("string").alias("text")).head(SAMPLE_ROWS)
-    if not rows:
-        return rules
-    sample = df.sparkSession.createDataFrame(rows, "text string").select("text", words(F.col("text")).alias("words")).coalesce(1)
-    sample.count()
+    """The rules by share rejected per second on a sample drawn across ``df``.
+
+    What a job takes that only reads the sample is not counted.
+    """
+    texts = df.select(column(text).cast("string").alias("text"))
+    share = SAMPLE_ROWS / max(1, texts.count())
+    drawn = texts.sample(share, seed=SAMPLE_SEED) if share < 1 else texts
+    sample = store(drawn.repartition(SAMPLE_PARTS).withColumn("words", words(F.col("text"))), "rule-sample")
+
+    def timed(measure: Column) -> tuple[int, float]:
+        began = time.perf_counter()
+        return sample.agg(F.sum(measure)).first()[0] or 0, time.perf_counter() - began
+
+    reading = min(timed(F.length("text") + F.size("words"))[1] for _ in range(3))
     gain = {}
     for rule in rules:
-        hits = F.sum(RULES[rule](F.col("text"), F.col("words")).cast("int"))
-        began = time.perf_counter()
-        rejected = sample.agg(hits).first()[0] or 0
-        gain[rule] = rejected / (time.perf_counter() - began)
+        rejected, seconds = timed(RULES[rule](F.col("text"), F.col("words")).cast("int"))
+        gain[rule] = rejected / max(seconds - reading, 0.001)
     return sorted(rules, key=lambda r: -gain[r])
 
 
@@ -131,18 +139,21 @@ def keep_good(df: DataFrame, text: str = "text") -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Basic counts of every document and whether the rules keep it."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
+    order = order_rules(docs, "text", [r for r in RULES if r not in ("few_words", "repeated_words")])
     text = F.col("text")
-    judged = judge(docs, rules=[r for r in RULES if r not in ("few_words", "repeated_words")]).withColumn("words", words(text))
-    counted = judged.select(
+    counted = docs.withColumn("words", words(text)).select(
         "doc_id",
         F.size("words").cast("long").alias("n_words"),
         word_chars(text).cast("long").alias("word_chars"),
         n_symbols(text).cast("long").alias("n_symbols"),
         let(lines(text), n_repeated_lines).cast("long").alias("n_dup_lines"),
         n_repeat_words(F.col("words")).cast("long").alias("n_repeat_words"),
-        "rejected_by",
+        "text",
+        "words",
     )
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return counted.withColumn("base_failed", failed).select(
-        *counted.columns[:-1], "base_failed", (~F.col("base_failed") & F.isnull("rejected_by")).alias("kept"), "rejected_by"
+    few, repeated = F.col("n_words") < MIN_WORDS, 100 * F.col("n_repeat_words") > 50 * F.col("n_words")
+    # The other rules look only at texts that these two keep.
+    verdict = F.when(few, "few_words").when(repeated, "repeated_words").otherwise(first_rejection(text, F.col("words"), order))
+    return counted.select(*counted.columns[:-2], (few | repeated).alias("base_failed"), verdict.alias("rejected_by")).select(
+        *counted.columns[:-2], "base_failed", F.isnull("rejected_by").alias("kept"), "rejected_by"
     )

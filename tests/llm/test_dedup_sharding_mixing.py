@@ -133,6 +133,15 @@ def test_mix_keeps_all_rows_and_the_target_shares(spark):
     assert abs(shares["big"] - 160) <= 2 and abs(shares["small"] - 80) <= 2
 
 
+def test_mix_places_long_texts_in_many_cells(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "CELL_BYTES", 5_000)
+    rows = [(i, "a" if i % 3 else "b", "x" * (i % 50) * 10 if i % 7 else None) for i in range(900)]
+    got = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string, text string"), block_rows=10).collect()
+    assert sorted((r["doc_id"], r["source"]) for r in got) == [r[:2] for r in rows]
+    for source, n in (("a", 600), ("b", 300)):
+        assert Counter(r["block"] for r in got if r["source"] == source) == dict.fromkeys(range(n // 10), 10)
+
+
 def test_mix_of_an_empty_table(spark):
     assert mixing.mix_sources(spark.createDataFrame([], "doc_id long, source string, slot int")).count() == 0
 

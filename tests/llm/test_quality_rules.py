@@ -77,3 +77,17 @@ def test_scripts_without_upper_case_have_words(spark):
     texts = [" ".join(a + b + c for a in letters for b in letters for c in letters) for letters in ("ابتث", "אבגד", "कखगघ", "가나다라", "1234")]
     judged = q.judge(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     assert [r["rejected_by"] for r in judged.orderBy("doc_id").collect()] == [None] * 4 + ["wordless_tokens"]
+
+
+def test_document_quality_values(spark, scratch):
+    texts = built_texts() + [prose(49), prose(50), prose(80), "one two three four five " * 30, prose(80).upper(), prose(80).replace(" ", "### ")]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    got = {r["doc_id"]: r for r in q.document_quality(spark, scratch).collect()}
+    counts = {i: plain_counts(x) for i, x in enumerate(texts)}
+    failed = {i: c[0] < 50 or 100 * c[4] > 50 * c[0] for i, c in counts.items()}
+    names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    assert {i: tuple(r[n] for n in names) for i, r in got.items()} == counts
+    assert {i: r["base_failed"] for i, r in got.items()} == failed
+    verdicts = {r["doc_id"]: r["rejected_by"] is None for r in q.judge(spark.read.parquet(f"{scratch}/documents.parquet")).collect()}
+    assert {i: r["kept"] for i, r in got.items()} == verdicts
+    assert [got[len(texts) - k]["rejected_by"] for k in range(6, 0, -1)] == ["few_words", None, None, "repeated_words", "capitals", "symbols"]

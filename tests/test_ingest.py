@@ -1,5 +1,6 @@
 """Snapshot upserts, all-or-nothing table writes and strict time parsing."""
 
+import csv as stdlib_csv
 import datetime as dt
 import os
 
@@ -127,6 +128,27 @@ def test_ragged_records_fail_counts_of_splittable_files(spark, scratch):
         csv.read_csv_text(spark, f"{scratch}/bad.csv", multiline=False).count()
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_large_exports_are_read_in_blocks(spark, scratch, monkeypatch, line_end):
+    # Made-up messages with everything that can look like the end of a record; one is longer than several blocks.
+    monkeypatch.setattr(csv, "BLOCK_BYTES", 300)
+    messages = ["plain", 'a "quoted" word', '"\n"', '",\n,"', "two\nlines", '\n\n"', " ", "é,\n😀", "long\n" * 300, 'end"\n']
+    rows = [(f"{i:03}", messages[i % len(messages)], "x") for i in range(95)]
+    with open(f"{scratch}/a,b.csv", "w", newline="") as f:
+        stdlib_csv.writer(f, quoting=stdlib_csv.QUOTE_ALL, lineterminator=line_end).writerows([("id", "message", "last"), *rows])
+        f.write(f'095,5" pipe,{line_end}')
+    found = csv.read_csv_text(spark, f"{scratch}/a,b.csv")
+    assert found.columns == ["id", "message", "last"]
+    assert [tuple(r) for r in found.collect()] == [*rows, ("095", '5" pipe', None)]
+    assert found.rdd.getNumPartitions() > 50
+    assert csv.scan_csv_directory(spark, scratch).collect() == [("a,b", 3, 96)]
+
+    with open(f"{scratch}/a,b.csv", "a", newline="") as f:
+        f.write(f'"ragged"{line_end}')
+    with pytest.raises(Exception, match="MALFORMED|FAILED_READ"):
+        csv.read_csv_text(spark, f"{scratch}/a,b.csv").count()
+
+
 def test_write_table_refuses_overwrite_and_leaves_no_partial(spark, scratch):
     # The second table is made up to fail part-way through its write.
     df = spark.range(10)

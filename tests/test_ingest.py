@@ -149,6 +149,18 @@ def test_large_exports_are_read_in_blocks(spark, scratch, monkeypatch, line_end)
         csv.read_csv_text(spark, f"{scratch}/a,b.csv").count()
 
 
+def test_large_exports_are_loaded_by_many_tasks(spark, scratch, monkeypatch):
+    # Made-up points, with a city name that spans lines.
+    monkeypatch.setattr(csv, "BLOCK_BYTES", 500)
+    os.makedirs(f"{scratch}/exports")
+    with open(f"{scratch}/exports/zip_points.csv", "w") as f:
+        f.write('"geolocation_lat","geolocation_city"\n' + "".join(f'"{i}.5"," são\n""{i}"""\n' for i in range(300)))
+    assert csv.load_csv_folder(spark, f"{scratch}/exports", f"{scratch}/tables").collect() == [("zip_points", 300)]
+    loaded = spark.read.parquet(f"{scratch}/tables/zip_points")
+    assert {tuple(r) for r in loaded.collect()} == {(i + 0.5, f' são\n"{i}"') for i in range(300)}
+    assert len(loaded.inputFiles()) > 5
+
+
 def test_write_table_refuses_overwrite_and_leaves_no_partial(spark, scratch):
     # The second table is made up to fail part-way through its write.
     df = spark.range(10)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from porchlight.plans import refresh
 from porchlight.plans.logistics import logistics_review_report, order_snapshot
-from porchlight.sources import sink
+from porchlight.sources import csv, sink
 from porchlight.sources.tables import MARKET_TABLES, read_table
 from tests.conftest import assert_same_rows, spark_rows, table_root
 
@@ -55,6 +55,25 @@ def test_each_folder_is_taken_in_once(spark, scratch, monkeypatch):
     assert {n: len(rows) for n, rows in tables(spark, target).items()} == {"merchants.parquet": 5, "order_lines.parquet": 2}
 
 
+def test_large_exports_are_taken_in_by_blocks(spark, scratch, monkeypatch):
+    # Made-up reviews whose messages span lines; the last export is ragged.
+    monkeypatch.setattr(csv, "BLOCK_BYTES", 500)
+    target = f"{scratch}/tables"
+    reviews = [f'"r{i}","{i % 5}","late,\n""{i}""\n"' for i in range(200)]
+    write_export(f"{scratch}/one", "order_reviews", '"review_id","review_score","review_comment_message"', *reviews)
+    for _ in range(2):
+        refresh.take_in_exports(spark, f"{scratch}/one", target)
+    taken = spark.read.parquet(f"{target}/order_reviews.parquet").drop("load")
+    want = {(f"r{i}", i % 5, f'late,\n"{i}"\n') for i in range(200)}
+    assert taken.count() == 200 and {tuple(r) for r in taken.collect()} == want
+    assert len(taken.inputFiles()) > 5
+
+    write_export(f"{scratch}/one", "order_reviews", '"review_id","review_score","review_comment_message"', *reviews, '"r"')
+    with pytest.raises(Exception, match="MALFORMED|FAILED_READ"):
+        refresh.take_in_exports(spark, f"{scratch}/one", target)
+    assert spark.read.parquet(f"{target}/order_reviews.parquet").count() == 200
+
+
 def test_digest_tells_places_of_missing_fields_apart(spark):
     rows = [("a", None), (None, "a"), ("a", "a")]
     digests = {refresh.row_digest(spark.createDataFrame([r], "x string, y string")) for r in rows}
